@@ -146,3 +146,8 @@ def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 def bar_tick_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Published daily bar closes against the last tick price of the same day."""
     return Q.bar_tick_reconcile(bar_jobs.latest_bar_upsert(spark, root), ticks_daily_bars(spark, root))
+
+
+def ewma_prices(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
+    """Exponentially weighted moving average of each symbol's tick price."""
+    return TK.ewma_prices(_valid(spark, root), alpha)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.session import ship_library
+
 from quotelake.operators.bars import normalize_bars
 
 
@@ -194,6 +196,7 @@ def return_correlations(returns: DataFrame, min_common: int = 20, block_size: in
     blocks meets once in a task, where masked matrix products give all pairwise counts
     and moments at once. No row is ever emitted per pair per date.
     """
+    ship_library(returns.sparkSession)
     spark = returns.sparkSession
     rets = returns.where(F.col("ret").isNotNull()).select("symbol", "date", "ret")
     dates = rets.select("date").distinct().withColumn("idx", F.row_number().over(Window.orderBy("date")) - 1)

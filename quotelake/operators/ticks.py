@@ -38,7 +38,7 @@ def _order_struct(cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
-def _cents_change(price: Column, prev: Column) -> tuple[Column, Column]:
+def cents_change(price: Column, prev: Column) -> tuple[Column, Column]:
     """Change and percent change, each rounded to 2 places half away from zero,
     computed on exact decimals of the prices as written."""
     p = price.cast(S.PRICE_DECIMAL)
@@ -59,7 +59,7 @@ def tick_changes(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
     stepped = previous_values(ticks, ["symbol"], TICK_ORDER, ["price"])
     with_seed = stepped.join(seeds, F.col("symbol") == F.col("_seed_symbol"), "left")
     prev = F.coalesce(F.col("prev_price"), F.col("_seed"))
-    change, pct = _cents_change(F.col("price"), prev)
+    change, pct = cents_change(F.col("price"), prev)
     return with_seed.select(
         "partition",
         "offset",
@@ -266,3 +266,10 @@ def minute_price_fill(ticks: DataFrame, session_open: str = "14:30", session_clo
     return filled.where(F.col("_grid")).select(
         "symbol", "minute", "last_price", ticks_in.alias("ticks"), (ticks_in == 0).alias("filled")
     )
+
+
+def ewma_prices(ticks: DataFrame, alpha: float = 0.1) -> DataFrame:
+    """Exponentially weighted moving average of each symbol's tick price, in tick order."""
+    from quotelake.operators.smoothing import ewma_prices as _ewma
+
+    return _ewma(ticks, alpha)

@@ -60,3 +60,26 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED_FLAG = "spark.quotelake.libraryShipped"
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on executors, once per session.
+
+    Steps that run Python on executors (grouped pandas functions, stream state) refer
+    to functions of this package by name. Unless the package is installed on every
+    executor, a zip of it is shipped with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="quotelake-lib-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "quotelake"), "zip", root_dir=os.path.dirname(package_dir), base_dir="quotelake"
+    )
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
