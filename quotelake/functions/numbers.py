@@ -10,13 +10,13 @@ def nan_to_null(col: Column) -> Column:
 
 
 def integral_to_long(col: Column) -> Column:
-    """A decimal with no fraction as bigint (123.0 gives 123); otherwise null."""
-    return F.when(col == F.floor(col), col.try_cast("bigint"))
+    """A number with no fraction as bigint (123.0 gives 123); otherwise null."""
+    return F.when(~F.isnan(col) & (col == F.floor(col)), col.try_cast("bigint"))
 
 
 def has_fraction(col: Column) -> Column:
-    """True when a non-null decimal has a nonzero fraction."""
-    return col.isNotNull() & (col != F.floor(col))
+    """True when a non-null, non-NaN number has a nonzero fraction."""
+    return col.isNotNull() & ~F.isnan(col) & (col != F.floor(col))
 
 
 def round_half_away(col: Column, scale: int = 2) -> Column:

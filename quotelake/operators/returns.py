@@ -262,7 +262,7 @@ def correlated_symbol_groups(correlations: DataFrame, threshold: float = 0.5) ->
     return groups.join(sizes, "group_id").select(F.col("node").alias("symbol"), "group_id", "size")
 
 
-def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, min_dates: int = 20) -> DataFrame:
+def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, min_dates: int = 10) -> DataFrame:
     """K-means clusters of symbols by the shape of their daily return series.
 
     Each symbol with at least ``min_dates`` returns becomes a vector over the covered

@@ -38,8 +38,10 @@ def previous_values(
     stepped = data.withColumns(
         {**{f"_lag_{v}": F.lag(v).over(inner) for v in values}, "_first": F.row_number().over(inner) == 1}
     )
+    # Tails come from the windowed rows, which are already hash-partitioned by
+    # (key, bucket): the aggregation adds no exchange and the input is read once.
     tails = (
-        data.groupBy(*keys, _B)
+        stepped.groupBy(*keys, _B)
         .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_tail"))
         .withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(_B)))
         .select(*keys, _B, "_prev_tail")
@@ -70,7 +72,7 @@ def prior_maximum(
     stepped = data.withColumn("_in_bucket", F.max(value).over(inner))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     maxima = (
-        data.groupBy(*keys, _B)
+        stepped.groupBy(*keys, _B)
         .agg(F.max(value).alias("_bucket_max"))
         .withColumn("_before", F.max("_bucket_max").over(before))
         .select(*keys, _B, "_before")

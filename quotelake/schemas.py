@@ -88,9 +88,10 @@ QUOTE_RESPONSES = T.StructType(
     ]
 )
 
-# JSON parse schemas. Integers are read as decimals so that 123.0 is accepted and
-# 1200.5 can be told apart; timestamps and dates are read as text and parsed strictly.
-_INTEGRAL = T.DecimalType(38, 10)
+# JSON parse schemas. Integers are read as doubles so that 123.0 is accepted and
+# 1200.5 can be told apart (exact for magnitudes below 2**53, far above any share
+# count); timestamps and dates are read as text and parsed strictly.
+_INTEGRAL = T.DoubleType()
 CORRUPT = "_corrupt"
 
 TICK_JSON = T.StructType(

@@ -23,9 +23,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster when it has fewer input splits than cores.
+
+    A table stored as one file with one row group scans as a single task, which would
+    leave every later narrow step (JSON parsing above all) on one core. Scans with
+    enough splits, the normal case for large tables, are returned as they are, so no
+    shuffle is added where the scan already runs in parallel.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table with its declared schema; never inferred."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(spark.read.schema(_SCHEMAS[name]).parquet(table_path(root, name)))
 
 
 def scan_history(spark: SparkSession, root: str) -> DataFrame:

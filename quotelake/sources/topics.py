@@ -80,11 +80,17 @@ def read_topic_stream(
         )
         if max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
+        # Split topic partitions into at least one task per core.
+        reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
         return reader.load().select(*S.MESSAGE.fieldNames())
     reader = spark.readStream.schema(S.MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(spark, topic.path))
+    stream = reader.parquet(_stream_path(spark, topic.path))
+    if _is_file(spark, topic.path):
+        # One stored file arrives as one split; spread it so a micro-batch uses every core.
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def as_messages(
