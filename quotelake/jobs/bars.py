@@ -12,6 +12,7 @@ from quotelake.operators import bars as B
 from quotelake.operators import metrics as M
 from quotelake.operators import quality as Q
 from quotelake.operators import upsert as U
+from quotelake.jobs.verdict_sql import verdict_ctes
 from quotelake.operators.messages import decode_bars
 from quotelake.sources import raw_zone
 from quotelake.sources.tables import read_table
@@ -208,7 +209,8 @@ def latest_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     merge is associative, so all runs are merged in one aggregation over the feed.
     """
     bars = decode_bars(read_table(spark, root, "bar_feed"))
-    runs = bars.groupBy("batch_id", *U.BAR_KEY).agg(
+    keyed = bars.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
+    runs = keyed.groupBy("batch_id", *U.BAR_KEY).agg(
         F.max_by(F.struct(*U.BAR_VALUES), U.bar_rank()).alias("_win"),
         F.max(U.bar_rank()).alias("_rank"),
         F.count(F.lit(1)).alias("versions"),
@@ -225,3 +227,125 @@ def vendor_feed_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Vendor closes against the bar feed's latest closes per symbol and day."""
     vendor = B.normalize_bars(read_table(spark, root, "vendor_history"))
     return Q.vendor_feed_reconcile(vendor, latest_bar_upsert(spark, root))
+
+
+# ---- Reference SQL over the bar topic (DuckDB) -----------------------------------------
+
+
+def _bar_num(field: str) -> str:
+    return f"CAST(json_extract_string(txt, '$.{field}') AS DOUBLE)"
+
+
+BAR_CTES = verdict_ctes("bar_feed", "bar") + f""",
+bar_decoded AS (
+  SELECT topic, "partition", "offset", "broker_time", nullif(try(decode(key)), '') AS key,
+    CAST(json_extract_string(txt, '$.date') AS DATE) AS date, json_extract_string(txt, '$.symbol') AS symbol,
+    {_bar_num('open')} AS open, {_bar_num('high')} AS high, {_bar_num('low')} AS low, {_bar_num('close')} AS close,
+    CAST({_bar_num('volume')} AS BIGINT) AS volume,
+    CAST(json_extract_string(txt, '$.ingestion_time2') AS TIMESTAMP) AS ingestion_time2,
+    json_extract_string(txt, '$.batch_id') AS batch_id, CAST(json_extract_string(txt, '$.batch_date') AS DATE) AS batch_date
+  FROM bar_verdicts WHERE reason IS NULL
+),
+latest_bars AS (
+  SELECT symbol, date,
+    first(open ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS open,
+    first(high ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS high,
+    first(low ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS low,
+    first(close ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS close,
+    first(volume ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS volume,
+    first(batch_id ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS batch_id,
+    first(ingestion_time2 ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS ingestion_time2,
+    count(*) AS versions
+  FROM bar_decoded WHERE symbol IS NOT NULL AND date IS NOT NULL GROUP BY symbol, date
+)"""
+
+DECODED_BARS_SQL = f"""
+WITH {BAR_CTES}
+SELECT topic, "partition", "offset", key, date, symbol, open, high, low, close, volume, ingestion_time2, batch_id, batch_date
+FROM bar_decoded
+"""
+
+BAR_FOLDERS_SQL = f"""
+WITH {BAR_CTES}
+SELECT topic, "partition", "offset", batch_date, strftime(batch_date, '%Y') AS year, strftime(batch_date, '%m') AS month,
+  strftime(batch_date, '%d') AS day
+FROM bar_decoded
+"""
+
+LATEST_BARS_SQL = f"WITH {BAR_CTES} SELECT * FROM latest_bars"
+
+BAR_REVISIONS_SQL = f"""
+WITH {BAR_CTES}
+SELECT symbol, date, count(*) AS records, count(DISTINCT {{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}}) AS versions,
+  first(close ORDER BY ingestion_time2 ASC NULLS FIRST, "partition", "offset") AS first_close,
+  first(batch_id ORDER BY ingestion_time2 ASC NULLS FIRST, "partition", "offset") AS first_batch_id,
+  first(close ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS last_close,
+  first(batch_id ORDER BY ingestion_time2 DESC NULLS LAST, "partition" DESC, "offset" DESC) AS last_batch_id
+FROM bar_decoded WHERE symbol IS NOT NULL AND date IS NOT NULL
+GROUP BY symbol, date HAVING count(DISTINCT {{'o': open, 'h': high, 'l': low, 'c': close, 'v': volume}}) > 1
+"""
+
+WATCHLIST_COVERAGE_SQL = f"""
+WITH {BAR_CTES},
+w AS (SELECT DISTINCT symbol FROM watchlist WHERE symbol IS NOT NULL)
+SELECT b.batch_id, min(b.batch_date) AS batch_date, count(*) AS records, count(DISTINCT w.symbol) AS symbols_with_data,
+  (SELECT count(*) FROM w) - count(DISTINCT w.symbol) AS symbols_without_data,
+  count(DISTINCT CASE WHEN w.symbol IS NULL THEN b.symbol END) AS unlisted_symbols
+FROM bar_decoded b LEFT JOIN w ON b.symbol = w.symbol
+WHERE b.batch_id IS NOT NULL GROUP BY b.batch_id
+"""
+
+VENDOR_FEED_RECONCILE_SQL = f"""
+WITH {BAR_CTES}, vendor AS ({NORMALIZED_BARS_SQL})
+SELECT v.symbol, v.date, v.close AS vendor_close, f.close AS feed_close, v.close - f.close AS diff,
+  coalesce(abs(v.close - f.close) <= 0.005, false) AS matched
+FROM vendor v JOIN latest_bars f ON v.symbol = f.symbol AND v.date = f.date
+WHERE v.date IS NOT NULL
+"""
+
+LANDED_BAR_STREAM_SQL = f"""
+WITH {BAR_CTES}
+SELECT date, symbol, open, high, low, close, volume, ingestion_time2, batch_id, batch_date,
+  strftime(batch_date, '%Y') AS year, strftime(batch_date, '%m') AS month, strftime(batch_date, '%d') AS day
+FROM bar_decoded
+"""
+
+# Metrics of one ingest day of the stored raw zone, as the daily job writes them.
+INGEST_DAY_METRICS_SQL = f"""
+WITH {_TYPED_LANDED_BARS_SQL},
+m AS (
+  SELECT date, symbol, open, high, low, close, volume, ingestion_time2, batch_id, batch_date,
+    first(open) OVER w AS daily_open, max(high) OVER w AS daily_high, min(low) OVER w AS daily_low,
+    CAST(sum(volume) OVER w AS BIGINT) AS daily_volume, first(close) OVER w AS daily_close
+  FROM typed WHERE symbol IS NOT NULL AND date IS NOT NULL AND year = 2025 AND month = 12 AND day = 23
+  WINDOW w AS ({_ORDERED_GROUP})
+)
+SELECT *, (daily_close - daily_open) / nullif(daily_open, 0) * 100 AS daily_change, DATE '2025-12-23' AS run_date FROM m
+"""
+
+
+def published_run_metrics_sql(start: str, end: str, run_time: str) -> str:
+    """Metrics of a run that publishes vendor days [start, end) at ``run_time``."""
+    stamp = run_time.replace(" ", "T")
+    return f"""
+WITH vendor AS ({NORMALIZED_BARS_SQL.replace("FROM vendor_history", "FROM vendor_history WHERE Date IS NOT NULL")}),
+picked AS (
+  SELECT v.* FROM vendor v
+  WHERE v.date >= DATE '{start}' AND v.date < DATE '{end}' AND v.symbol IN (SELECT symbol FROM watchlist WHERE symbol IS NOT NULL)
+),
+m AS (
+  SELECT date, symbol, open, high, low, close, volume, TIMESTAMP '{stamp}' AS ingestion_time2,
+    strftime(TIMESTAMP '{stamp}', '%Y%m%d%H%M%S') AS batch_id, CAST(TIMESTAMP '{stamp}' AS DATE) AS batch_date,
+    first(open) OVER w AS daily_open, max(high) OVER w AS daily_high, min(low) OVER w AS daily_low,
+    CAST(sum(volume) OVER w AS BIGINT) AS daily_volume, first(close) OVER w AS daily_close
+  FROM picked WHERE symbol IS NOT NULL AND date IS NOT NULL
+  WINDOW w AS (PARTITION BY symbol, date ORDER BY open ASC NULLS LAST, high ASC NULLS LAST, low ASC NULLS LAST,
+    close ASC NULLS LAST, volume ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+)
+SELECT *, (daily_close - daily_open) / nullif(daily_open, 0) * 100 AS daily_change, CAST(TIMESTAMP '{stamp}' AS DATE) AS run_date
+FROM m
+"""
+
+
+HISTORICAL_INGEST_RUN_SQL = published_run_metrics_sql("2025-12-22", "2025-12-23", "2025-12-23 06:00:00")
+HISTORY_BACKFILL_SQL = published_run_metrics_sql("2025-11-03", "2026-01-01", "2026-01-02 06:00:00")

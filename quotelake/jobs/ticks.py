@@ -12,6 +12,7 @@ from quotelake.operators import quality as Q
 from quotelake.operators import quotes as QT
 from quotelake.operators import ticks as TK
 from quotelake.operators import upsert as U
+from quotelake.jobs.verdict_sql import verdict_ctes
 from quotelake.sources.tables import read_table
 
 
@@ -151,3 +152,323 @@ def bar_tick_reconcile(spark: SparkSession, root: str) -> DataFrame:
 def ewma_prices(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
     """Exponentially weighted moving average of each symbol's tick price."""
     return TK.ewma_prices(_valid(spark, root), alpha)
+
+
+# ---- Reference SQL (DuckDB) ------------------------------------------------------------
+_FULLWIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
+# As SQL text: the ASCII side holds a single quote, doubled inside the literal.
+_ASCII = ("".join(chr(c) for c in range(0x21, 0x7F)) + " ").replace("'", "''")
+
+
+def _nnum(field: str) -> str:
+    return f"CAST(json_extract_string(txt, '$.{field}') AS DOUBLE)"
+
+
+TICK_CTES = verdict_ctes("tick_feed", "tick") + f""",
+tick_decoded AS (
+  SELECT topic, "partition", "offset", broker_time, nullif(try(decode(key)), '') AS key, reason,
+    json_extract_string(txt, '$.symbol') AS symbol,
+    {_nnum('price')} AS price, {_nnum('change')} AS change, {_nnum('percent_change')} AS percent_change,
+    CAST({_nnum('volume')} AS BIGINT) AS volume, CAST({_nnum('volumes')} AS BIGINT) AS volumes,
+    CAST(json_extract_string(txt, '$.timestamp') AS TIMESTAMP) AS "timestamp",
+    CAST(json_extract_string(txt, '$.price') AS DECIMAL(20, 8)) AS price_dec
+  FROM tick_verdicts WHERE reason IS NULL
+),
+valid_ticks AS (
+  SELECT topic, "partition", "offset", broker_time,
+    upper(regexp_replace(translate(symbol, '{_FULLWIDTH}', '{_ASCII}'), '^\\s+|\\s+$', '', 'g')) AS symbol,
+    price, price_dec, coalesce(volume, volumes) AS volume, "timestamp"
+  FROM tick_decoded WHERE price IS NOT NULL AND "timestamp" IS NOT NULL
+)"""
+
+TICK_VERDICTS_SQL = f"""
+WITH {verdict_ctes('tick_feed', 'tick')}
+SELECT topic, "partition", "offset", CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM tick_verdicts
+"""
+
+ALIGNED_TICKS_SQL = f"""
+WITH {TICK_CTES}
+SELECT topic, "partition", "offset", symbol, price, change, percent_change, coalesce(volume, volumes) AS volume, "timestamp"
+FROM tick_decoded
+"""
+
+TICK_FOLDERS_SQL = f"""
+WITH {TICK_CTES}
+SELECT topic, "partition", "offset",
+  strftime(broker_time AT TIME ZONE 'UTC', '%Y') AS year, strftime(broker_time AT TIME ZONE 'UTC', '%m') AS month,
+  strftime(broker_time AT TIME ZONE 'UTC', '%d') AS day, strftime(broker_time AT TIME ZONE 'UTC', '%H') AS hour
+FROM tick_decoded
+"""
+
+_TICK_ORDER_SQL = '"timestamp", "partition", "offset"'
+
+TICK_CHANGES_SQL = f"""
+WITH {TICK_CTES},
+stepped AS (
+  SELECT v.*, lag(price) OVER w AS prev, lag(price_dec) OVER w AS prev_dec
+  FROM valid_ticks v WINDOW w AS (PARTITION BY symbol ORDER BY {_TICK_ORDER_SQL})
+),
+seeded AS (
+  SELECT s.*, coalesce(s.prev, w.seed_price) AS prev_price,
+    coalesce(s.prev_dec, CAST(CAST(w.seed_price AS VARCHAR) AS DECIMAL(20, 8))) AS q
+  FROM stepped s LEFT JOIN watchlist w ON w.symbol = s.symbol
+),
+changed AS (
+  SELECT *, round(price_dec - q, 2) AS d FROM seeded
+)
+SELECT "partition", "offset", symbol, price, "timestamp", prev_price, CAST(d AS DOUBLE) AS change,
+  CASE WHEN q IS NULL OR q = 0 THEN NULL ELSE
+    CAST(sign(CAST(d * 100 AS HUGEINT)) * sign(CAST(q * 100000000 AS HUGEINT))
+      * ((2 * abs(CAST(d * 100 AS HUGEINT)) * 10000000000 + abs(CAST(q * 100000000 AS HUGEINT)))
+         // (2 * abs(CAST(q * 100000000 AS HUGEINT)))) AS DOUBLE) / 100 END AS percent_change
+FROM changed
+"""
+
+
+def _ohlcv_sql(group: str) -> str:
+    return f"""
+WITH {TICK_CTES}
+SELECT symbol, {group},
+  first(price ORDER BY {_TICK_ORDER_SQL}) AS open, max(price) AS high, min(price) AS low,
+  last(price ORDER BY {_TICK_ORDER_SQL}) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS ticks
+FROM valid_ticks GROUP BY ALL
+"""
+
+
+TICK_DAILY_BARS_SQL = _ohlcv_sql('CAST("timestamp" AS DATE) AS date')
+TICK_MINUTE_BARS_SQL = _ohlcv_sql("date_trunc('minute', \"timestamp\") AS minute")
+
+HOURLY_TICK_COUNTS_SQL = f"""
+WITH {TICK_CTES}
+SELECT symbol, date_trunc('hour', "timestamp") AS hour, count(*) AS ticks, CAST(sum(volume) AS BIGINT) AS volume
+FROM valid_ticks GROUP BY ALL
+"""
+
+DAILY_VWAP_SQL = f"""
+WITH {TICK_CTES}
+SELECT symbol, CAST("timestamp" AS DATE) AS date, CAST(sum(volume) FILTER (WHERE volume > 0) AS BIGINT) AS volume,
+  sum(price * volume) FILTER (WHERE volume > 0) / sum(volume) FILTER (WHERE volume > 0) AS vwap
+FROM valid_ticks GROUP BY ALL
+"""
+
+INTRADAY_EXTREME_TIMES_SQL = f"""
+WITH {TICK_CTES}
+SELECT symbol, CAST("timestamp" AS DATE) AS date,
+  max(price) AS high, first("timestamp" ORDER BY price DESC, {_TICK_ORDER_SQL}) AS high_time,
+  min(price) AS low, first("timestamp" ORDER BY price ASC, {_TICK_ORDER_SQL}) AS low_time
+FROM valid_ticks GROUP BY ALL
+"""
+
+FIRST_COPIES_SQL = """
+SELECT first(topic ORDER BY "timestamp", "partition", "offset") AS topic,
+  first("partition" ORDER BY "timestamp", "partition", "offset") AS "partition",
+  first("offset" ORDER BY "timestamp", "partition", "offset") AS "offset", count(*) AS copies
+FROM tick_feed GROUP BY key, value
+"""
+
+OUT_OF_ORDER_TICKS_SQL = f"""
+WITH {TICK_CTES},
+p AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY symbol ORDER BY broker_time, "partition", "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior
+  FROM valid_ticks
+)
+SELECT "partition", "offset", symbol, "timestamp", max_prior, CAST(epoch_us(max_prior) - epoch_us("timestamp") AS BIGINT) AS lateness_us
+FROM p WHERE "timestamp" < max_prior
+"""
+
+TICK_FEED_GAPS_SQL = f"""
+WITH {TICK_CTES},
+t AS (SELECT DISTINCT symbol, CAST("timestamp" AS DATE) AS d, "timestamp" FROM valid_ticks),
+g AS (SELECT symbol, lag("timestamp") OVER (PARTITION BY symbol, d ORDER BY "timestamp") AS gap_start, "timestamp" AS gap_end FROM t)
+SELECT symbol, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM g WHERE (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 300
+"""
+
+TICK_OUTLIERS_SQL = f"""
+WITH {TICK_CTES},
+s AS (SELECT *, lag(price) OVER (PARTITION BY symbol ORDER BY {_TICK_ORDER_SQL}) AS prev_price FROM valid_ticks)
+SELECT "partition", "offset", symbol, "timestamp", price, prev_price,
+  CASE WHEN prev_price > 0 THEN (price - prev_price) / prev_price END AS jump
+FROM s WHERE price <= 0 OR prev_price <= 0 OR abs(price - prev_price) > 0.10 * prev_price
+"""
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH {verdict_ctes('tick_feed', 'tick')}, {verdict_ctes('bar_feed', 'bar')},
+v AS (SELECT topic, reason FROM tick_verdicts UNION ALL SELECT topic, reason FROM bar_verdicts),
+c AS (SELECT topic, reason, count(*) AS records FROM v GROUP BY ALL)
+SELECT topic, reason, records, records / sum(records) OVER (PARTITION BY topic) AS share
+FROM c QUALIFY reason IS NOT NULL
+"""
+
+INGEST_REPORT_SQL = f"""
+WITH {verdict_ctes('tick_feed', 'tick')},
+k AS (SELECT upper(regexp_replace(nullif(try(decode(key)), ''), '^\\s+|\\s+$', '', 'g')) AS symbol, reason FROM tick_verdicts),
+c AS (SELECT symbol, count(*) FILTER (WHERE reason IS NULL) AS good, count(*) FILTER (WHERE reason IS NOT NULL) AS failed FROM k GROUP BY symbol),
+w AS (SELECT DISTINCT symbol FROM watchlist WHERE symbol IS NOT NULL)
+SELECT coalesce(c.symbol, w.symbol) AS symbol, w.symbol IS NOT NULL AS on_watchlist,
+  coalesce(good, 0) AS good, coalesce(failed, 0) AS failed, coalesce(good, 0) > 0 AS has_data
+FROM c FULL OUTER JOIN w ON c.symbol = w.symbol
+"""
+
+PARSED_QUOTES_SQL = r"""
+WITH q AS (
+  SELECT CASE WHEN json_valid(body) AND json_type(body, '$."Global Quote"') = 'OBJECT' THEN json_extract(body, '$."Global Quote"') END AS g,
+    fetched_at
+  FROM quote_responses
+), f AS (
+  SELECT json_extract_string(g, '$."01. symbol"') AS symbol, json_extract_string(g, '$."05. price"') AS p,
+    json_extract_string(g, '$."09. change"') AS c, trim(json_extract_string(g, '$."10. change percent"'), '%') AS pc,
+    json_extract_string(g, '$."06. volume"') AS v, fetched_at
+  FROM q WHERE g IS NOT NULL
+), t AS (
+  SELECT symbol,
+    CASE WHEN regexp_full_match(p, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN CAST(trim(p) AS DOUBLE) END AS price,
+    CASE WHEN regexp_full_match(c, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN CAST(trim(c) AS DOUBLE) END AS change,
+    CASE WHEN regexp_full_match(pc, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') THEN CAST(trim(pc) AS DOUBLE) END AS percent_change,
+    CASE WHEN regexp_full_match(v, '\s*[+-]?\d+\s*') THEN CAST(trim(v) AS BIGINT) END AS volume,
+    fetched_at AS "timestamp"
+  FROM f
+)
+SELECT * FROM t
+WHERE symbol IS NOT NULL AND price IS NOT NULL AND change IS NOT NULL AND percent_change IS NOT NULL AND volume IS NOT NULL
+  AND "timestamp" IS NOT NULL
+"""
+
+SPLIT_REJECTS_SQL = f"""
+WITH {verdict_ctes('tick_feed', 'tick')}, {verdict_ctes('bar_feed', 'bar')}
+SELECT topic, "partition", "offset", CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM tick_verdicts
+UNION ALL
+SELECT topic, "partition", "offset", CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM bar_verdicts
+"""
+
+BAR_TICK_RECONCILE_SQL = f"""
+WITH {TICK_CTES}, {bar_jobs.BAR_CTES.strip()},
+day_ticks AS (
+  SELECT symbol, CAST("timestamp" AS DATE) AS date, last(price ORDER BY {_TICK_ORDER_SQL}) AS tick_close
+  FROM valid_ticks GROUP BY ALL
+)
+SELECT b.symbol, b.date, b.close AS bar_close, t.tick_close, b.close - t.tick_close AS diff,
+  CASE WHEN b.close <> 0 THEN abs(b.close - t.tick_close) / b.close * 100 END AS abs_pct
+FROM latest_bars b JOIN day_ticks t ON b.symbol = t.symbol AND b.date = t.date
+"""
+
+LANDED_TICK_STREAM_SQL = f"""
+WITH {TICK_CTES}
+SELECT symbol, price, change, percent_change, coalesce(volume, volumes) AS volume, "timestamp",
+  strftime(broker_time AT TIME ZONE 'UTC', '%Y') AS year, strftime(broker_time AT TIME ZONE 'UTC', '%m') AS month,
+  strftime(broker_time AT TIME ZONE 'UTC', '%d') AS day, strftime(broker_time AT TIME ZONE 'UTC', '%H') AS hour
+FROM tick_decoded
+"""
+
+LATEST_QUOTES_SQL = f"""
+WITH {TICK_CTES}
+SELECT symbol, last(price ORDER BY {_TICK_ORDER_SQL}) AS price, last(volume ORDER BY {_TICK_ORDER_SQL}) AS volume,
+  max("timestamp") AS "timestamp", last("partition" ORDER BY {_TICK_ORDER_SQL}) AS "partition",
+  last("offset" ORDER BY {_TICK_ORDER_SQL}) AS "offset"
+FROM valid_ticks GROUP BY symbol
+"""
+
+STREAM_TICK_DEDUPE_SQL = """
+SELECT first(topic ORDER BY "timestamp", "partition", "offset") AS topic,
+  first("partition" ORDER BY "timestamp", "partition", "offset") AS "partition",
+  first("offset" ORDER BY "timestamp", "partition", "offset") AS "offset", key, value
+FROM tick_feed GROUP BY key, value
+"""
+
+STREAM_REJECT_COUNTS_SQL = f"""
+WITH {verdict_ctes('tick_feed', 'tick')}, {verdict_ctes('bar_feed', 'bar')},
+v AS (SELECT topic, broker_time, reason FROM tick_verdicts UNION ALL SELECT topic, broker_time, reason FROM bar_verdicts)
+SELECT topic, date_trunc('hour', broker_time AT TIME ZONE 'UTC') AS hour,
+  CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason, count(*) AS records
+FROM v GROUP BY ALL
+"""
+
+HEAVY_SYMBOLS_SQL = f"""
+WITH {TICK_CTES},
+c AS (
+  SELECT upper(regexp_replace(translate(symbol, '{_FULLWIDTH}', '{_ASCII}'), '^\\s+|\\s+$', '', 'g')) AS symbol, count(*) AS est_records
+  FROM tick_decoded WHERE symbol IS NOT NULL GROUP BY 1
+)
+SELECT symbol, est_records, est_records / sum(est_records) OVER () AS share FROM c QUALIFY share >= 0.01
+"""
+
+STREAM_TICK_CHANGES_SQL = f"""
+WITH {TICK_CTES},
+arrived AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY symbol ORDER BY broker_time, "partition", "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM valid_ticks
+),
+flagged AS (SELECT *, coalesce("timestamp" <= newest_before, false) AS late FROM arrived),
+in_order AS (
+  SELECT "partition", "offset", lag(price) OVER w AS prev, lag(price_dec) OVER w AS prev_dec
+  FROM flagged WHERE NOT late WINDOW w AS (PARTITION BY symbol ORDER BY broker_time, "partition", "offset")
+),
+seeded AS (
+  SELECT f.*, CASE WHEN NOT f.late THEN coalesce(o.prev, w.seed_price) END AS prev_price,
+    CASE WHEN NOT f.late THEN coalesce(o.prev_dec, CAST(CAST(w.seed_price AS VARCHAR) AS DECIMAL(20, 8))) END AS q
+  FROM flagged f LEFT JOIN in_order o ON f."partition" = o."partition" AND f."offset" = o."offset"
+  LEFT JOIN watchlist w ON w.symbol = f.symbol
+),
+changed AS (SELECT *, round(price_dec - q, 2) AS d FROM seeded)
+SELECT "partition", "offset", symbol, price, "timestamp", prev_price, CAST(d AS DOUBLE) AS change,
+  CASE WHEN q IS NULL OR q = 0 THEN NULL ELSE
+    CAST(sign(CAST(d * 100 AS HUGEINT)) * sign(CAST(q * 100000000 AS HUGEINT))
+      * ((2 * abs(CAST(d * 100 AS HUGEINT)) * 10000000000 + abs(CAST(q * 100000000 AS HUGEINT)))
+         // (2 * abs(CAST(q * 100000000 AS HUGEINT)))) AS DOUBLE) / 100 END AS percent_change,
+  late
+FROM changed
+"""
+
+STREAM_MINUTE_BARS_SQL = f"""
+WITH {TICK_CTES},
+arrived AS (
+  SELECT *, max("timestamp") OVER (ORDER BY broker_time, "partition", "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+  FROM valid_ticks
+),
+counted AS (SELECT * FROM arrived WHERE newest_before IS NULL OR "timestamp" >= newest_before - INTERVAL 10 MINUTE)
+SELECT symbol, date_trunc('minute', "timestamp") AS minute,
+  first(price ORDER BY {_TICK_ORDER_SQL}) AS open, max(price) AS high, min(price) AS low,
+  last(price ORDER BY {_TICK_ORDER_SQL}) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS ticks
+FROM counted GROUP BY ALL
+"""
+
+
+def _typed_field(field: str, kind: str, src: str = "obj") -> str:
+    """A JSON field as its column type; null when absent or of another JSON type."""
+    jt = f"json_type({src}, '$.{field}')"
+    text = f"json_extract_string({src}, '$.{field}')"
+    if kind == "string":
+        return f"CASE WHEN {jt} = 'VARCHAR' THEN {text} END"
+    if kind == "double":
+        return f"CASE WHEN {jt} IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN CAST({text} AS DOUBLE) END"
+    if kind == "long":
+        return (
+            f"CASE WHEN {jt} IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') AND CAST({text} AS DOUBLE) = floor(CAST({text} AS DOUBLE)) "
+            f"THEN CAST(CAST({text} AS DOUBLE) AS BIGINT) END"
+        )
+    return (
+        f"CASE WHEN {jt} = 'VARCHAR' AND regexp_full_match({text}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?') "
+        f"THEN try_cast({text} AS TIMESTAMP) END"
+    )
+
+
+DECODED_TICKS_SQL = f"""
+WITH {verdict_ctes('tick_feed', 'tick')},
+objects AS (SELECT *, CASE WHEN json_type(txt) = 'OBJECT' THEN txt END AS obj FROM tick_raw)
+SELECT topic, "partition", "offset", nullif(try(decode(key)), '') AS key,
+  {_typed_field('symbol', 'string')} AS symbol,
+  {_typed_field('price', 'double')} AS price,
+  {_typed_field('change', 'double')} AS change,
+  {_typed_field('percent_change', 'double')} AS percent_change,
+  {_typed_field('volume', 'long')} AS volume,
+  {_typed_field('volumes', 'long')} AS volumes,
+  {_typed_field('timestamp', 'time')} AS "timestamp",
+  broker_time
+FROM objects
+"""

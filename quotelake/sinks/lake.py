@@ -10,9 +10,12 @@ from pyspark.sql import types as T
 
 from quotelake import schemas as S
 
-# Text forms written to CSV so that times keep their microseconds.
+# CSV options for writing and reading the raw zones: times keep their microseconds and
+# text keeps its surrounding white space (Spark's writer trims it by default).
 CSV_OPTIONS = {
     "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
