@@ -108,3 +108,24 @@ def correlated_symbol_groups(spark: SparkSession, root: str, threshold: float =
 def return_clusters(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     """K-means clusters of symbols by standardised daily return series."""
     return R.return_clusters(daily_returns(spark, root), k=k)
+
+SPLIT_ADJUSTED_HISTORY_SQL = """
+WITH bars AS (
+  SELECT CAST(timezone('America/New_York', Date) AS DATE) AS date, upper(trim(symbol)) AS symbol,
+    CASE WHEN CAST(Open AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE Open END AS open,
+    CASE WHEN CAST(High AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE High END AS high,
+    CASE WHEN CAST(Low AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE Low END AS low,
+    CASE WHEN CAST(Close AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE Close END AS close,
+    Volume AS volume, Stock_Splits
+  FROM vendor_history WHERE Date IS NOT NULL
+), splits AS (
+  SELECT symbol, date, max(Stock_Splits) FILTER (WHERE Stock_Splits <> 0) AS split FROM bars GROUP BY ALL
+), factors AS (
+  SELECT symbol, date, coalesce(product(split) OVER (PARTITION BY symbol ORDER BY date
+    ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1.0) AS factor
+  FROM splits
+)
+SELECT b.symbol, b.date, f.factor, b.open / f.factor AS open, b.high / f.factor AS high, b.low / f.factor AS low,
+  b.close / f.factor AS close, CAST(round(b.volume * f.factor) AS BIGINT) AS volume
+FROM bars b JOIN factors f USING (symbol, date)
+"""

@@ -472,3 +472,29 @@ SELECT topic, "partition", "offset", nullif(try(decode(key)), '') AS key,
   broker_time
 FROM objects
 """
+
+MINUTE_PRICE_FILL_SQL = f"""
+WITH {TICK_CTES},
+per_minute AS (
+  SELECT symbol, date_trunc('minute', "timestamp") AS minute, last(price ORDER BY {_TICK_ORDER_SQL}) AS last_in_minute,
+    count(*) AS ticks
+  FROM valid_ticks GROUP BY ALL
+),
+spans AS (SELECT symbol, min(minute) AS first_minute, max(minute) AS last_minute FROM per_minute GROUP BY symbol),
+days AS (SELECT DISTINCT CAST("timestamp" AS DATE) AS d FROM valid_ticks),
+session_minutes AS (
+  SELECT CAST(d AS TIMESTAMP) + INTERVAL 870 MINUTE + to_minutes(CAST(m AS BIGINT)) AS minute
+  FROM days, range(0, 390) r(m)
+),
+grid AS (
+  SELECT s.symbol, g.minute FROM spans s JOIN session_minutes g ON g.minute BETWEEN s.first_minute AND s.last_minute
+),
+events AS (
+  SELECT coalesce(g.symbol, p.symbol) AS symbol, coalesce(g.minute, p.minute) AS minute, g.symbol IS NOT NULL AS in_grid,
+    p.last_in_minute, coalesce(p.ticks, 0) AS ticks
+  FROM grid g FULL OUTER JOIN per_minute p ON g.symbol = p.symbol AND g.minute = p.minute
+)
+SELECT symbol, minute, last(last_in_minute IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY minute
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_price, ticks, ticks = 0 AS filled
+FROM events QUALIFY in_grid
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.session import ship_library
+from quotelake.session import checkpoint_root, ship_library
 
 from quotelake.operators.bars import normalize_bars
 
@@ -238,6 +238,8 @@ def connected_groups(edges: DataFrame, checkpoint: bool = True, max_rounds: int
     lineage is cut every round with ``checkpoint()`` in the session's checkpoint folder.
     Returns (node, group_id) with group_id the smallest node of the component.
     """
+    if checkpoint:
+        checkpoint_root(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))

@@ -54,6 +54,8 @@ CASES = {
     "reject_reason_counts": (JT.reject_reason_counts, JT.REJECT_REASON_COUNTS_SQL),
     "ingest_report": (JT.ingest_report, JT.INGEST_REPORT_SQL),
     "bar_tick_reconcile": (JT.bar_tick_reconcile, JT.BAR_TICK_RECONCILE_SQL),
+    "split_adjusted_history": (JR.split_adjusted_history, JR.SPLIT_ADJUSTED_HISTORY_SQL),
+    "minute_price_fill": (JT.minute_price_fill, JT.MINUTE_PRICE_FILL_SQL),
 }
 
 # Runs and streams write under the checkpoint folder; checked on the smallest tables.
