@@ -15,7 +15,7 @@ from quotelake.operators import upsert as U
 from quotelake.jobs.verdict_sql import verdict_ctes
 from quotelake.operators.messages import decode_bars
 from quotelake.sources import raw_zone
-from quotelake.sources.tables import read_table
+from quotelake.sources.tables import read_table, spread
 from quotelake.sources.tables import scan_history as _scan
 
 # Typed raw bar rows as DuckDB states them; shared by the reference queries below.
@@ -117,12 +117,13 @@ SELECT * FROM r WHERE len(rules) > 0
 """
 
 
-def _landed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "landed_bars")
+def _landed(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
+    """Raw zone rows of one ingest day (all when None); the day filter reaches the scan."""
+    return spread(read_table(spark, root, "landed_bars").where(raw_zone.ingest_day_filter(day)))
 
 
 def _typed_bars(spark: SparkSession, root: str, day: dt.date | str | None = None) -> DataFrame:
-    return raw_zone.read_raw_bars(_landed(spark, root), day)
+    return raw_zone.type_raw_bars(_landed(spark, root, day))
 
 
 def scan_history(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +133,7 @@ def scan_history(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_date_range(spark: SparkSession, root: str, start="2025-12-22", end=None) -> DataFrame:
     """Vendor rows whose New York trading day is in [start, end)."""
-    return B.filter_date_range(_scan(spark, root), start, end)
+    return B.filter_date_range(read_table(spark, root, "vendor_history").select(*S.VENDOR_COLUMNS), start, end)
 
 
 def filter_watchlist(spark: SparkSession, root: str) -> DataFrame:
@@ -142,12 +143,12 @@ def filter_watchlist(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_bars(spark: SparkSession, root: str) -> DataFrame:
     """Vendor rows as seven-column daily bars."""
-    return B.normalize_bars(read_table(spark, root, "vendor_history"))
+    return B.normalize_bars(spread(read_table(spark, root, "vendor_history")))
 
 
 def stamp_batch(spark: SparkSession, root: str, run_time="2025-12-23 06:00:00") -> DataFrame:
     """Normalised bars stamped with one run's time, batch id and batch date."""
-    return B.stamp_batch(B.normalize_bars(read_table(spark, root, "vendor_history")), run_time)
+    return B.stamp_batch(B.normalize_bars(spread(read_table(spark, root, "vendor_history"))), run_time)
 
 
 def read_raw_bars(spark: SparkSession, root: str, day=None) -> DataFrame:
@@ -158,7 +159,7 @@ def read_raw_bars(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 def record_count(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Raw bar rows of one ingest day (all days by default): the metrics guard."""
-    return M.record_count(_landed(spark, root).where(raw_zone.ingest_day_filter(day)))
+    return M.record_count(read_table(spark, root, "landed_bars").where(raw_zone.ingest_day_filter(day)))
 
 
 def _metric_input(spark: SparkSession, root: str) -> DataFrame:
@@ -183,12 +184,12 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 def decode_bar_messages(spark: SparkSession, root: str) -> DataFrame:
     """Accepted bar-topic records as typed stamped bars with their position."""
-    return decode_bars(read_table(spark, root, "bar_feed"))
+    return decode_bars(spread(read_table(spark, root, "bar_feed")))
 
 
 def bar_partition_keys(spark: SparkSession, root: str) -> DataFrame:
     """Ingest-day landing folders of each accepted bar record."""
-    bars = decode_bars(read_table(spark, root, "bar_feed"))
+    bars = decode_bars(spread(read_table(spark, root, "bar_feed")))
     return B.bar_partition_keys(bars).select("topic", "partition", "offset", "batch_date", "year", "month", "day")
 
 
@@ -199,7 +200,7 @@ def bar_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Symbol-days published with differing values across runs."""
-    return Q.bar_revisions(decode_bars(read_table(spark, root, "bar_feed")))
+    return Q.bar_revisions(decode_bars(spread(read_table(spark, root, "bar_feed"))))
 
 
 def latest_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +209,7 @@ def latest_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     Each run (batch_id) is reduced to its candidates and merged into the table; the
     merge is associative, so all runs are merged in one aggregation over the feed.
     """
-    bars = decode_bars(read_table(spark, root, "bar_feed"))
+    bars = decode_bars(spread(read_table(spark, root, "bar_feed")))
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
     runs = keyed.groupBy("batch_id", *U.BAR_KEY).agg(
         F.max_by(F.struct(*U.BAR_VALUES), U.bar_rank()).alias("_win"),
@@ -220,12 +221,12 @@ def latest_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per bar run: watchlist symbols with and without data, and unlisted symbols."""
-    return Q.watchlist_coverage(decode_bars(read_table(spark, root, "bar_feed")), read_table(spark, root, "watchlist"))
+    return Q.watchlist_coverage(decode_bars(spread(read_table(spark, root, "bar_feed"))), read_table(spark, root, "watchlist"))
 
 
 def vendor_feed_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Vendor closes against the bar feed's latest closes per symbol and day."""
-    vendor = B.normalize_bars(read_table(spark, root, "vendor_history"))
+    vendor = B.normalize_bars(spread(read_table(spark, root, "vendor_history")))
     return Q.vendor_feed_reconcile(vendor, latest_bar_upsert(spark, root))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import returns as R
-from quotelake.sources.tables import read_table
+from quotelake.sources.tables import read_table, spread
 
 # Daily returns as DuckDB states them.
 DAILY_RETURNS_SQL = """
@@ -67,7 +67,7 @@ GROUP BY 1, 2 HAVING count(*) >= 20
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "vendor_history")
+    return spread(read_table(spark, root, "vendor_history"))
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:

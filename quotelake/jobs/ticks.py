@@ -13,11 +13,15 @@ from quotelake.operators import quotes as QT
 from quotelake.operators import ticks as TK
 from quotelake.operators import upsert as U
 from quotelake.jobs.verdict_sql import verdict_ctes
-from quotelake.sources.tables import read_table
+from quotelake.sources.tables import read_table, spread
 
 
 def _feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "tick_feed")
+    return spread(read_table(spark, root, "tick_feed"))
+
+
+def _bar_feed(spark: SparkSession, root: str) -> DataFrame:
+    return spread(read_table(spark, root, "bar_feed"))
 
 
 def _valid(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +30,7 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Stored quote responses flattened into ticks; unreadable responses dropped."""
-    return QT.parse_quotes(read_table(spark, root, "quote_responses"))
+    return QT.parse_quotes(spread(read_table(spark, root, "quote_responses")))
 
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +45,7 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Accepted or rejected, with the reason, for every tick and bar record."""
-    return MSG.split_rejects(_feed(spark, root), read_table(spark, root, "bar_feed"))
+    return MSG.split_rejects(_feed(spark, root), _bar_feed(spark, root))
 
 
 def align_tick_schema(spark: SparkSession, root: str) -> DataFrame:

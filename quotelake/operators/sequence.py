@@ -36,13 +36,17 @@ def previous_values(
     data = df.withColumn(_B, _bucket(F.col(ts), bucket_unit))
     inner = Window.partitionBy(*keys, _B).orderBy(*order)
     stepped = data.withColumns(
-        {**{f"_lag_{v}": F.lag(v).over(inner) for v in values}, "_first": F.row_number().over(inner) == 1}
+        {
+            **{f"_lag_{v}": F.lag(v).over(inner) for v in values},
+            "_first": F.row_number().over(inner) == 1,
+            "_last": F.lead(F.lit(1)).over(inner).isNull(),
+        }
     )
-    # Tails come from the windowed rows, which are already hash-partitioned by
-    # (key, bucket): the aggregation adds no exchange and the input is read once.
+    # The bucket tails are the rows flagged last by the same window, so both branches
+    # share one windowed scan and exchange; only one row per bucket moves on.
     tails = (
-        stepped.groupBy(*keys, _B)
-        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_tail"))
+        stepped.where(F.col("_last"))
+        .select(*keys, _B, F.struct(*values).alias("_tail"))
         .withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(_B)))
         .select(*keys, _B, "_prev_tail")
     )
@@ -50,7 +54,7 @@ def previous_values(
     out = joined.withColumns(
         {f"{prefix}{v}": F.when(F.col("_first"), F.col(f"_prev_tail.{v}")).otherwise(F.col(f"_lag_{v}")) for v in values}
     )
-    return out.drop(_B, "_first", "_prev_tail", *[f"_lag_{v}" for v in values])
+    return out.drop(_B, "_first", "_last", "_prev_tail", *[f"_lag_{v}" for v in values])
 
 
 def prior_maximum(
@@ -68,14 +72,20 @@ def prior_maximum(
     """
     ts = order[0]
     data = df.withColumn(_B, _bucket(F.col(ts), bucket_unit))
-    inner = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    stepped = data.withColumn("_in_bucket", F.max(value).over(inner))
+    inner = Window.partitionBy(*keys, _B).orderBy(*order)
+    stepped = data.withColumns(
+        {
+            "_in_bucket": F.max(value).over(inner.rowsBetween(Window.unboundedPreceding, -1)),
+            "_bucket_max": F.max(value).over(inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "_first": F.row_number().over(inner) == 1,
+        }
+    )
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     maxima = (
-        stepped.groupBy(*keys, _B)
-        .agg(F.max(value).alias("_bucket_max"))
+        stepped.where(F.col("_first"))
+        .select(*keys, _B, "_bucket_max")
         .withColumn("_before", F.max("_bucket_max").over(before))
         .select(*keys, _B, "_before")
     )
     joined = stepped.join(maxima, [*keys, _B], "left")
-    return joined.withColumn(out, F.greatest("_in_bucket", "_before")).drop(_B, "_in_bucket", "_before")
+    return joined.withColumn(out, F.greatest("_in_bucket", "_before")).drop(_B, "_in_bucket", "_before", "_bucket_max", "_first")

@@ -38,11 +38,15 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema; never inferred."""
-    return spread(spark.read.schema(_SCHEMAS[name]).parquet(table_path(root, name)))
+    """Read one stored table with its declared schema; never inferred.
+
+    Filters and projections applied to the result reach the Parquet reader; call
+    ``spread`` after them, never before, so the pushdown is kept.
+    """
+    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def scan_history(spark: SparkSession, root: str) -> DataFrame:
     """Vendor daily history of all symbols, exactly as stored, without the
     dividend and split columns. Repeats and revisions are all kept."""
-    return read_table(spark, root, "vendor_history").select(*S.VENDOR_COLUMNS)
+    return spread(read_table(spark, root, "vendor_history").select(*S.VENDOR_COLUMNS))
