@@ -40,26 +40,54 @@ _CARRY = T.StructType(
 )
 
 
-def _local_pass(alpha: float):
+_BLOCK = 64
+
+
+def local_levels(segments: np.ndarray, prices: np.ndarray, alpha: float, carry: tuple) -> tuple:
+    """The recurrence ``L_i = alpha * p_i + (1 - alpha) * L_{i-1}`` restarted at 0 on
+    every new segment, over rows sorted by segment, with positions inside the segment.
+
+    Works in blocks of 64 rows: inside a block the levels are one matrix product with
+    decay powers masked to the same segment, plus the level carried into the block.
+    ``carry`` is (segment id, level, position) of the row before the first one.
+    """
+    n = len(prices)
     decay = 1.0 - alpha
+    new_seg = np.empty(n, dtype=bool)
+    new_seg[0] = segments[0] != carry[0]
+    new_seg[1:] = segments[1:] != segments[:-1]
+    seg_no = np.cumsum(new_seg)
+    # Position inside the segment, continuing the carried position when not restarted.
+    first_idx = np.maximum.accumulate(np.where(new_seg, np.arange(n), -1))
+    pos = np.where(first_idx >= 0, np.arange(n) - first_idx + 1, np.arange(n) + 1 + carry[2])
+    levels = np.empty(n)
+    level_in = carry[1] if not new_seg[0] else 0.0
+    powers = decay ** np.arange(_BLOCK)
+    for b0 in range(0, n, _BLOCK):
+        b1 = min(b0 + _BLOCK, n)
+        m = b1 - b0
+        ids = seg_no[b0:b1]
+        lag = np.subtract.outer(np.arange(m), np.arange(m))
+        same = (ids[:, None] == ids[None, :]) & (lag >= 0)
+        weights = np.where(same, powers[np.clip(lag, 0, _BLOCK - 1)], 0.0)
+        block = alpha * (weights @ prices[b0:b1])
+        # The carried level reaches only rows continuing the segment open before the block.
+        tail = (ids == ids[0]) & (not new_seg[b0])
+        block += np.where(tail, level_in * decay ** (np.arange(m) + 1), 0.0)
+        levels[b0:b1] = block
+        level_in = block[-1]
+    return levels, pos.astype(np.int64), (segments[-1], float(levels[-1]), int(pos[-1]))
+
 
+def _local_pass(alpha: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, level, pos = None, 0.0, 0
+        carry = (None, 0.0, 0)
         for pdf in batches:
-            symbols = pdf["symbol"].to_numpy(dtype=object)
-            buckets = pdf["_b"].to_numpy()
-            prices = pdf["price"].to_numpy(dtype=np.float64)
-            n = len(pdf)
-            idx = np.empty(n, dtype=np.int64)
-            lev = np.empty(n, dtype=np.float64)
-            for r in range(n):
-                key = (symbols[r], buckets[r])
-                if key != last_key:
-                    last_key, level, pos = key, 0.0, 0
-                pos += 1
-                level = alpha * prices[r] + decay * level
-                idx[r], lev[r] = pos, level
-            yield pdf.assign(_i=idx, _l=lev)[[f.name for f in _LOCAL.fields]]
+            if pdf.empty:
+                continue
+            segments = (pdf["symbol"].astype(str) + "\x00" + pdf["_b"].astype(str)).to_numpy(dtype=object)
+            levels, pos, carry = local_levels(segments, pdf["price"].to_numpy(dtype=np.float64), alpha, carry)
+            yield pdf.assign(_i=pos, _l=levels)[[f.name for f in _LOCAL.fields]]
 
     return run
 

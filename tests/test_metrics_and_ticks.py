@@ -183,3 +183,36 @@ def test_minute_price_fill_carries_forward(spark):
     assert len(a) == 390 + 2
     b = out[out.symbol == "B"]
     assert len(b) == 1 and b.iloc[0].ticks == 1
+
+
+def test_local_levels_match_sequential_recurrence():
+    import numpy as np
+
+    from quotelake.operators.smoothing import local_levels
+
+    rng = np.random.default_rng(1)
+    alpha = 0.1
+
+    def brute(seg, p, carry):
+        out, pos = [], []
+        key, level, n = carry
+        for s, x in zip(seg, p):
+            if s != key:
+                key, level, n = s, 0.0, 0
+            n += 1
+            level = alpha * x + (1 - alpha) * level
+            out.append(level)
+            pos.append(n)
+        return np.array(out), np.array(pos), (key, level, n)
+
+    for _ in range(200):
+        n = int(rng.integers(2, 400))
+        seg = np.sort(rng.integers(0, int(rng.integers(1, 8)), n)).astype(object)
+        prices = rng.normal(100, 5, n)
+        cut = int(rng.integers(1, n))
+        e1, q1, carry = brute(seg[:cut], prices[:cut], (None, 0.0, 0))
+        e2, q2, _ = brute(seg[cut:], prices[cut:], carry)
+        g1, r1, got_carry = local_levels(seg[:cut], prices[:cut], alpha, (None, 0.0, 0))
+        g2, r2, _ = local_levels(seg[cut:], prices[cut:], alpha, got_carry)
+        assert np.allclose(g1, e1, rtol=1e-12) and np.allclose(g2, e2, rtol=1e-12)
+        assert (r1 == q1).all() and (r2 == q2).all()
