@@ -6,8 +6,9 @@ between micro-batches, so its drops depend on batch sizes; this step applies the
 per record in arrival order instead, inside ``foreachBatch``:
 
 * the newest time seen so far is carried between micro-batches in a one-row state
-  table, and inside a batch the prior maximum comes from a bucketed running maximum
-  over arrival order (``operators.sequence``), never a single-partition scan;
+  table, and inside a batch the prior maximum comes from a running maximum over
+  arrival order bucketed by second (``operators.sequence``), never a single-partition
+  scan of the batch;
 * minutes still open are carried as partial bars (with their order keys) in a state
   table; a minute is emitted once, when it ended more than ``allowance`` before the
   newest time seen, or when the input ends.
@@ -99,7 +100,11 @@ class MinuteBarStep:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         carried, open_ = self._state_before(batch_id)
         ticks = batch.withColumns({"_ts_us": utc_micros(F.col("timestamp")), "_g": F.lit(0)})
-        with_prior = prior_maximum(ticks, ["_g"], ["broker_time", "partition", "offset"], "_ts_us", "_prior")
+        # One key for the whole market: bucket by arrival second so no task holds more
+        # than one second of a micro-batch; the per-second maxima are tiny.
+        with_prior = prior_maximum(
+            ticks, ["_g"], ["broker_time", "partition", "offset"], "_ts_us", "_prior", bucket_unit="second"
+        )
         prior = F.greatest(F.col("_prior"), F.lit(carried)) if carried is not None else F.col("_prior")
         counted = with_prior.where(prior.isNull() | (F.col("_ts_us") >= prior - F.lit(self.allowance_us)))
         merged = _merge(open_.unionByName(_partials(counted)))
