@@ -36,3 +36,17 @@ def local_date(instant: Column, zone: str) -> Column:
 def utc_micros(wall: Column) -> Column:
     """Microseconds since the epoch of a UTC wall-clock timestamp_ntz."""
     return F.unix_micros(ntz_to_instant(wall, "UTC"))
+
+
+def wall_clock_literal(value) -> Column:
+    """A naive datetime (or ISO text) as a timestamp_ntz literal, read as written.
+
+    Built from text so neither the Python process's zone nor the session's shifts it.
+    """
+    text = value if isinstance(value, str) else value.isoformat(sep=" ")
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def utc_instant_literal(value) -> Column:
+    """A naive UTC datetime (or ISO text) as an instant (timestamp) literal."""
+    return ntz_to_instant(wall_clock_literal(value), "UTC")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas as S
 from quotelake.functions.numbers import nan_to_null
 from quotelake.functions.text import trim_upper
-from quotelake.functions.times import local_date
+from quotelake.functions.times import local_date, utc_instant_literal, wall_clock_literal
 
 EXCHANGE_ZONE = "America/New_York"
 DEFAULT_TRADING_DAY = dt.date(2025, 12, 22)
@@ -40,7 +40,7 @@ def filter_date_range(
     # candidate; this coarse bound is what reaches the Parquet reader.
     lo = dt.datetime.combine(start - dt.timedelta(days=1), dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    coarse = (F.col("Date") >= F.lit(lo).cast("timestamp")) & (F.col("Date") < F.lit(hi).cast("timestamp"))
+    coarse = (F.col("Date") >= utc_instant_literal(lo)) & (F.col("Date") < utc_instant_literal(hi))
     return history.where(coarse & (day >= F.lit(start)) & (day < F.lit(end)))
 
 
@@ -77,9 +77,7 @@ def stamp_batch(bars: DataFrame, run_time: dt.datetime | str = DEFAULT_RUN_TIME)
 
     ``run_time`` is the run's UTC clock, passed in so reruns are reproducible.
     """
-    if isinstance(run_time, str):
-        run_time = dt.datetime.fromisoformat(run_time)
-    stamp = F.lit(run_time).cast("timestamp_ntz")
+    stamp = wall_clock_literal(run_time)
     return bars.withColumns(
         {
             "ingestion_time2": stamp,

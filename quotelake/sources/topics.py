@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake import schemas as S
+from quotelake.functions.times import utc_instant_literal
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,7 @@ def as_messages(
     append order within each partition; the append time is ``append_time`` (UTC), or
     the current time.
     """
-    stamp = F.lit(append_time).cast("timestamp") if append_time else F.current_timestamp()
+    stamp = utc_instant_literal(append_time) if append_time else F.current_timestamp()
     keyed = rows.withColumn("_seq", F.monotonically_increasing_id()).withColumn(
         "partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
     )
