@@ -1,10 +1,6 @@
 """Column expressions shared by the operators. All are built-in Spark functions."""
 
-from quotelake.functions.numbers import (
-    integral_to_long,
-    nan_to_null,
-    round_half_away,
-)
+from quotelake.functions.numbers import has_fraction, integral_to_long, nan_to_null
 from quotelake.functions.text import normalize_symbol, trim_upper, utf8_or_null
 from quotelake.functions.times import (
     iso_date,
@@ -15,6 +11,7 @@ from quotelake.functions.times import (
 )
 
 __all__ = [
+    "has_fraction",
     "integral_to_long",
     "iso_date",
     "iso_timestamp_ntz",
@@ -22,7 +19,6 @@ __all__ = [
     "nan_to_null",
     "normalize_symbol",
     "ntz_to_instant",
-    "round_half_away",
     "trim_upper",
     "utc_wall_clock",
     "utf8_or_null",

@@ -17,8 +17,3 @@ def integral_to_long(col: Column) -> Column:
 def has_fraction(col: Column) -> Column:
     """True when a non-null, non-NaN number has a nonzero fraction."""
     return col.isNotNull() & ~F.isnan(col) & (col != F.floor(col))
-
-
-def round_half_away(col: Column, scale: int = 2) -> Column:
-    """Round a decimal column half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(col, scale)

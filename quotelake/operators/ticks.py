@@ -204,21 +204,6 @@ def distinct_symbols_approx(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def heavy_symbols(ticks: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Symbols carrying at least ``min_share`` of the ticks, with their counts.
-
-    Counts are exact (a per-symbol count is small next to the ticks), so the stated
-    error bound holds with zero error.
-    """
-    counts = ticks.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("est_records"))
-    total = counts.select(F.sum("est_records")).scalar()
-    return (
-        counts.withColumn("share", F.col("est_records") / total)
-        .where(F.col("share") >= min_share)
-        .select("symbol", "est_records", "share")
-    )
-
-
 def minute_price_fill(ticks: DataFrame, session_open: str = "14:30", session_close: str = "21:00") -> DataFrame:
     """A last-known price for every symbol in every session minute of its tick span.
 

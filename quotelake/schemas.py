@@ -77,8 +77,6 @@ TICK = T.StructType(
         T.StructField("timestamp", T.TimestampNTZType()),
     ]
 )
-# Landed tick CSV is text; typed on read.
-TICK_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in TICK_COLUMNS])
 
 QUOTE_RESPONSES = T.StructType(
     [

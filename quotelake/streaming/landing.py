@@ -135,6 +135,3 @@ def land_ticks(
     )
     zone_q = _trigger(writer, available_now, interval).start()
     return _run([zone_q, _quarantine_query(stream, TICK, landing, available_now, interval)], available_now)
-
-
-__all__ = ["Landing", "land_bars", "land_ticks", "tick_landing_rows", "TICK"]

@@ -9,7 +9,6 @@ from conftest import data_dir
 from quotelake.jobs import bars as JB
 from quotelake.jobs import runs as JRN
 from quotelake.jobs import ticks as JT
-from quotelake.sinks.lake import read_landed_ticks
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "FlatMapGroupsInPandasWithState")
 
