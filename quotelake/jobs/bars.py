@@ -350,3 +350,32 @@ FROM m
 
 HISTORICAL_INGEST_RUN_SQL = published_run_metrics_sql("2025-12-22", "2025-12-23", "2025-12-23 06:00:00")
 HISTORY_BACKFILL_SQL = published_run_metrics_sql("2025-11-03", "2026-01-01", "2026-01-02 06:00:00")
+
+
+def run_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily bar run: records, ingestion stamps and publish delay to the broker."""
+    bars = decode_bars(spread(read_table(spark, root, "bar_feed")), keep_broker_time=True)
+    return Q.run_latency_report(bars)
+
+
+def daily_bar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Trading days missing from each symbol's keyed bars inside its covered span."""
+    return Q.daily_bar_gaps(latest_bar_upsert(spark, root))
+
+
+RUN_LATENCY_SQL = f"""
+WITH {BAR_CTES}
+SELECT batch_id, min(batch_date) AS batch_date, count(*) AS records, min(ingestion_time2) AS first_ingestion,
+  max(ingestion_time2) AS last_ingestion,
+  avg((epoch_us(broker_time) - epoch_us(ingestion_time2)) / 1000.0) AS avg_delay_ms,
+  max((epoch_us(broker_time) - epoch_us(ingestion_time2)) / 1000.0) AS max_delay_ms
+FROM bar_decoded WHERE batch_id IS NOT NULL GROUP BY batch_id
+"""
+
+DAILY_BAR_GAPS_SQL = f"""
+WITH {BAR_CTES},
+cal AS (SELECT DISTINCT date FROM latest_bars),
+spans AS (SELECT symbol, min(date) AS first_day, max(date) AS last_day FROM latest_bars GROUP BY symbol)
+SELECT s.symbol, c.date FROM spans s JOIN cal c ON c.date BETWEEN s.first_day AND s.last_day
+WHERE NOT EXISTS (SELECT 1 FROM latest_bars b WHERE b.symbol = s.symbol AND b.date = c.date)
+"""

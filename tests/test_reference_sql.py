@@ -55,6 +55,8 @@ CASES = {
     "ingest_report": (JT.ingest_report, JT.INGEST_REPORT_SQL),
     "bar_tick_reconcile": (JT.bar_tick_reconcile, JT.BAR_TICK_RECONCILE_SQL),
     "split_adjusted_history": (JR.split_adjusted_history, JR.SPLIT_ADJUSTED_HISTORY_SQL),
+    "run_latency_report": (JB.run_latency_report, JB.RUN_LATENCY_SQL),
+    "daily_bar_gaps": (JB.daily_bar_gaps, JB.DAILY_BAR_GAPS_SQL),
     "minute_price_fill": (JT.minute_price_fill, JT.MINUTE_PRICE_FILL_SQL),
 }
 
