@@ -8,9 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on: UTC session clock, adaptive execution with
-# partition coalescing and skew-join splitting, Arrow for the few pandas steps.
+# Settings the jobs are tuned for: UTC session clock, adaptive execution with
+# partition coalescing and skew-join splitting, Arrow for the few pandas steps, and
+# RocksDB stream state (off-heap, spills to disk, changelog checkpoints) so per-key
+# state such as the seen-message set can outgrow executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
