@@ -50,3 +50,26 @@ def wall_clock_literal(value) -> Column:
 def utc_instant_literal(value) -> Column:
     """A naive UTC datetime (or ISO text) as an instant (timestamp) literal."""
     return ntz_to_instant(wall_clock_literal(value), "UTC")
+
+
+_TRUNC_UNITS = ("day", "hour", "minute", "second")
+
+
+def truncate_wall_clock(wall: Column, unit: str) -> Column:
+    """Truncate a timestamp_ntz to the start of its day, hour, minute or second.
+
+    Rebuilt from the value's own date-time parts, so the result stays timestamp_ntz
+    and no session zone (or its daylight-saving gaps) enters.
+    """
+    if unit not in _TRUNC_UNITS:
+        raise ValueError(f"unit must be one of {_TRUNC_UNITS}")
+    depth = _TRUNC_UNITS.index(unit)
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(
+        F.year(wall),
+        F.month(wall),
+        F.dayofmonth(wall),
+        F.hour(wall) if depth >= 1 else zero,
+        F.minute(wall) if depth >= 2 else zero,
+        F.floor(F.second(wall)) if depth >= 3 else zero,
+    )

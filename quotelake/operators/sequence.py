@@ -10,13 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quotelake.functions.times import truncate_wall_clock
 
 DEFAULT_BUCKET = "minute"
 _B = "_bucket"
 
 
-def _bucket(ts: Column, unit: str) -> Column:
-    return F.date_trunc(unit, ts)
+def _bucket(df: DataFrame, ts: str, unit: str) -> Column:
+    """Time bucket of column ``ts``: wall-clock truncation for timestamp_ntz, Spark's
+    ``date_trunc`` for instants."""
+    if isinstance(df.schema[ts].dataType, T.TimestampNTZType):
+        return truncate_wall_clock(F.col(ts), unit)
+    return F.date_trunc(unit, F.col(ts))
 
 
 def previous_values(
@@ -33,7 +40,7 @@ def previous_values(
     row of a key gets nulls.
     """
     ts = order[0]
-    data = df.withColumn(_B, _bucket(F.col(ts), bucket_unit))
+    data = df.withColumn(_B, _bucket(df, ts, bucket_unit))
     inner = Window.partitionBy(*keys, _B).orderBy(*order)
     stepped = data.withColumns(
         {
@@ -71,7 +78,7 @@ def prior_maximum(
     key); null for the first row of a key.
     """
     ts = order[0]
-    data = df.withColumn(_B, _bucket(F.col(ts), bucket_unit))
+    data = df.withColumn(_B, _bucket(df, ts, bucket_unit))
     inner = Window.partitionBy(*keys, _B).orderBy(*order)
     stepped = data.withColumns(
         {

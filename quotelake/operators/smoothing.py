@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotelake.functions.times import truncate_wall_clock
 from quotelake.session import ship_library
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -113,7 +114,7 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_unit: str = "minute
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
     data = ticks.select("partition", "offset", "symbol", "timestamp", "price").withColumn(
-        "_b", F.date_trunc(bucket_unit, "timestamp")
+        "_b", truncate_wall_clock(F.col("timestamp"), bucket_unit)
     )
     parts = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = (

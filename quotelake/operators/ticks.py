@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas as S
 from quotelake.functions.text import normalize_symbol
-from quotelake.functions.times import utc_micros, utc_wall_clock
+from quotelake.functions.times import ntz_to_instant, truncate_wall_clock, utc_micros, utc_wall_clock
 from quotelake.operators.messages import align_ticks
 from quotelake.operators.sequence import previous_values, prior_maximum
 
@@ -94,13 +94,13 @@ def ticks_daily_bars(ticks: DataFrame) -> DataFrame:
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """One OHLCV bar per symbol and minute of tick time, for minutes with ticks."""
-    group, aggs = _ohlcv(["symbol", F.date_trunc("minute", "timestamp").alias("minute")])
+    group, aggs = _ohlcv(["symbol", truncate_wall_clock(F.col("timestamp"), "minute").alias("minute")])
     return ticks.groupBy(*group).agg(*aggs)
 
 
 def hourly_tick_counts(ticks: DataFrame) -> DataFrame:
     """Tick count and volume per symbol and hour of tick time."""
-    return ticks.groupBy("symbol", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return ticks.groupBy("symbol", truncate_wall_clock(F.col("timestamp"), "hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("ticks"), F.sum("volume").alias("volume")
     )
 
@@ -173,13 +173,13 @@ def ingest_latency_quantiles(ticks: DataFrame, accuracy: int = 10000) -> DataFra
     only summaries cross the shuffle; rank error is at most n / ``accuracy``.
     """
     latency = (F.unix_micros("broker_time") - utc_micros(F.col("timestamp"))) / 1000.0
-    hour = F.date_trunc("hour", utc_wall_clock(F.col("broker_time")))
+    hour = truncate_wall_clock(utc_wall_clock(F.col("broker_time")), "hour")
     qs = F.percentile_approx(latency, [0.5, 0.95, 0.99], accuracy)
     return (
         ticks.groupBy(hour.alias("_hour_utc"))
         .agg(F.count(F.lit(1)).alias("n"), qs.alias("_q"))
         .select(
-            F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("_hour_utc")).cast("timestamp").alias("hour"),
+            ntz_to_instant(F.col("_hour_utc"), "UTC").alias("hour"),
             "n",
             F.col("_q")[0].alias("p50_ms"),
             F.col("_q")[1].alias("p95_ms"),
@@ -215,7 +215,7 @@ def minute_price_fill(ticks: DataFrame, session_open: str = "14:30", session_clo
     formed, and the carry-forward window holds one symbol's minutes of the span.
     """
     order = _order_struct(TICK_ORDER)
-    minute = F.date_trunc("minute", "timestamp")
+    minute = truncate_wall_clock(F.col("timestamp"), "minute")
     per_minute = ticks.groupBy("symbol", minute.alias("minute")).agg(
         F.max_by("price", order).alias("_last"), F.count(F.lit(1)).alias("ticks")
     )

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.times import utc_micros
+from quotelake.functions.times import truncate_wall_clock, utc_micros
 from quotelake.operators.sequence import prior_maximum
 from quotelake.operators.ticks import TICK_ORDER
 
@@ -44,7 +44,7 @@ BAR_COLUMNS = ["symbol", "minute", "open", "high", "low", "close", "volume", "ti
 
 def _partials(ticks: DataFrame) -> DataFrame:
     key = F.struct(*[F.col(c) for c in TICK_ORDER])
-    return ticks.groupBy("symbol", F.date_trunc("minute", "timestamp").alias("minute")).agg(
+    return ticks.groupBy("symbol", truncate_wall_clock(F.col("timestamp"), "minute").alias("minute")).agg(
         F.min(F.struct(key.alias("k"), F.col("price"))).alias("_open"),
         F.max(F.struct(key.alias("k"), F.col("price"))).alias("_close"),
         F.max("price").alias("high"),

@@ -216,3 +216,21 @@ def test_local_levels_match_sequential_recurrence():
         g2, r2, _ = local_levels(seg[cut:], prices[cut:], alpha, got_carry)
         assert np.allclose(g1, e1, rtol=1e-12) and np.allclose(g2, e2, rtol=1e-12)
         assert (r1 == q1).all() and (r2 == q2).all()
+
+
+def test_hour_and_minute_buckets_ignore_the_session_zone(spark):
+    t = dt.datetime(2025, 11, 3, 14, 45, 30, 123456)
+    rows = [(0, 0, "A", 10.0, t, 1, t), (0, 1, "A", 11.0, t + dt.timedelta(minutes=20), 2, t)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        hours = TK.hourly_tick_counts(_ticks(spark, rows))
+        minutes = TK.minute_bars(_ticks(spark, rows))
+        assert dict(hours.dtypes)["hour"] == "timestamp_ntz" and dict(minutes.dtypes)["minute"] == "timestamp_ntz"
+        assert sorted((r.hour, r.ticks) for r in hours.collect()) == [
+            (dt.datetime(2025, 11, 3, 14), 1),
+            (dt.datetime(2025, 11, 3, 15), 1),
+        ]
+        assert sorted(r.minute for r in minutes.collect()) == [dt.datetime(2025, 11, 3, 14, 45), dt.datetime(2025, 11, 3, 15, 5)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
