@@ -1,4 +1,4 @@
-"""Message verdicts as DuckDB SQL: the reference the Spark judge is tested against.
+"""Message verdicts as DuckDB SQL: the same rules stated independently, for testing the Spark classifier.
 
 DuckDB's JSON reader rejects NaN, which the feeds use for unknown prices; NaN tokens in
 value position are turned into JSON null before parsing, which is what they decode to.
@@ -32,7 +32,7 @@ def _time_ok(field: str, pattern: str, cast: str) -> str:
 
 
 def verdict_ctes(table: str, kind: str) -> str:
-    """CTEs ``{kind}_raw`` and ``{kind}_verdicts`` judging every record of ``table``."""
+    """CTEs ``{kind}_raw`` and ``{kind}_verdicts`` classifying every record of ``table``."""
     if kind == "tick":
         typed = " AND ".join(
             [_str_ok("symbol"), _num_ok("price"), _num_ok("change"), _num_ok("percent_change"), _int_ok("volume"), _int_ok("volumes"), _time_ok("timestamp", _ISO_TS, "TIMESTAMP")]

@@ -1,9 +1,9 @@
-"""Keyed JSON messages: decode, judge, encode.
+"""Keyed JSON messages: decode, classify, encode.
 
 A topic row has the broker shape (key, value, topic, partition, offset, timestamp).
 Values are parsed once with ``from_json`` against a fixed schema that has a corrupt-
 record column, so unreadable text, wrong JSON types and bad numbers are all visible
-without any Python on the executors. Judging never drops a row: every record comes
+without any Python on the executors. Classifying never drops a row: every record comes
 out either accepted or rejected with a reason.
 """
 
@@ -69,7 +69,7 @@ def _reason(kind: str) -> Column:
     )
 
 
-def judge(feed: DataFrame, kind: str) -> DataFrame:
+def classify(feed: DataFrame, kind: str) -> DataFrame:
     """Every record of a tick or bar topic with ``status`` and ``reason``.
 
     ``reason`` is null for accepted records, else the first that applies:
@@ -89,7 +89,7 @@ def judge(feed: DataFrame, kind: str) -> DataFrame:
 def split_rejects(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     """One verdict row per record of both topics: topic, partition, offset, status, reason."""
     cols = [*POSITION, "status", "reason"]
-    return judge(ticks, TICK).select(*cols).unionByName(judge(bars, BAR).select(*cols))
+    return classify(ticks, TICK).select(*cols).unionByName(classify(bars, BAR).select(*cols))
 
 
 def _tick_fields() -> list[Column]:
@@ -110,7 +110,7 @@ def decode_ticks(feed: DataFrame) -> DataFrame:
     Fields that are missing, JSON null, of the wrong type or unparseable are null;
     for a value that is not a JSON object all of them are null.
     """
-    return judge(feed, TICK).select(
+    return classify(feed, TICK).select(
         *POSITION,
         utf8_or_null(F.col("key")).alias("key"),
         *_tick_fields(),
@@ -160,7 +160,7 @@ def decode_bars(feed: DataFrame, keep_broker_time: bool = False) -> DataFrame:
     """Accepted bar records as typed stamped bars with their message position."""
     extra = [F.col("timestamp").alias("broker_time")] if keep_broker_time else []
     return (
-        judge(feed, BAR)
+        classify(feed, BAR)
         .where(F.col("status") == ACCEPTED)
         .select(*POSITION, utf8_or_null(F.col("key")).alias("key"), *_bar_fields(), *extra)
     )
@@ -169,7 +169,7 @@ def decode_bars(feed: DataFrame, keep_broker_time: bool = False) -> DataFrame:
 def quarantine(feed: DataFrame, kind: str) -> DataFrame:
     """Rejected records with their position, reason and original bytes."""
     return (
-        judge(feed, kind)
+        classify(feed, kind)
         .where(F.col("status") == REJECTED)
         .select(*POSITION, "reason", "key", "value", F.col("timestamp").alias("broker_time"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import ntz_to_instant, truncate_wall_clock, utc_wall_clock
-from quotelake.operators.messages import BAR, TICK, judge
+from quotelake.operators.messages import BAR, TICK, classify
 from quotelake.operators.ticks import TICK_ORDER
 from quotelake.operators.upsert import BAR_KEY, BAR_VALUES, bar_rank
 
@@ -72,9 +72,9 @@ def bar_table(bars: DataFrame) -> DataFrame:
 def reject_counts(ticks_feed: DataFrame, bars_feed: DataFrame) -> DataFrame:
     """Running record counts per topic, arrival hour (UTC), status and reason."""
     cols = ["topic", "timestamp", "status", "reason"]
-    judged = judge(ticks_feed, TICK).select(*cols).unionByName(judge(bars_feed, BAR).select(*cols))
+    classified = classify(ticks_feed, TICK).select(*cols).unionByName(classify(bars_feed, BAR).select(*cols))
     hour = ntz_to_instant(truncate_wall_clock(utc_wall_clock(F.col("timestamp")), "hour"), "UTC")
-    return judged.groupBy("topic", hour.alias("hour"), "status", "reason").agg(F.count(F.lit(1)).alias("records"))
+    return classified.groupBy("topic", hour.alias("hour"), "status", "reason").agg(F.count(F.lit(1)).alias("records"))
 
 
 def symbol_counts(ticks: DataFrame) -> DataFrame:

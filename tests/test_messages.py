@@ -1,4 +1,4 @@
-"""Judging, decoding and encoding of topic messages."""
+"""Classifying, decoding and encoding of topic messages."""
 
 import datetime as dt
 
@@ -45,13 +45,13 @@ TICK_CASES = [
 
 def test_tick_verdicts(spark):
     df = feed(spark, [v for v, _ in TICK_CASES])
-    got = {r.offset: r.reason for r in M.judge(df, M.TICK).select("offset", "reason").collect()}
+    got = {r.offset: r.reason for r in M.classify(df, M.TICK).select("offset", "reason").collect()}
     assert [got[i] for i in range(len(TICK_CASES))] == [r for _, r in TICK_CASES]
 
 
 def test_accepted_plus_rejected_is_everything(spark):
     df = feed(spark, [v for v, _ in TICK_CASES])
-    verdicts = M.judge(df, M.TICK)
+    verdicts = M.classify(df, M.TICK)
     assert verdicts.where(F.col("status") == M.ACCEPTED).count() + verdicts.where(
         F.col("status") == M.REJECTED
     ).count() == df.count()
@@ -89,7 +89,7 @@ BAR_CASES = [
 
 def test_bar_verdicts_and_decode(spark):
     df = feed(spark, [v for v, _ in BAR_CASES])
-    got = {r.offset: r.reason for r in M.judge(df, M.BAR).select("offset", "reason").collect()}
+    got = {r.offset: r.reason for r in M.classify(df, M.BAR).select("offset", "reason").collect()}
     assert [got[i] for i in range(len(BAR_CASES))] == [r for _, r in BAR_CASES]
     bars = {r.offset: r for r in M.decode_bars(df).collect()}
     assert set(bars) == {0, 1}
