@@ -76,3 +76,17 @@ def test_live_chain_lands_every_parsed_quote(spark):
     key = lambda r: tuple((x is None, str(x)) for x in r)
     assert sorted(landed.select(*cols).collect(), key=key) == sorted(parsed.select(*cols).collect(), key=key)
     assert all(len(r.hour) == 2 and len(r.month) == 2 for r in landed.select("month", "hour").distinct().collect())
+
+
+def test_command_line_runs_a_job(tmp_path):
+    import subprocess
+    import sys
+
+    out = tmp_path / "summary"
+    proc = subprocess.run(
+        [sys.executable, "-m", "quotelake", "daily_summary", os.path.join(data_dir(), "sf0.001"), "--master", "local[2]",
+         "--out", str(out)],
+        capture_output=True, text=True, timeout=600, cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert proc.returncode == 0, proc.stderr[-2000:]
+    assert any(p.suffix == ".parquet" for p in out.iterdir())
