@@ -502,3 +502,23 @@ SELECT symbol, minute, last(last_in_minute IGNORE NULLS) OVER (PARTITION BY symb
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS last_price, ticks, ticks = 0 AS filled
 FROM events QUALIFY in_grid
 """
+
+
+def tick_bar_vwap_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bar close and volume against the day's tick VWAP and tick volume."""
+    return Q.vwap_reconcile(bar_jobs.latest_bar_upsert(spark, root), daily_vwap(spark, root))
+
+
+TICK_BAR_VWAP_RECONCILE_SQL = f"""
+WITH {TICK_CTES}, {bar_jobs.BAR_CTES.strip()},
+v AS (
+  SELECT symbol, CAST("timestamp" AS DATE) AS date, CAST(sum(volume) FILTER (WHERE volume > 0) AS BIGINT) AS tick_volume,
+    sum(price * volume) FILTER (WHERE volume > 0) / sum(volume) FILTER (WHERE volume > 0) AS vwap
+  FROM valid_ticks GROUP BY ALL
+)
+SELECT b.symbol, b.date, b.close AS bar_close, v.vwap,
+  CASE WHEN v.vwap <> 0 THEN (b.close - v.vwap) / v.vwap * 100 END AS gap_pct,
+  b.volume AS bar_volume, v.tick_volume,
+  coalesce(abs(CASE WHEN v.vwap <> 0 THEN (b.close - v.vwap) / v.vwap * 100 END) <= 1.0, false) AS within
+FROM latest_bars b JOIN v ON b.symbol = v.symbol AND b.date = v.date
+"""

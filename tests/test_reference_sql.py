@@ -54,6 +54,7 @@ CASES = {
     "reject_reason_counts": (JT.reject_reason_counts, JT.REJECT_REASON_COUNTS_SQL),
     "ingest_report": (JT.ingest_report, JT.INGEST_REPORT_SQL),
     "bar_tick_reconcile": (JT.bar_tick_reconcile, JT.BAR_TICK_RECONCILE_SQL),
+    "tick_bar_vwap_reconcile": (JT.tick_bar_vwap_reconcile, JT.TICK_BAR_VWAP_RECONCILE_SQL),
     "split_adjusted_history": (JR.split_adjusted_history, JR.SPLIT_ADJUSTED_HISTORY_SQL),
     "run_latency_report": (JB.run_latency_report, JB.RUN_LATENCY_SQL),
     "daily_bar_gaps": (JB.daily_bar_gaps, JB.DAILY_BAR_GAPS_SQL),
