@@ -125,13 +125,9 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_unit: str = "minute
     summary = local.groupBy("symbol", "_b").agg(
         F.max("_i").alias("_m"), F.max_by("_l", "_i").alias("_lm"), F.min_by("price", "_i").alias("_p0")
     )
-    first_price = summary.groupBy("symbol").agg(F.min_by("_p0", "_b").alias("_p0"))
-    carried = (
-        summary.drop("_p0")
-        .join(first_price, "symbol")
-        .groupBy("symbol")
-        .applyInPandas(_carry_pass(alpha), _CARRY)
-    )
+    # The carry pass sorts a symbol's buckets, so its first bucket's first price is the
+    # symbol's first price: no separate aggregation is needed.
+    carried = summary.groupBy("symbol").applyInPandas(_carry_pass(alpha), _CARRY)
     ewma = F.pow(F.lit(1.0 - alpha), F.col("_i")) * F.col("_e") + F.col("_l")
     return local.join(carried, ["symbol", "_b"]).select(
         "partition", "offset", "symbol", "timestamp", "price", ewma.alias("ewma")
