@@ -1,0 +1,13 @@
+"""Intermediate tables of the text operators, kept where every executor can read them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quotelake.session import checkpoint_root
+
+
+def saved(frame: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared checkpoint folder."""
+    checkpoint_root(frame.sparkSession)
+    return frame.checkpoint()
