@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontamination, language_id, pii, quality, shard_ring, url_rules
+from quotelake.llm import decontamination, jaccard_join, language_id, packing, pii, quality, shard_ring, topk_search, url_rules
 from quotelake.sources.tables import table_path
 
 # Host, path and verdict of the URL rules.
@@ -102,3 +102,32 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents", "doc_id", "text", "lang")
     found = language_id.identify_language(docs.drop("lang"), docs.where(~_held_out()))
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in training sequences of at most 1024 ids, with a checksum of each
+    piece's ids."""
+    pieces = packing.pack_documents(_table(spark, root, "documents", "doc_id", "text"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, after
+    rounding components to steps of 1/256. Vectors with a null, NaN or infinite
+    component take no part."""
+    whole = _table(spark, root, "embeddings", "vec_id", "embedding").select(
+        "vec_id",
+        F.transform(
+            "embedding",
+            lambda x: F.when(F.abs(x) < float("inf"), F.floor(F.lit(256) * x.cast("double"))),
+        ).alias("vector"),
+    )
+    return topk_search.top_products(whole, F.col("vec_id") % 50 == 0, k=5)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links: pairs that share
+    at least 0.8 of their runs of five words."""
+    return jaccard_join.similar_documents(_table(spark, root, "documents", "doc_id", "text"))
