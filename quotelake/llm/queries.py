@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontamination, jaccard_join, language_id, packing, pii, quality, shard_ring, topk_search, url_rules
+from quotelake.llm import decontamination, jaccard_join, language_id, packing, pii, quality, repeated_bytes, shard_ring, topk_search, url_rules
 from quotelake.sources.tables import table_path
 
 # Host, path and verdict of the URL rules.
@@ -131,3 +131,16 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links: pairs that share
     at least 0.8 of their runs of five words."""
     return jaccard_join.similar_documents(_table(spark, root, "documents", "doc_id", "text"))
+
+
+def repeated_strings_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that also start
+    earlier in the corpus."""
+    left = repeated_bytes.remove_repeats(_table(spark, root, "documents", "doc_id", "text"))
+    return left.select(
+        "doc_id",
+        (F.octet_length("kept") + F.col("n_removed")).cast("bigint").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
