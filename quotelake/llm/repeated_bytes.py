@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.shingles import _BASE, _INVERSE, _mix, chunks, powers
@@ -77,14 +77,27 @@ class _Chunk:
         return text, self.hashes(place, place + GRAM), around, first - low, last - low
 
 
-def _settle(frame: pd.DataFrame, key: str, bucket: str) -> pd.DataFrame:
-    """Marks rows whose key came before in the batch as repeated. Their bucket is made up,
-    so that they don't meet again."""
-    frame = frame.sort_values(["doc", "first"], kind="stable")
-    frame["repeated"] = frame.duplicated(key)
-    own = _mix(frame["first"].to_numpy(np.uint64) + np.arange(len(frame), dtype=np.uint64) * _BASE).view(np.int64)
-    frame[bucket] = np.where(frame["repeated"], own, frame[bucket])
-    return frame
+def _settle(key: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Rows of a batch as (row number, doc, code), in text order.
+
+    A row whose key came before in the batch is repeated. Repeated rows that adjoin are
+    joined to one. The code packs the first string's place, the number of strings after
+    it and whether they are repeated.
+    """
+    order = np.lexsort((first, doc))
+    key, doc, first, last = key[order], doc[order], first[order], last[order]
+    repeated = np.ones(len(key), bool)
+    repeated[np.unique(key, return_index=True)[1]] = False
+    joins = repeated[1:] & repeated[:-1] & (doc[1:] == doc[:-1]) & (first[1:] == last[:-1] + 1)
+    begins = np.flatnonzero(np.append(True, ~joins)) if len(key) else np.empty(0, np.int64)
+    last = last[np.append(begins[1:], len(key)) - 1] if len(key) else last
+    return order[begins], doc[begins], (first[begins] << 32) | ((last - first[begins]) << 1) | repeated[begins]
+
+
+def _apart(bucket: np.ndarray, doc: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """The buckets as numbers; repeated rows get one of their own, so they never gather."""
+    own = _mix(doc.astype(np.uint64) * _BASE ^ code.astype(np.uint64))
+    return np.where(code & 1, own, bucket).view(np.int64)
 
 
 def _places(length: int):
@@ -94,9 +107,13 @@ def _places(length: int):
             for start, texts in chunks(frame["text"].tolist()):
                 text, gram, around, first, last = _Chunk(texts).elected(length)
                 doc = frame["doc"].to_numpy()[start + text]
-                parts.append(pd.DataFrame({"gram": gram.view(np.int64), "around": around.view(np.int64), "doc": doc, "first": first, "last": last}))
+                parts.append((gram, around, doc, first, last))
             if parts:
-                yield _settle(pd.concat(parts), "around", "gram")
+                gram, around, doc, first, last = map(np.concatenate, zip(*parts))
+                rows, doc, code = _settle(around, doc, first, last)
+                yield pd.DataFrame(
+                    {"gram": _apart(gram[rows], doc, code), "around": around[rows].view(np.int64), "doc": doc, "code": code}
+                )
 
     return places
 
@@ -121,9 +138,11 @@ def _strings(length: int):
                 at = _ranges(first[~repeated], last[~repeated])
                 if len(at):
                     hashes = _Chunk([text.encode("utf-8", "replace")]).hashes(at, at + length)
-                    parts.append(pd.DataFrame({"string": hashes.view(np.int64), "doc": doc, "first": at}))
+                    parts.append((hashes, np.full(len(at), doc, np.int64), at))
             if parts:
-                yield _settle(pd.concat(parts), "string", "string")
+                string, doc, at = map(np.concatenate, zip(*parts))
+                rows, doc, code = _settle(string, doc, at, at)
+                yield pd.DataFrame({"string": _apart(string[rows], doc, code), "doc": doc, "code": code})
 
     return strings
 
@@ -132,13 +151,12 @@ def _remove(length: int):
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             out = []
-            for doc, text, codes, single in frame[["doc", "text", "places", "starts"]].itertuples(index=False, name=None):
+            for doc, text, places, strings in frame[["doc", "text", "places", "strings"]].itertuples(index=False, name=None):
                 data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-                first, last, repeated = _unpack(codes)
-                single = np.asarray(single if single is not None else [], np.int64)
+                first, last, repeated = _unpack(places if strings is None else np.concatenate([places, strings]))
                 steps = np.zeros(len(data) + 1, np.int64)
-                np.add.at(steps, np.concatenate([first[repeated], single]), 1)
-                np.add.at(steps, np.concatenate([last[repeated], single]) + length, -1)
+                np.add.at(steps, first[repeated], 1)
+                np.add.at(steps, last[repeated] + length, -1)
                 gone = np.cumsum(steps)[:-1] > 0
                 spans = int((np.diff(gone, prepend=False) & gone).sum())
                 out.append((doc, int(gone.sum()), spans, data[~gone].tobytes()))
@@ -153,33 +171,44 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     A byte goes if a string of ``length`` bytes around it also starts earlier: in a
     document with a smaller id, or before it in the same one. Strings are judged on the
     input, not on what is left, may overlap and never cross documents. ``n_spans`` counts
-    the gaps left behind. A null text is empty. Ids must be whole numbers. Documents that
-    share an id count as earlier or later in no fixed order.
+    the gaps left behind. A null text is empty. Ids must be whole numbers. Rows that
+    share an id must share the text too; they are then judged as one document. A null
+    id comes before all others.
     """
     ship_library(docs.sparkSession)
-    named = docs.select(F.col(doc_id).cast("bigint").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
-    places = named.mapInPandas(_places(length), "gram bigint, around bigint, doc bigint, first bigint, last bigint, repeated boolean")
-    gram, around = Window.partitionBy("gram"), Window.partitionBy("gram", "around").orderBy("doc", "first")
-    again = F.col("repeated") | (F.row_number().over(around) > 1)
-    code = F.shiftleft("first", 32) + F.shiftleft(F.col("last") - F.col("first"), 1) + F.col("again").cast("int")
-    open_places = (
-        places.withColumn("again", again)
+    # Without null ids the joins below need no filter, and all read one shuffle of the texts.
+    no_id = F.lit(-(1 << 63)).cast("bigint")
+    named = docs.select(
+        F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("doc"), F.coalesce(text, F.lit("")).alias("text")
+    )
+
+    def again(*bucket: str) -> Column:
+        """The code with its last bit set if the same bucket has an earlier place."""
+        earlier = F.row_number().over(Window.partitionBy(*bucket).orderBy("doc", "code")) > 1
+        return F.col("code").bitwiseOR(earlier.cast("bigint"))
+
+    gram = Window.partitionBy("gram")
+    places = saved(
+        named.mapInPandas(_places(length), "gram bigint, around bigint, doc bigint, code bigint")
+        .withColumn("code", again("gram", "around"))
         .withColumn("several", F.min("around").over(gram) != F.max("around").over(gram))
-        .where("again or several")
+        .where("code % 2 = 1 or several")
         .groupBy("doc")
-        .agg(F.collect_list(code).alias("places"))
+        .agg(F.collect_list("code").alias("places"))
     )
-    suspects = saved(named.join(open_places, "doc"))
-    strings = suspects.mapInPandas(_strings(length), "string bigint, doc bigint, first bigint, repeated boolean")
-    seen = F.row_number().over(Window.partitionBy("string").orderBy("doc", "first"))
-    starts = (
-        strings.withColumn("seen", seen)
-        .where("repeated or seen > 1")
+    suspects = named.join(places, "doc")
+    strings = (
+        suspects.mapInPandas(_strings(length), "string bigint, doc bigint, code bigint")
+        .withColumn("code", again("string"))
+        .where("code % 2 = 1")
         .groupBy("doc")
-        .agg(F.collect_list("first").alias("starts"))
+        .agg(F.collect_list("code").alias("strings"))
+    )
+    cut = suspects.join(strings, "doc", "left").mapInPandas(
+        _remove(length), "doc bigint, n_removed bigint, n_spans bigint, kept binary"
     )
-    cut = suspects.join(starts, "doc", "left").mapInPandas(_remove(length), "doc bigint, n_removed bigint, n_spans bigint, kept binary")
-    untouched = named.join(suspects.select("doc"), "doc", "left_anti").select(
-        "doc", F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans"), F.col("text").cast("binary").alias("kept")
+    none = F.lit(0).cast("bigint")
+    untouched = named.join(places, "doc", "left_anti").select(
+        "doc", none.alias("n_removed"), none.alias("n_spans"), F.col("text").cast("binary").alias("kept")
     )
-    return cut.unionByName(untouched).withColumnRenamed("doc", doc_id)
+    return cut.unionByName(untouched).select(F.nullif("doc", no_id).alias(doc_id), "n_removed", "n_spans", "kept")
