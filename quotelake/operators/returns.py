@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.session import checkpoint_root, ship_library
+from quotelake.session import ship_library
 
 from quotelake.operators.bars import normalize_bars
+from quotelake.operators.components import connected_components
 
 
 def daily_returns(history: DataFrame) -> DataFrame:
@@ -230,36 +231,11 @@ def return_correlations(returns: DataFrame, min_common: int = 20, block_size: in
     return result.withColumn("corr", F.when(~F.isnan("corr"), F.col("corr")))
 
 
-def connected_groups(edges: DataFrame, checkpoint: bool = True, max_rounds: int = 100) -> DataFrame:
-    """Connected components of an undirected graph given as (src, dst) edges.
-
-    Min-label propagation: every node repeatedly takes the smallest label among itself
-    and its neighbours until no label changes. Each round is a join and an aggregation;
-    lineage is cut every round with ``checkpoint()`` in the session's checkpoint folder.
-    Returns (node, group_id) with group_id the smallest node of the component.
-    """
-    if checkpoint:
-        checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct()
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        offers = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), F.col("label"))
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        if checkpoint:
-            updated = updated.checkpoint()
-        changed = updated.alias("u").join(labels.alias("l"), "node").where(F.col("u.label") != F.col("l.label")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("group_id"))
-
-
 def correlated_symbol_groups(correlations: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Symbols joined by chains of pairs with corr >= ``threshold``; group_id is the
     component's smallest symbol, size its number of symbols."""
-    edges = correlations.where(F.col("corr") >= threshold).select(F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst"))
-    groups = connected_groups(edges)
+    links = correlations.where(F.col("corr") >= threshold).select(F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b"))
+    groups = connected_components(links).withColumnRenamed("root", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("size"))
     return groups.join(sizes, "group_id").select(F.col("node").alias("symbol"), "group_id", "size")
 
@@ -269,7 +245,8 @@ def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, min_dates: in
 
     Each symbol with at least ``min_dates`` returns becomes a vector over the covered
     dates, standardised to zero mean and unit variance (missing days count as the
-    mean), so clusters group co-moving symbols regardless of volatility. Spark ML's
+    mean), so clusters group co-moving symbols regardless of volatility. Symbols with
+    fewer returns are listed with a null cluster and distance. Spark ML's
     distributed k-means does the fit. Returns symbol, cluster, dates and the distance
     to the cluster centre.
     """
@@ -295,10 +272,12 @@ def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, min_dates: in
             F.transform(F.sequence(F.lit(0), F.lit(max(n_dates - 1, 0))), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
         ).alias("features"),
     )
+    short = stats.where(F.col("dates") < min_dates).select(
+        "symbol", F.lit(None).cast("int").alias("cluster"), "dates", F.lit(None).cast("double").alias("distance")
+    )
     n_symbols = dense.count()
     if n_symbols == 0:
-        schema = "symbol string, cluster int, dates bigint, distance double"
-        return returns.sparkSession.createDataFrame([], schema)
+        return short
     model = KMeans(k=min(k, n_symbols), seed=seed, featuresCol="features", predictionCol="cluster").fit(dense)
     centres = returns.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())], "cluster int, centre array<double>"
@@ -310,4 +289,4 @@ def return_clusters(returns: DataFrame, k: int = 8, seed: int = 7, min_dates: in
         F.col("cluster").cast("int"),
         "dates",
         F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, x: acc + x)).alias("distance"),
-    )
+    ).unionByName(short)

@@ -64,21 +64,29 @@ def read_topic_stream(
     topic: Topic,
     max_records_per_trigger: int | None = None,
     max_files_per_trigger: int | None = None,
+    starting: str = "earliest",
+    skip_lost_records: bool = False,
+    flush_records: int | None = None,
+    flush_after: str = "60s",
 ) -> DataFrame:
-    """The topic as a stream from its earliest offset.
+    """The topic as a stream.
 
-    On Kafka, ``max_records_per_trigger`` bounds a micro-batch (``maxOffsetsPerTrigger``)
-    and broker errors on missing offsets do not stop the stream. On files,
-    ``max_files_per_trigger`` bounds it.
+    On Kafka, the stream begins at ``starting`` (``earliest``, ``latest`` or offsets as
+    JSON). Records that the broker dropped before they were read stop it, unless
+    ``skip_lost_records`` is set. ``max_records_per_trigger`` bounds a micro-batch. With
+    ``flush_records`` a micro-batch waits for that many records, or for ``flush_after``,
+    whichever comes first. On files, ``max_files_per_trigger`` bounds a micro-batch.
     """
     if topic.kind == "kafka":
         reader = (
             spark.readStream.format("kafka")
             .options(**topic.options)
             .option("subscribe", topic.name)
-            .option("startingOffsets", "earliest")
-            .option("failOnDataLoss", "false")
+            .option("startingOffsets", starting)
+            .option("failOnDataLoss", str(not skip_lost_records).lower())
         )
+        if flush_records:
+            reader = reader.option("minOffsetsPerTrigger", str(flush_records)).option("maxTriggerDelay", flush_after)
         if max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
         # Split topic partitions into at least one task per core.

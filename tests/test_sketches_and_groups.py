@@ -10,7 +10,7 @@ from conftest import data_dir
 from quotelake.jobs import returns as JR
 from quotelake.jobs import ticks as JT
 from quotelake.operators import ticks as TK
-from quotelake.operators.returns import connected_groups
+from quotelake.operators.components import connected_components
 
 
 def _root(name="sf0.01"):
@@ -81,8 +81,9 @@ def _union_find(edges):
 
 def test_connected_groups_against_union_find(spark):
     edges = [("a", "b"), ("b", "c"), ("d", "e"), ("f", "f"), ("g", "c"), ("x", "y"), ("y", "z"), ("z", "x")]
-    df = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.node: r.group_id for r in connected_groups(df).collect()}
+    edges += [(f"s{i:03}", f"s{i + 1:03}") for i in range(300)]
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.node: r.root for r in connected_components(df).collect()}
     expected = {k: v for k, v in _union_find([e for e in edges if e[0] != e[1]]).items()}
     assert got == expected
 
@@ -103,5 +104,7 @@ def test_return_clusters_cover_symbols(spark):
     clusters = JR.return_clusters(spark, root).toPandas()
     returns = JR.daily_returns(spark, root).toPandas().dropna(subset=["ret"])
     eligible = returns.groupby("symbol").size()
+    assert set(clusters.symbol) == set(eligible.index)
+    clusters = clusters.dropna(subset=["cluster"])
     assert set(clusters.symbol) == set(eligible[eligible >= 10].index)
     assert clusters.cluster.between(0, 7).all() and (clusters.distance >= 0).all()
