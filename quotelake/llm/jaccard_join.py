@@ -20,10 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.llm.components import connected_components
+from quotelake.operators.components import connected_components
 from quotelake.llm.shingles import chunks, word_ngrams
-from quotelake.llm.tables import saved
-from quotelake.session import ship_library
+from quotelake.session import saved, ship_library
 
 MAX_HASHES = 128
 BLOCK_ROWS = 256

@@ -27,8 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.shingles import _BASE, _INVERSE, _mix, chunks, powers
-from quotelake.llm.tables import saved
-from quotelake.session import ship_library
+from quotelake.session import saved, ship_library
 
 GRAM = 36
 # The low bits of a q-gram's rank hold its place in the chunk, so the first of equals wins.
