@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotelake import schemas as S
 from quotelake.functions.numbers import has_fraction, integral_to_long, nan_to_null
@@ -28,13 +29,53 @@ MISSING_FIELD = "missing_field"
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": S.CORRUPT, "allowNonNumericNumbers": "true"}
 _PARSED = "_msg"
+# The same message with each value as it stands, so that its JSON type can be told. It is
+# read as the one element of an array, which text after the object or a second object
+# would break.
+_AS_WRITTEN = "_raw"
+_TEXT_FIELDS = ("symbol", "timestamp", "date", "ingestion_time2", "batch_id", "batch_date")
 
 POSITION = ["topic", "partition", "offset"]
 
 
 def _parsed(df: DataFrame, kind: str) -> DataFrame:
     schema = S.TICK_JSON if kind == TICK else S.BAR_JSON
-    return df.withColumn(_PARSED, F.from_json(F.col("value").cast("string"), schema, _JSON_OPTIONS))
+    text = F.col("value").cast("string")
+    raw = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in _names(kind)]))
+    strict = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    return df.withColumns(
+        {
+            _PARSED: F.from_json(text, schema, _JSON_OPTIONS),
+            _AS_WRITTEN: F.from_json(F.concat(F.lit("["), text, F.lit("]")), raw, strict),
+        }
+    )
+
+
+def _names(kind: str) -> list[str]:
+    schema = S.TICK_JSON if kind == TICK else S.BAR_JSON
+    return [f for f in schema.fieldNames() if f != S.CORRUPT]
+
+
+def _as_written(name: str) -> Column:
+    return F.get(F.col(_AS_WRITTEN), F.lit(0))[name]
+
+
+def _right_type(name: str) -> Column:
+    """Whether the field is absent, JSON null or of its JSON type (text or number)."""
+    right = "STRING|VOID" if name in _TEXT_FIELDS else "BIGINT|DOUBLE|FLOAT|DECIMAL.*|VOID"
+    return F.coalesce(F.schema_of_variant(_as_written(name)).rlike(f"^({right})$"), F.lit(True))
+
+
+def _text(name: str) -> Column:
+    return F.when(_right_type(name), _field(name))
+
+
+def _whole(name: str) -> Column:
+    """A number without a fraction, to its last digit."""
+    return F.when(
+        integral_to_long(_field(name)).isNotNull() & _right_type(name),
+        F.try_variant_get(_as_written(name), "$", "bigint"),
+    )
 
 
 def _field(name: str) -> Column:
@@ -48,7 +89,11 @@ def _reason(kind: str) -> Column:
         F.col(_PARSED).isNull()
         | _field(S.CORRUPT).isNotNull()
         | ~F.is_valid_utf8(value.cast("string"))
+        | ~F.coalesce(F.size(_AS_WRITTEN) == 1, F.lit(False))
+        | F.get(F.col(_AS_WRITTEN), F.lit(0)).isNull()
     )
+    for name in _names(kind):
+        not_object = not_object | ~_right_type(name)
     if kind == TICK:
         bad_number = has_fraction(_field("volume")) | has_fraction(_field("volumes"))
         bad_text = _field("timestamp").isNotNull() & iso_timestamp_ntz(_field("timestamp")).isNull()
@@ -94,12 +139,12 @@ def split_rejects(ticks: DataFrame, bars: DataFrame) -> DataFrame:
 
 def _tick_fields() -> list[Column]:
     return [
-        _field("symbol").alias("symbol"),
+        _text("symbol").alias("symbol"),
         nan_to_null(_field("price")).alias("price"),
         nan_to_null(_field("change")).alias("change"),
         nan_to_null(_field("percent_change")).alias("percent_change"),
-        integral_to_long(_field("volume")).alias("volume"),
-        integral_to_long(_field("volumes")).alias("volumes"),
+        _whole("volume").alias("volume"),
+        _whole("volumes").alias("volumes"),
         iso_timestamp_ntz(_field("timestamp")).alias("timestamp"),
     ]
 
@@ -144,14 +189,14 @@ def align_ticks(feed: DataFrame) -> DataFrame:
 def _bar_fields() -> list[Column]:
     return [
         iso_date(_field("date")).alias("date"),
-        _field("symbol").alias("symbol"),
+        _text("symbol").alias("symbol"),
         nan_to_null(_field("open")).alias("open"),
         nan_to_null(_field("high")).alias("high"),
         nan_to_null(_field("low")).alias("low"),
         nan_to_null(_field("close")).alias("close"),
-        integral_to_long(_field("volume")).alias("volume"),
+        _whole("volume").alias("volume"),
         iso_timestamp_ntz(_field("ingestion_time2")).alias("ingestion_time2"),
-        _field("batch_id").alias("batch_id"),
+        _text("batch_id").alias("batch_id"),
         iso_date(_field("batch_date")).alias("batch_date"),
     ]
 

@@ -145,3 +145,25 @@ def test_encode_decode_round_trip(spark):
     expected = ticks.select(F.col("symbol").alias("key"), *S.TICK_COLUMNS)
     assert sorted(decoded.collect()) == sorted(expected.collect())
     assert decoded.where(F.col("timestamp") == dt.datetime(2025, 12, 22, 15, 0, 0, 123456)).count() == 1
+
+
+def test_lenient_json_is_rejected_and_wrong_types_are_null(spark):
+    # Made-up records: only the last two are one JSON object with the right types.
+    good = '{"symbol":"AB","price":1.5,"volume":9007199254740993,"timestamp":"2025-12-01T15:00:00"}'
+    values = [
+        good.replace('"AB"', "123"),
+        good.replace('"AB"', '{"a":1}'),
+        good.replace("1.5", '"NaN"'),
+        good + "garbage",
+        good + good,
+        good + "," + good,
+        good.replace('"', "'"),
+        good.replace("1.5", "NaN"),
+        good,
+    ]
+    rows = [(b"AB", v.encode(), "t", 0, i, None, 0) for i, v in enumerate(values)]
+    feed = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    got = {r["offset"]: r for r in M.decode_ticks(feed).collect()}
+    assert [got[i]["reason"] for i in range(9)] == ["malformed"] * 7 + [None, None]
+    assert got[0]["symbol"] is None and got[1]["symbol"] is None and got[7]["price"] is None
+    assert got[8]["volume"] == 9007199254740993
