@@ -35,7 +35,9 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
     symbol is the quoted symbol as written; percent_change strips '%' from both ends;
     change values pass through unrecomputed; timestamp is the fetch time.
     """
-    quote = F.from_json(F.col("body"), _BODY, {"mode": "PERMISSIVE"})[ENVELOPE]
+    # Read as the one element of an array, so that text after the object is noticed.
+    whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_BODY), {"allowSingleQuotes": "false"})
+    quote = F.when(F.size(whole) == 1, F.get(whole, F.lit(0))[ENVELOPE])
 
     def field(name: str) -> Column:
         return F.try_element_at(quote, F.lit(name))

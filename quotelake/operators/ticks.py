@@ -41,11 +41,16 @@ def _order_struct(cols: list[str]) -> Column:
 def cents_change(price: Column, prev: Column) -> tuple[Column, Column]:
     """Change and percent change, each rounded to 2 places half away from zero,
     computed on exact decimals of the prices as written."""
-    p = price.cast(S.PRICE_DECIMAL)
-    q = prev.cast(S.PRICE_DECIMAL)
-    change = F.round(p - q, 2).cast("decimal(18,2)")
+    p = price.try_cast(S.PRICE_DECIMAL)
+    q = prev.try_cast(S.PRICE_DECIMAL)
+    change = F.round(p - q, 2).try_cast("decimal(18,2)")
     pct = F.round(F.try_divide(change * 100, F.nullif(q, F.lit(0))), 2)
-    return change.cast("double"), pct.cast("double")
+    # Prices beyond the decimal type's range, or so small that it holds 0, are computed
+    # as they are.
+    fits = F.coalesce(((p != 0) | (price == 0)) & ((q != 0) | (prev == 0)), F.lit(False))
+    rough = F.round(price - prev, 2)
+    rough_pct = F.round(F.try_divide((price - prev) * 100, F.nullif(prev, F.lit(0.0))), 2)
+    return F.when(fits, change.cast("double")).otherwise(rough), F.when(fits, pct.cast("double")).otherwise(rough_pct)
 
 
 def tick_changes(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Daily metrics, tick changes and the skew-split sequence helpers."""
 
 import datetime as dt
+import json
 import random
 
 import pandas as pd
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import metrics as M
 from quotelake.operators import ticks as TK
+from quotelake.operators.quotes import parse_quotes
 from quotelake.operators.sequence import previous_values, prior_maximum
 from quotelake.operators.smoothing import ewma_prices
 
@@ -234,3 +236,18 @@ def test_hour_and_minute_buckets_ignore_the_session_zone(spark):
         assert sorted(r.minute for r in minutes.collect()) == [dt.datetime(2025, 11, 3, 14, 45), dt.datetime(2025, 11, 3, 15, 5)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_extreme_prices_have_changes(spark):
+    prices = [(1e13, 1e13 - 2.5), (1e-9, 2e-9), (10.05, 10.0), (5.0, None)]
+    df = spark.createDataFrame(prices, "price double, prev double")
+    got = df.select(*TK.cents_change(F.col("price"), F.col("prev"))).collect()
+    assert [tuple(r) for r in got] == [(2.5, 0.0), (0.0, -50.0), (0.05, 0.5), (None, None)]
+
+
+def test_text_after_a_quote_drops_it(spark):
+    # A made-up vendor response.
+    names = ("01. symbol", "05. price", "06. volume", "09. change", "10. change percent")
+    good = json.dumps({"Global Quote": dict(zip(names, ("AB", "1.5", "10", "0.1", "7%")))})
+    rows = [(body, dt.datetime(2025, 12, 1)) for body in (good, good + " junk", good + good)]
+    assert parse_quotes(spark.createDataFrame(rows, "body string, fetched_at timestamp_ntz")).count() == 1
