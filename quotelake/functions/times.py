@@ -38,6 +38,11 @@ def utc_micros(wall: Column) -> Column:
     return F.unix_micros(ntz_to_instant(wall, "UTC"))
 
 
+def wall_from_micros(micros: Column) -> Column:
+    """The UTC wall clock (timestamp_ntz) of microseconds since the epoch."""
+    return utc_wall_clock(F.timestamp_micros(micros))
+
+
 def wall_clock_literal(value) -> Column:
     """A naive datetime (or ISO text) as a timestamp_ntz literal, read as written.
 

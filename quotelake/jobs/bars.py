@@ -14,6 +14,8 @@ from quotelake.operators import quality as Q
 from quotelake.operators import upsert as U
 from quotelake.jobs.verdict_sql import verdict_ctes
 from quotelake.operators.messages import decode_bars
+from quotelake.session import run_folder, written
+from quotelake.sinks.keyed_table import create_bar_table, merge_bar_run
 from quotelake.sources import raw_zone
 from quotelake.sources.tables import read_table, spread
 from quotelake.sources.tables import scan_history as _scan
@@ -194,8 +196,16 @@ def bar_partition_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Raw bar rows that break bar rules, with every rule each breaks."""
-    return Q.bar_quality_quarantine(_typed_bars(spark, root))
+    """Raw bar rows that break bar rules, with every rule each breaks.
+
+    One pass writes the clean rows to ``kept=true`` and the others to ``kept=false``; the
+    latter are returned.
+    """
+    table = f"{run_folder(spark, 'bar_quality')}/bars"
+    judged = Q.bar_rule_violations(_typed_bars(spark, root)).withColumn("kept", F.size("rules") == 0)
+    judged.write.partitionBy("kept").parquet(table)
+    bad = spark.read.schema(judged.schema).parquet(table).where(~F.col("kept"))
+    return bad.select("source_file", "symbol", "date", "rules")
 
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
@@ -206,8 +216,8 @@ def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
 def latest_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keyed bar table: latest record per symbol and trading day over all runs.
 
-    Each run (batch_id) is reduced to its candidates and merged into the table; the
-    merge is associative, so all runs are merged in one aggregation over the feed.
+    Each run (batch_id) is reduced to its candidates, and the runs are merged one after
+    the other into a stored table. Only the runs' names and dates reach the driver.
     """
     bars = decode_bars(spread(read_table(spark, root, "bar_feed")))
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
@@ -216,7 +226,18 @@ def latest_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
         F.max(U.bar_rank()).alias("_rank"),
         F.count(F.lit(1)).alias("versions"),
     )
-    return U.finish_bar_table(U.merge_bar_candidates(None, runs.drop("batch_id")))
+    runs = written(runs, "bar_runs")
+    table = f"{run_folder(spark, 'latest_bars')}/bars"
+    merged = create_bar_table(spark, table, runs.drop("batch_id").schema)
+    for run in runs.groupBy("batch_id").agg(F.collect_set("date").alias("dates")).orderBy("batch_id").collect():
+        same_run = F.col("batch_id").eqNullSafe(F.lit(run.batch_id))
+        merge_bar_run(table, runs.where(same_run).drop("batch_id"), run.dates)
+    return U.finish_bar_table(spark.read.schema(merged.schema).parquet(table))
+
+
+def latest_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The same bars in one aggregation, for jobs that only read them."""
+    return U.latest_bar_table(decode_bars(spread(read_table(spark, root, "bar_feed"))))
 
 
 def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +248,7 @@ def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
 def vendor_feed_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Vendor closes against the bar feed's latest closes per symbol and day."""
     vendor = B.normalize_bars(spread(read_table(spark, root, "vendor_history")))
-    return Q.vendor_feed_reconcile(vendor, latest_bar_upsert(spark, root))
+    return Q.vendor_feed_reconcile(vendor, latest_bars(spark, root))
 
 
 # ---- Reference SQL over the bar topic (DuckDB) -----------------------------------------
@@ -360,7 +381,7 @@ def run_latency_report(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_bar_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trading days missing from each symbol's keyed bars inside its covered span."""
-    return Q.daily_bar_gaps(latest_bar_upsert(spark, root))
+    return Q.daily_bar_gaps(latest_bars(spark, root))
 
 
 RUN_LATENCY_SQL = f"""

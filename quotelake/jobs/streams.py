@@ -44,7 +44,7 @@ def run_keyed_table(stream: DataFrame, base: str, keys: list[str]) -> str:
     table = f"{base}/table"
     query = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(upsert_writer(table))
+        .foreachBatch(upsert_writer(table, keys))
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()

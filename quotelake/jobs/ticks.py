@@ -13,6 +13,7 @@ from quotelake.operators import quotes as QT
 from quotelake.operators import ticks as TK
 from quotelake.operators import upsert as U
 from quotelake.jobs.verdict_sql import verdict_ctes
+from quotelake.session import written
 from quotelake.sources.tables import read_table, spread
 
 
@@ -28,6 +29,13 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
     return TK.valid_ticks(_feed(spark, root))
 
 
+def _stored_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Valid ticks as a narrow written table, for jobs whose plans read them more than
+    once: the messages are parsed once."""
+    ticks = _valid(spark, root).select("partition", "offset", "symbol", "price", "timestamp", "broker_time")
+    return written(ticks, "ticks")
+
+
 def parse_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Stored quote responses flattened into ticks; unreadable responses dropped."""
     return QT.parse_quotes(spread(read_table(spark, root, "quote_responses")))
@@ -70,7 +78,7 @@ def tick_partition_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def tick_changes(spark: SparkSession, root: str) -> DataFrame:
     """Tick-to-tick change and percent change per symbol, first tick against its seed."""
-    return TK.tick_changes(_valid(spark, root), read_table(spark, root, "watchlist"))
+    return TK.tick_changes(_stored_ticks(spark, root), read_table(spark, root, "watchlist"))
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
@@ -105,22 +113,22 @@ def intraday_extreme_times(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_order_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Ticks that arrived after a newer tick of the same symbol, with their lateness."""
-    return TK.out_of_order_ticks(_valid(spark, root))
+    return TK.out_of_order_ticks(_stored_ticks(spark, root))
 
 
 def tick_feed_gaps(spark: SparkSession, root: str, threshold_seconds: float = 300) -> DataFrame:
     """Silent stretches of more than ``threshold_seconds`` in each symbol-day."""
-    return TK.tick_feed_gaps(_valid(spark, root), threshold_seconds)
+    return TK.tick_feed_gaps(_stored_ticks(spark, root), threshold_seconds)
 
 
 def tick_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Ticks with a non-positive price or a jump above ten percent."""
-    return TK.tick_outliers(_valid(spark, root))
+    return TK.tick_outliers(_stored_ticks(spark, root))
 
 
 def minute_price_fill(spark: SparkSession, root: str) -> DataFrame:
     """Last-known price per symbol for every session minute of its span."""
-    return TK.minute_price_fill(_valid(spark, root))
+    return TK.minute_price_fill(_stored_ticks(spark, root))
 
 
 def dedupe_tick_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +158,7 @@ def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def bar_tick_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Published daily bar closes against the last tick price of the same day."""
-    return Q.bar_tick_reconcile(bar_jobs.latest_bar_upsert(spark, root), ticks_daily_bars(spark, root))
+    return Q.bar_tick_reconcile(bar_jobs.latest_bars(spark, root), ticks_daily_bars(spark, root))
 
 
 def ewma_prices(spark: SparkSession, root: str, alpha: float = 0.1) -> DataFrame:
@@ -506,7 +514,7 @@ FROM events QUALIFY in_grid
 
 def tick_bar_vwap_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Daily bar close and volume against the day's tick VWAP and tick volume."""
-    return Q.vwap_reconcile(bar_jobs.latest_bar_upsert(spark, root), daily_vwap(spark, root))
+    return Q.vwap_reconcile(bar_jobs.latest_bars(spark, root), daily_vwap(spark, root))
 
 
 TICK_BAR_VWAP_RECONCILE_SQL = f"""

@@ -211,6 +211,15 @@ def decode_bars(feed: DataFrame, keep_broker_time: bool = False) -> DataFrame:
     )
 
 
+def published(feed: DataFrame, kind: str) -> DataFrame:
+    """Every record's decoded fields beside its key and value as stored. Nothing is
+    judged, so a publisher finds each message that it sent."""
+    if kind == BAR:
+        return _parsed(feed, BAR).select(*_bar_fields(), "key", "value")
+    fields = _parsed(feed, TICK).select(*_tick_fields(), "key", "value")
+    return fields.withColumn("volume", F.coalesce("volume", "volumes")).drop("volumes")
+
+
 def quarantine(feed: DataFrame, kind: str) -> DataFrame:
     """Rejected records with their position, reason and original bytes."""
     return (

@@ -19,25 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotelake.functions.times import truncate_wall_clock
+from quotelake.functions.times import truncate_wall_clock, utc_micros, wall_from_micros
 from quotelake.session import ship_library
 
-ORDER = ["timestamp", "partition", "offset"]
+# Times reach pandas as microseconds: its own timestamps end in the year 2262.
+ORDER = ["_ts", "partition", "offset"]
 
 _LOCAL = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
         T.StructField("symbol", T.StringType()),
-        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("_ts", T.LongType()),
         T.StructField("price", T.DoubleType()),
-        T.StructField("_b", T.TimestampNTZType()),
+        T.StructField("_b", T.LongType()),
         T.StructField("_i", T.LongType()),
         T.StructField("_l", T.DoubleType()),
     ]
 )
 _CARRY = T.StructType(
-    [T.StructField("symbol", T.StringType()), T.StructField("_b", T.TimestampNTZType()), T.StructField("_e", T.DoubleType())]
+    [T.StructField("symbol", T.StringType()), T.StructField("_b", T.LongType()), T.StructField("_e", T.DoubleType())]
 )
 
 
@@ -113,8 +114,13 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_unit: str = "minute
     ship_library(ticks.sparkSession)
     if not 0.0 < alpha <= 1.0:
         raise ValueError("alpha must be in (0, 1]")
-    data = ticks.select("partition", "offset", "symbol", "timestamp", "price").withColumn(
-        "_b", truncate_wall_clock(F.col("timestamp"), bucket_unit)
+    data = ticks.select(
+        "partition",
+        "offset",
+        "symbol",
+        utc_micros(F.col("timestamp")).alias("_ts"),
+        "price",
+        utc_micros(truncate_wall_clock(F.col("timestamp"), bucket_unit)).alias("_b"),
     )
     parts = int(ticks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     local = (
@@ -130,5 +136,5 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_unit: str = "minute
     carried = summary.groupBy("symbol").applyInPandas(_carry_pass(alpha), _CARRY)
     ewma = F.pow(F.lit(1.0 - alpha), F.col("_i")) * F.col("_e") + F.col("_l")
     return local.join(carried, ["symbol", "_b"]).select(
-        "partition", "offset", "symbol", "timestamp", "price", ewma.alias("ewma")
+        "partition", "offset", "symbol", wall_from_micros(F.col("_ts")).alias("timestamp"), "price", ewma.alias("ewma")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas as S
 from quotelake.operators import bars as B
 from quotelake.operators import metrics as M
-from quotelake.operators.messages import decode_bars, encode
+from quotelake.operators.messages import BAR, encode, published
 from quotelake.sinks import lake
 from quotelake.sources import raw_zone
 from quotelake.sources.topics import Topic, as_messages, publish, read_topic
@@ -76,12 +76,9 @@ def publish_history_bars(
 
 
 def published_bars(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The bar topic read back: decoded fields beside each message's key and value."""
-    feed = read_topic(spark, topic)
-    decoded = decode_bars(feed).select("topic", "partition", "offset", *S.STAMPED_BAR_COLUMNS)
-    return decoded.join(feed.select("topic", "partition", "offset", "key", "value"), ["topic", "partition", "offset"]).select(
-        "symbol", "date", "open", "high", "low", "close", "volume", "ingestion_time2", "batch_id", "batch_date", "key", "value"
-    )
+    """Every message of the bar topic read back: decoded fields beside each message's key and value."""
+    order = ["symbol", "date", *S.STAMPED_BAR_COLUMNS[2:]]
+    return published(read_topic(spark, topic), BAR).select(*order, "key", "value")
 
 
 METRICS_COLUMNS = [*S.STAMPED_BAR_COLUMNS, *M.METRIC_COLUMNS]
@@ -107,28 +104,17 @@ def daily_metrics_for_day(
     metrics = M.daily_metrics(bars, close=close).select(*METRICS_COLUMNS)
     log.info("input preview for %s: %s", day, rows.limit(5).collect())
     lake.write_daily_metrics(metrics, processed, day)
-    log.info("output preview for %s: %s", day, metrics.limit(5).collect())
+    log.info("output preview for %s: %s", day, lake.read_run_metrics(metrics.sparkSession, processed, day).limit(5).collect())
     return True
 
 
 def read_run_metrics(spark: SparkSession, processed: str, day: dt.date | str) -> DataFrame:
     """One run day's written metrics with ``run_date`` restored."""
-    day = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
-    target = lake.run_date_dir(processed, day)
-    df = spark.read.parquet(target)
-    return df.select(*METRICS_COLUMNS, F.lit(day).alias("run_date"))
+    return lake.read_run_metrics(spark, processed, day)
 
 
 def empty_metrics(spark: SparkSession) -> DataFrame:
-    schema = ", ".join(
-        [
-            "date date, symbol string, open double, high double, low double, close double, volume bigint",
-            "ingestion_time2 timestamp_ntz, batch_id string, batch_date date",
-            "daily_open double, daily_high double, daily_low double, daily_volume bigint",
-            "daily_close double, daily_change double, run_date date",
-        ]
-    )
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], lake.DAILY_METRICS_SCHEMA).withColumn("run_date", F.lit(None).cast("date"))
 
 
 def run_day(

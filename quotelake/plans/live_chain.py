@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake import schemas as S
-from quotelake.operators.messages import align_ticks
+from quotelake.operators.messages import TICK, published
 from quotelake.operators.quotes import encode_quote_ticks, parse_quotes
 from quotelake.sinks.lake import read_landed_ticks
 from quotelake.sources.topics import Topic, as_messages, publish, read_topic
@@ -48,12 +48,8 @@ def publish_quote_ticks(
 
 
 def published_ticks(spark: SparkSession, topic: Topic) -> DataFrame:
-    """The tick topic read back: aligned tick fields beside each message's key and value."""
-    feed = read_topic(spark, topic)
-    ticks = align_ticks(feed).select("topic", "partition", "offset", *S.TICK_COLUMNS)
-    return ticks.join(feed.select("topic", "partition", "offset", "key", "value"), ["topic", "partition", "offset"]).select(
-        *S.TICK_COLUMNS, "key", "value"
-    )
+    """Every message of the tick topic read back: tick fields beside each message's key and value."""
+    return published(read_topic(spark, topic), TICK).select(*S.TICK_COLUMNS, "key", "value")
 
 
 def run_chain(

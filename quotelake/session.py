@@ -74,6 +74,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """The rows as a Parquet table in a new folder of the shared checkpoint root.
+
+    For rows that several branches of one plan need: they are computed once, and a lost
+    executor costs no more than reading them again.
+    """
+    path = f"{run_folder(frame.sparkSession, name)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 _SHIPPED_FLAG = "spark.quotelake.libraryShipped"
 
 

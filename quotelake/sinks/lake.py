@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelake import schemas as S
 
-# CSV options for writing and reading the raw zones: times keep their microseconds and
-# text keeps its surrounding white space (Spark's writer trims it by default).
+# CSV options for writing and reading the raw zones: times keep their microseconds, and
+# text keeps its line breaks and its surrounding white space (Spark trims it by default).
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -39,6 +41,17 @@ def read_landed_ticks(spark: SparkSession, zone: str) -> DataFrame:
     return spark.read.schema(LANDED_TICK_SCHEMA).options(**CSV_OPTIONS).csv(zone)
 
 
+# The processed zone. Folder names hold text only, so the symbol's type must be stated:
+# a symbol such as 0005 would come back as a number otherwise.
+DAILY_METRICS_SCHEMA = T.StructType(
+    S.STAMPED_BAR.fields
+    + [
+        T.StructField(c, T.LongType() if c == "daily_volume" else T.DoubleType())
+        for c in ("daily_open", "daily_high", "daily_low", "daily_volume", "daily_close", "daily_change")
+    ]
+)
+
+
 def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
@@ -64,7 +77,20 @@ def write_daily_metrics(metrics: DataFrame, processed: str, run_date: dt.date |
     )
 
 
+def read_run_metrics(spark: SparkSession, processed: str, run_date: dt.date | str) -> DataFrame:
+    """One run day's metrics. A folder name cannot hold an empty symbol; Spark reads it
+    back as null, and it is made empty again here."""
+    day = spark.read.schema(DAILY_METRICS_SCHEMA).parquet(run_date_dir(processed, run_date))
+    symbol = F.coalesce("symbol", F.lit("")).alias("symbol")
+    return day.select(
+        *[symbol if c == "symbol" else c for c in DAILY_METRICS_SCHEMA.fieldNames()],
+        F.lit(_as_date(run_date)).alias("run_date"),
+    )
+
+
 def read_daily_metrics(spark: SparkSession, processed: str) -> DataFrame:
     """All run days of the processed zone; ``date`` stays the trading day beside
     ``run_date``."""
-    return spark.read.option("basePath", processed).parquet(processed)
+    schema = T.StructType([*DAILY_METRICS_SCHEMA.fields, T.StructField("run_date", T.DateType())])
+    days = spark.read.schema(schema).option("basePath", processed).parquet(processed)
+    return days.withColumn("symbol", F.coalesce("symbol", F.lit("")))

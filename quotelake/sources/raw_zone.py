@@ -77,6 +77,7 @@ def read_bar_zone(spark: SparkSession, zone: str, day: dt.date | str | None = No
     df = (
         spark.read.schema(ZONE_SCHEMA)
         .option("header", "true")
+        .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
         .csv(zone)
         .withColumn("source_file", F.col("_metadata.file_path"))

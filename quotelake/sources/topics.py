@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotelake import schemas as S
 from quotelake.functions.times import utc_instant_literal
+from quotelake.session import written
 
 
 @dataclass(frozen=True)
@@ -117,16 +118,32 @@ def as_messages(
     the current time.
     """
     stamp = utc_instant_literal(append_time) if append_time else F.current_timestamp()
-    keyed = rows.withColumn("_seq", F.monotonically_increasing_id()).withColumn(
-        "partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
+    # Records are numbered within the task that produced them, then moved up by the counts
+    # of earlier tasks, so a partition's records need not pass through one task. They are
+    # written first, because both steps must see the same tasks.
+    keyed = written(
+        rows.select(
+            "key",
+            "value",
+            F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+            F.spark_partition_id().alias("_task"),
+            F.monotonically_increasing_id().alias("_seq"),
+        ),
+        "messages",
     )
-    w = Window.partitionBy("partition").orderBy("_seq")
-    return keyed.select(
+    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        keyed.groupBy("partition", "_task")
+        .count()
+        .select("partition", "_task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    )
+    within = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_seq"))
+    return keyed.withColumn("_n", within).join(starts, ["partition", "_task"]).select(
         "key",
         "value",
         F.lit(topic_name).alias("topic"),
         "partition",
-        (F.row_number().over(w) - 1).cast("long").alias("offset"),
+        (F.col("_start") + F.col("_n") - 1).cast("long").alias("offset"),
         stamp.alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -14,7 +14,9 @@ per record in arrival order instead, inside ``foreachBatch``:
   newest time seen, or when the input ends.
 
 State and output of batch ``n`` are written under ``batch=n`` and read from batch
-``n - 1``, so a replayed micro-batch rewrites the same files: exactly once.
+``n - 1``, so a replayed micro-batch rewrites the same files: exactly once. The minutes
+emitted at the end of input are kept apart under the batch they followed. If the stream
+goes on later, they no longer count, and each minute still appears once.
 """
 
 from __future__ import annotations
@@ -98,6 +100,13 @@ class MinuteBarStep:
         return mark, self.spark.read.schema(_PARTIAL).parquet(f"{path}/open")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read by three actions below; the messages are parsed once
+        try:
+            self._step(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
         carried, open_ = self._state_before(batch_id)
         ticks = batch.withColumns({"_ts_us": utc_micros(F.col("timestamp")), "_g": F.lit(0)})
         # One key for the whole market: bucket by arrival second so no task holds more
@@ -128,18 +137,16 @@ class MinuteBarStep:
         if not ids:
             return
         _, open_ = self._state_before(ids[-1] + 1)
-        open_.transform(_finish).write.mode("overwrite").parquet(f"{self.folder}/out/batch=final")
+        open_.transform(_finish).write.mode("overwrite").parquet(f"{self.folder}/final/batch={ids[-1]:012d}")
 
     def result(self) -> DataFrame:
-        """Every emitted minute bar."""
-        if not self._fs_ids("out") and not self._has_final():
+        """Every emitted minute bar, each minute once."""
+        folders = [f"{self.folder}/out/batch={b:012d}" for b in self._fs_ids("out")]
+        last = self._fs_ids("state")[-1:]
+        folders += [f"{self.folder}/final/batch={b:012d}" for b in self._fs_ids("final") if b in last]
+        if not folders:
             return self.spark.createDataFrame([], _BAR_SCHEMA)
-        return self.spark.read.parquet(f"{self.folder}/out").select(*BAR_COLUMNS)
-
-    def _has_final(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/out/batch=final")
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return self.spark.read.schema(_BAR_SCHEMA).parquet(*folders)
 
 
 _BAR_SCHEMA = (

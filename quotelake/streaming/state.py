@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quotelake.functions.times import utc_micros
+from quotelake.functions.times import utc_micros, wall_from_micros
 from quotelake.operators.ticks import cents_change
 
 _STEP_OUTPUT = T.StructType(
@@ -27,7 +27,7 @@ _STEP_OUTPUT = T.StructType(
         T.StructField("offset", T.LongType()),
         T.StructField("symbol", T.StringType()),
         T.StructField("price", T.DoubleType()),
-        T.StructField("timestamp", T.TimestampNTZType()),
+        T.StructField("_ts_us", T.LongType()),
         T.StructField("prev_price", T.DoubleType()),
         T.StructField("late", T.BooleanType()),
     ]
@@ -65,7 +65,7 @@ def step_ticks(rows: pd.DataFrame, last_price: float | None, max_ts_us: int | No
             "offset": rows["offset"].astype("int64"),
             "symbol": rows["symbol"],
             "price": prices,
-            "timestamp": rows["timestamp"],
+            "_ts_us": ts,
             "prev_price": prev,
             "late": late,
         }
@@ -101,7 +101,6 @@ def stream_tick_changes(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
         "offset",
         "symbol",
         "price",
-        "timestamp",
         "_seed",
         utc_micros(F.col("timestamp")).alias("_ts_us"),
         F.unix_micros("broker_time").alias("_arr_us"),
@@ -115,7 +114,7 @@ def stream_tick_changes(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
         "offset",
         "symbol",
         "price",
-        "timestamp",
+        wall_from_micros(F.col("_ts_us")).alias("timestamp"),
         "prev_price",
         change.alias("change"),
         pct.alias("percent_change"),
