@@ -20,8 +20,7 @@ REJECT_BELOW = 0.5
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject. It learns from the labels;
     labelled documents are judged by their text like all others."""
-    labels = spark.read.parquet(table_path(sf_dir, "labels")).select("doc_id", "quality")
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    labelled = quality.training_rows(docs, spark.read.parquet(table_path(sf_dir, "labels")))
     return quality.score_quality(docs, labelled).where(F.col("score") >= REJECT_BELOW).select(docs.columns)
 
 

@@ -46,20 +46,26 @@ def repeat_ngrams(text: str | None) -> np.ndarray:
     return np.array([i for i, run in enumerate((b"1", b"111")) if run in same], np.uint32)
 
 
+def sample_by_label(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label, or all of a label that has fewer."""
+    share = {r[0]: min(1.0, per_label / r[1]) for r in rows.groupBy(label).count().collect()}
+    return rows.sampleBy(label, share, seed=1)
+
+
 def collect_sample(rows: DataFrame, label: str, text: str, per_label: int, features) -> tuple[list, list]:
     """Features and labels of about ``per_label`` rows of each label, for fitting a model.
 
     This is all that reaches the driver: its size depends on the number of labels, not on
     the table. Features are computed on the executors.
     """
-    share = {r[0]: min(1.0, per_label / r[1]) for r in rows.groupBy(label).count().collect()}
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: features(t).tobytes())
 
     ship_library(rows.sparkSession)
-    chosen = rows.sampleBy(label, share, seed=1).select(F.col(label).alias("label"), packed(text).alias("row")).collect()
+    sample = sample_by_label(rows, label, per_label)
+    chosen = sample.select(F.col(label).alias("label"), packed(text).alias("row")).collect()
     return [np.frombuffer(r["row"], np.uint32) for r in chosen], [r["label"] for r in chosen]
 
 

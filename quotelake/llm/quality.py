@@ -38,6 +38,19 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(self.slope * m + self.offset, -30, 30))))
 
 
+def training_rows(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", per_class: int = ROWS_PER_CLASS
+) -> DataFrame:
+    """Texts with labels to learn from: ``key``, ``text`` and ``label``.
+
+    Labels are sampled before they meet the texts, about ``per_class`` of each class, so
+    they are few enough to broadcast and no text is shuffled. Labels other than 0 and 1
+    and labels without a document are left out.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(key, label)
+    return docs.select(key, text).join(F.broadcast(N.sample_by_label(known, label, per_class)), key)
+
+
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", per_class: int = ROWS_PER_CLASS) -> QualityModel:
     """Fit on rows with label 1 (good) or 0; rows with a null label are left out.
 

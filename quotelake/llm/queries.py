@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     labelled documents; predicted is 1 from a score of 0.7."""
     docs = _table(spark, root, "documents", "doc_id", "text")
     labels = _table(spark, root, "labels", "doc_id", "quality").where(~_held_out())
-    scored = quality.score_quality(docs, docs.join(labels, "doc_id"))
+    scored = quality.score_quality(docs, quality.training_rows(docs, labels))
     return scored.select(
         "doc_id",
         _held_out().alias("held_out"),

@@ -95,6 +95,15 @@ def test_quality_and_language_need_labels_and_score_any_text(table):
         quality.fit_quality(labelled.where("quality = 1"))
 
 
+def test_training_rows_are_labelled_texts_and_bounded(table):
+    docs = table([(i, f"text {i}", 9) for i in range(2000)], "doc_id int, text string, quality int")
+    labels = table([(i, i % 2) for i in range(1000)] + [(1500, None), (5000, 1), (None, 0)], "doc_id int, quality int")
+    every = quality.training_rows(docs, labels).collect()
+    assert sorted(tuple(r) for r in every) == [(i, f"text {i}", i % 2) for i in range(1000)]
+    some = quality.training_rows(docs, labels, per_class=100).collect()
+    assert all(50 < sum(r["quality"] == side for r in some) < 150 for side in (0, 1))
+
+
 def test_language_is_und_without_letters(table):
     texts = {"en": "the and with this", "de": "der und mit nicht", "fr": "le et avec dans", "es": "el y con los"}
     known = table([(f"{t} {i}", k) for k, t in texts.items() for i in range(20)], "text string, lang string")
