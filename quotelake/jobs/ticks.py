@@ -172,6 +172,11 @@ _FULLWIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
 _ASCII = ("".join(chr(c) for c in range(0x21, 0x7F)) + " ").replace("'", "''")
 
 
+def clean_symbol_sql(symbol: str) -> str:
+    """SQL for a ticker with full-width forms folded, trimmed and upper-cased."""
+    return f"upper(regexp_replace(translate({symbol}, '{_FULLWIDTH}', '{_ASCII}'), '^\\s+|\\s+$', '', 'g'))"
+
+
 def _nnum(field: str) -> str:
     return f"CAST(json_extract_string(txt, '$.{field}') AS DOUBLE)"
 
@@ -188,7 +193,7 @@ tick_decoded AS (
 ),
 valid_ticks AS (
   SELECT topic, "partition", "offset", broker_time,
-    upper(regexp_replace(translate(symbol, '{_FULLWIDTH}', '{_ASCII}'), '^\\s+|\\s+$', '', 'g')) AS symbol,
+    {clean_symbol_sql('symbol')} AS symbol,
     price, price_dec, coalesce(volume, volumes) AS volume, "timestamp"
   FROM tick_decoded WHERE price IS NOT NULL AND "timestamp" IS NOT NULL
 )"""

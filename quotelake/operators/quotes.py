@@ -29,11 +29,12 @@ def _integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), F.trim(text).try_cast("bigint"))
 
 
-def parse_quotes(responses: DataFrame) -> DataFrame:
+def parse_quotes(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One tick per response that holds a complete, readable quote; others are dropped.
 
     symbol is the quoted symbol as written; percent_change strips '%' from both ends;
-    change values pass through unrecomputed; timestamp is the fetch time.
+    change values pass through unrecomputed; timestamp is the fetch time. Columns named in
+    ``keep`` are passed on.
     """
     # Read as the one element of an array, so that text after the object is noticed.
     whole = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_BODY), {"allowSingleQuotes": "false"})
@@ -49,6 +50,7 @@ def parse_quotes(responses: DataFrame) -> DataFrame:
         _decimal(F.btrim(field(PERCENT_FIELD), F.lit("%"))).alias("percent_change"),
         _integer(field(VOLUME_FIELD)).alias("volume"),
         F.col("fetched_at").alias("timestamp"),
+        *keep,
     )
     complete = F.col("symbol").isNotNull()
     for c in ("price", "change", "percent_change", "volume", "timestamp"):

@@ -64,6 +64,26 @@ def previous_values(
     return out.drop(_B, "_first", "_last", "_prev_tail", *[f"_lag_{v}" for v in values])
 
 
+def last_known(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    out: str,
+    wanted: Column,
+    bucket_unit: str = DEFAULT_BUCKET,
+) -> DataFrame:
+    """The ``wanted`` rows with ``out`` = the newest non-null ``value`` of the same key at
+    or before the row in ``order`` (``order[0]`` a timestamp); null if there is none."""
+    data = df.withColumn(_B, _bucket(df, order[0], bucket_unit))
+    inner = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    here = data.withColumn("_here", F.last(value, ignorenulls=True).over(inner)).where(wanted)
+    tails = data.groupBy(*keys, _B).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_tail"))
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.select(*keys, _B, F.last("_tail", ignorenulls=True).over(before).alias("_before"))
+    return here.join(carried, [*keys, _B], "left").withColumn(out, F.coalesce("_here", "_before")).drop(_B, "_here", "_before")
+
+
 def prior_maximum(
     df: DataFrame,
     keys: list[str],
