@@ -1,12 +1,22 @@
 """Text helpers: symbol cleaning and UTF-8 decoding."""
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Full-width ASCII forms U+FF01..U+FF5E fold to U+0021..U+007E under NFKC, and the
-# ideographic space U+3000 folds to a space. Built from that rule, not listed by hand.
-_FULLWIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "　"
-_ASCII = "".join(chr(c) for c in range(0x21, 0x7F)) + " "
+
+def _compatible_characters() -> tuple[str, str]:
+    """Every character that NFKC replaces by one other character, and those others."""
+    pairs = [(c, unicodedata.normalize("NFKC", c)) for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.decomposition(c)]
+    singles = [(c, n) for c, n in pairs if len(n) == 1 and n != c]
+    return "".join(c for c, _ in singles), "".join(n for _, n in singles)
+
+
+_COMPATIBLE, _PLAIN = _compatible_characters()
+# Latin ligatures, which NFKC spells out.
+_LIGATURES = {chr(c): unicodedata.normalize("NFKC", chr(c)) for c in range(0xFB00, 0xFB07)}
 
 # Unicode-aware white space at either end of a string.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -23,9 +33,13 @@ def trim_upper(col: Column) -> Column:
 
 
 def normalize_symbol(col: Column) -> Column:
-    """Canonical ticker: full-width forms folded as NFKC does, trimmed, upper-cased.
+    """Canonical ticker: characters folded as NFKC does, trimmed, upper-cased.
 
-    Runs as one JVM expression (``translate``), so it stays inside whole-stage codegen;
-    the folding covers the full-width block, the form in which tickers arrive mangled.
+    Runs on built-in expressions, and only symbols with characters beyond ASCII are
+    folded. Full-width, circled, mathematical and other single letters and the Latin
+    ligatures fold; other characters that NFKC spells out, and combining marks, stay.
     """
-    return F.upper(F.regexp_replace(F.translate(col, _FULLWIDTH, _ASCII), _EDGE_SPACE, ""))
+    folded = F.translate(col, _COMPATIBLE, _PLAIN)
+    for ligature, letters in _LIGATURES.items():
+        folded = F.replace(folded, F.lit(ligature), F.lit(letters))
+    return F.upper(F.regexp_replace(F.when(col.rlike(r"[^\x00-\x7F]"), folded).otherwise(col), _EDGE_SPACE, ""))

@@ -8,6 +8,8 @@ the sink. The same functions run unchanged on a Kafka ``Topic``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from quotelake.sources.topics import Topic, read_topic_stream
 from quotelake.streaming import tables as LT
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
 from quotelake.streaming.minute_bars import MinuteBarStep
+from quotelake.streaming.replay import replay_report, replay_topic
 from quotelake.streaming.state import stream_tick_changes as _tick_changes_stream
 
 
@@ -164,3 +167,21 @@ def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     _await(query)
     step.flush()
     return step.result()
+
+
+def stream_price_alerts(spark: SparkSession, root: str, limit: float = 3.0) -> DataFrame:
+    """One alert per symbol, day and direction once a live price has moved by ``limit``
+    percent from the previous session's close."""
+    base = run_folder(spark, "stream_price_alerts")
+    stream = valid_ticks(read_topic_stream(spark, _topic(root, "tick_feed")))
+    table = run_keyed_table(LT.price_alerts(stream, limit), base, LT.ALERT_KEY)
+    return read_keyed_table(spark, table, LT.ALERT_KEY)
+
+
+def topic_replay(spark: SparkSession, root: str, start: str | dt.datetime = dt.datetime(2025, 12, 22)) -> DataFrame:
+    """Replay both topics from ``start`` (a UTC time, ``earliest`` or ``latest``) and report
+    what was landed again per partition and hour."""
+    base = run_folder(spark, "topic_replay")
+    ticks = replay_topic(spark, _topic(root, "tick_feed"), MSG.TICK, start, f"{base}/ticks")
+    bars = replay_topic(spark, _topic(root, "bar_feed"), MSG.BAR, start, f"{base}/bars")
+    return replay_report(ticks.unionByName(bars))

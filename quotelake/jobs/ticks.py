@@ -535,3 +535,25 @@ SELECT b.symbol, b.date, b.close AS bar_close, v.vwap,
   coalesce(abs(CASE WHEN v.vwap <> 0 THEN (b.close - v.vwap) / v.vwap * 100 END) <= 1.0, false) AS within
 FROM latest_bars b JOIN v ON b.symbol = v.symbol AND b.date = v.date
 """
+
+PRICE_ALERTS_SQL = f"""
+WITH {TICK_CTES}
+SELECT {clean_symbol_sql('symbol')} AS symbol, CAST("timestamp" AS DATE) AS date,
+  CASE WHEN percent_change > 0 THEN 'up' ELSE 'down' END AS direction, "partition", "offset", "timestamp", price, percent_change
+FROM tick_decoded WHERE price > 0 AND "timestamp" IS NOT NULL AND abs(percent_change) >= 3
+QUALIFY row_number() OVER (PARTITION BY {clean_symbol_sql('symbol')}, CAST("timestamp" AS DATE), percent_change > 0
+  ORDER BY broker_time, "partition", "offset") = 1
+"""
+
+TOPIC_REPLAY_SQL = f"""
+WITH {verdict_ctes('tick_feed', 'tick')}, {verdict_ctes('bar_feed', 'bar')},
+v AS (
+  SELECT topic, "partition", "offset", broker_time, reason FROM tick_verdicts
+  UNION ALL SELECT topic, "partition", "offset", broker_time, reason FROM bar_verdicts
+), starts AS (
+  SELECT topic, "partition", min("offset") AS first FROM v WHERE broker_time >= TIMESTAMPTZ '2025-12-22 00:00:00+00' GROUP BY ALL
+)
+SELECT topic, "partition", date_trunc('hour', broker_time AT TIME ZONE 'UTC') AS hour, min("offset") AS first_offset,
+  max("offset") AS last_offset, count(*) FILTER (WHERE reason IS NULL) AS accepted, count(*) FILTER (WHERE reason IS NOT NULL) AS rejected
+FROM v JOIN starts USING (topic, "partition") WHERE "offset" >= first GROUP BY ALL
+"""

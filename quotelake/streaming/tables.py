@@ -22,6 +22,7 @@ DAILY_OHLCV_KEY = ["symbol", "date"]
 DEDUPE_KEY = ["key", "value"]
 REJECT_COUNT_KEY = ["topic", "hour", "status", "reason"]
 HEAVY_KEY = ["symbol"]
+ALERT_KEY = ["symbol", "date", "direction"]
 
 
 def latest_quotes(ticks: DataFrame) -> DataFrame:
@@ -80,3 +81,19 @@ def reject_counts(ticks_feed: DataFrame, bars_feed: DataFrame) -> DataFrame:
 def symbol_counts(ticks: DataFrame) -> DataFrame:
     """Running tick counts per normalised symbol."""
     return ticks.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.count(F.lit(1)).alias("est_records"))
+
+
+def price_alerts(ticks: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Per symbol, day and direction the tick that first arrived with a price ``limit``
+    percent or more away from the previous session's close.
+
+    The order of arrival decides, so neither a retried copy nor a late tick replaces an
+    alert.
+    """
+    moved = F.when(F.col("percent_change") >= limit, "up").when(F.col("percent_change") <= -limit, "down")
+    hits = ticks.where(F.col("price") > 0).withColumn("direction", moved).where(F.col("direction").isNotNull())
+    shown = ["partition", "offset", "timestamp", "price", "percent_change"]
+    first = hits.groupBy("symbol", F.to_date("timestamp").alias("date"), "direction").agg(
+        F.min_by(F.struct(*shown), F.struct("broker_time", "partition", "offset")).alias("_f")
+    )
+    return first.select(*ALERT_KEY, *[f"_f.{c}" for c in shown])

@@ -2,14 +2,21 @@
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from helpers import assert_same_rows, duckdb_result
+from quotelake import schemas as S
+from quotelake.functions.text import normalize_symbol
 from quotelake.jobs import checks as JC
 from quotelake.operators.indicators import technical_indicators
+from quotelake.operators.messages import TICK
 from quotelake.operators.quote_checks import quote_staleness
+from quotelake.sources.topics import Topic, publish
+from quotelake.streaming.replay import replay_topic
 
 CASES = {
     "bar_versions": (JC.bar_version_history, JC.BAR_VERSIONS_SQL),
@@ -72,3 +79,31 @@ def test_indicators_follow_their_day_by_day_definition(spark):
         assert row.sma20 == (None if i < 19 else pytest.approx(sum(closes[i - 19 : i + 1]) / 20))
         assert row.sma50 == (None if i < 49 else pytest.approx(sum(closes[i - 49 : i + 1]) / 50))
     assert {r.rsi14 for r in found[60:]} == {None} and found[-1].sma20 == 5.0
+
+
+def test_symbols_fold_as_nfkc_does(spark):
+    rows = [(" ａｂｃ．ａ ",), ("①Ａ",), ("\U0001D400\U0001D401x",), ("ﬁx",), ("ibm",), ("é",), ("",), (None,)]
+    found = spark.createDataFrame(rows, "s string").select(normalize_symbol(F.col("s"))).collect()
+    assert [r[0] for r in found] == ["ABC.A", "1A", "ABX", "FIX", "IBM", "É", "", None]
+
+
+def test_replay_starts_where_asked_and_goes_on_after_a_restart(spark):
+    base = tempfile.mkdtemp(prefix="replay-")
+    topic = Topic("ticks", f"{base}/topic")
+    noon = dt.datetime(2025, 12, 1, 12, tzinfo=dt.timezone.utc)
+
+    def append(*records):  # (partition, offset, minutes after noon), with a broken message made up for this test
+        rows = [(None, b"{bad", "ticks", p, o, noon + dt.timedelta(minutes=m), 0) for p, o, m in records]
+        publish(spark.createDataFrame(rows, S.MESSAGE), topic)
+
+    def replayed(start, folder):
+        return sorted((r.partition, r.offset) for r in replay_topic(spark, topic, TICK, start, f"{base}/{folder}").collect())
+
+    append((0, 0, 0), (0, 1, 10), (0, 2, 5), (1, 0, 1))
+    since = dt.datetime(2025, 12, 1, 12, 10)
+    assert replayed("earliest", "all") == [(0, 0), (0, 1), (0, 2), (1, 0)]
+    assert replayed("latest", "none") == []
+    assert replayed(since, "some") == [(0, 1), (0, 2)]
+    append((0, 3, 20), (1, 1, 20), (2, 0, 20))
+    assert replayed("latest", "none") == [(0, 3), (1, 1), (2, 0)]
+    assert replayed(since, "some") == [(0, 1), (0, 2), (0, 3), (1, 1), (2, 0)]

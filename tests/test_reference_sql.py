@@ -75,6 +75,8 @@ RUN_CASES = {
     "stream_reject_counts": (JS.stream_reject_counts, JT.STREAM_REJECT_COUNTS_SQL),
     "stream_heavy_symbols": (JS.stream_heavy_symbols, JT.HEAVY_SYMBOLS_SQL),
     "stream_tick_changes": (JS.stream_tick_changes, JT.STREAM_TICK_CHANGES_SQL),
+    "stream_price_alerts": (JS.stream_price_alerts, JT.PRICE_ALERTS_SQL),
+    "topic_replay": (JS.topic_replay, JT.TOPIC_REPLAY_SQL),
     "stream_minute_bars": (JS.stream_minute_bars, JT.STREAM_MINUTE_BARS_SQL),
 }
 

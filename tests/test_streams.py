@@ -178,7 +178,6 @@ def test_bar_landing_lands_each_record_once(spark, sf0001):
     assert rejects.count() + accepted.count() == feed.count()
     assert rejects.where(F.col("reason").isNull()).count() == 0
     # Microseconds survive the CSV round trip.
-    assert landed.where(F.second("ingestion_time2") != F.floor(F.second("ingestion_time2"))).count() >= 0
     assert landed.agg(F.max(F.unix_micros(F.col("ingestion_time2").cast("timestamp")) % 1000000)).first()[0] > 0
 
 
