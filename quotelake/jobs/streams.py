@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.text import normalize_symbol
 from quotelake.operators import messages as MSG
 from quotelake.operators.ticks import valid_ticks
-from quotelake.session import run_folder, ship_library
+from quotelake.session import run_folder
 from quotelake.sinks.keyed_table import read_keyed_table, upsert_writer
 from quotelake.sinks.lake import read_landed_bars, read_landed_ticks
 from quotelake.sources.tables import read_table, table_path
@@ -25,7 +25,7 @@ from quotelake.streaming import tables as LT
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
 from quotelake.streaming.minute_bars import MinuteBarStep
 from quotelake.streaming.replay import replay_report, replay_topic
-from quotelake.streaming.state import stream_tick_changes as _tick_changes_stream
+from quotelake.streaming.state import TickChangeStep
 
 
 def _topic(root: str, table: str) -> Topic:
@@ -72,21 +72,18 @@ def land_tick_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_tick_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Tick-to-tick changes on the tick stream with per-symbol state."""
-    ship_library(spark)
+    """Tick-to-tick changes on the tick stream, carried per symbol between micro-batches."""
     base = run_folder(spark, "stream_tick_changes")
+    step = TickChangeStep(spark, f"{base}/ticks", read_table(spark, root, "watchlist"))
     stream = valid_ticks(read_topic_stream(spark, _topic(root, "tick_feed")))
-    changes = _tick_changes_stream(stream, read_table(spark, root, "watchlist"))
     query = (
-        changes.writeStream.format("parquet")
-        .option("path", f"{base}/out")
+        stream.writeStream.foreachBatch(step)
         .option("checkpointLocation", f"{base}/checkpoint")
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     _await(query)
-    return spark.read.parquet(f"{base}/out")
+    return step.result()
 
 
 def stream_tick_dedupe(spark: SparkSession, root: str) -> DataFrame:

@@ -1,122 +1,112 @@
-"""Stateful tick steps on a live stream.
+"""Tick-to-tick changes on a live stream, in arrival order.
 
-``stream_tick_changes`` keeps, per symbol, the last in-order price and the newest tick
-time seen, in Spark's state store through ``applyInPandasWithState``; the state is
-checkpointed with the source offsets, so a restart resumes it exactly. Rows of a
-symbol are ordered by arrival inside each micro-batch, so the result does not depend
-on how the stream is cut into micro-batches.
+Between micro-batches only a small table is carried: each symbol's last in-order price
+and newest tick time. Inside a micro-batch these rows stand before all others of their
+symbol, and the steps over a symbol's ticks are cut into arrival minutes
+(``operators.sequence``), so no task holds all ticks of a busy symbol. The result does not
+depend on how the stream is cut into micro-batches.
+
+A micro-batch writes its changes first and the carried table last, both to folders of
+their own. It counts once the carried table is complete; a replayed micro-batch that was
+complete is not written again, and what a broken attempt left behind is never read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from quotelake.functions.times import utc_micros, wall_from_micros
-from quotelake.operators.ticks import cents_change
-
-_STEP_OUTPUT = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("_ts_us", T.LongType()),
-        T.StructField("prev_price", T.DoubleType()),
-        T.StructField("late", T.BooleanType()),
-    ]
+
+from quotelake.functions.times import utc_instant_literal
+from quotelake.operators.sequence import previous_values, prior_maximum
+from quotelake.operators.ticks import ARRIVAL_ORDER, cents_change
+
+_CARRIED = "symbol string, timestamp timestamp_ntz, price double"
+_CHANGES = (
+    "partition int, offset bigint, symbol string, price double, timestamp timestamp_ntz, "
+    "prev_price double, change double, percent_change double, late boolean"
 )
-_STEP_STATE = T.StructType([T.StructField("last_price", T.DoubleType()), T.StructField("max_ts_us", T.LongType())])
 
 
-def step_ticks(rows: pd.DataFrame, last_price: float | None, max_ts_us: int | None) -> tuple[pd.DataFrame, float | None, int | None]:
-    """One symbol's ticks of one micro-batch, in arrival order, against its state.
+def _newest(carried: DataFrame) -> DataFrame:
+    """Per symbol the row with the newest time; a seed, which has none, gives way to any tick."""
+    last = F.max(F.struct("timestamp", "price")).alias("_last")
+    return carried.groupBy("symbol").agg(last).select("symbol", "_last.timestamp", "_last.price")
 
-    A tick is late when an earlier-arrived tick had a later or equal tick time; it gets
-    no previous price and never becomes one. Every other tick takes the last in-order
-    price (or the seed when there is none yet) and becomes the new last price.
-    """
-    rows = rows.sort_values(["_arr_us", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-    ts = rows["_ts_us"].to_numpy(dtype=np.int64)
-    prior = np.maximum.accumulate(ts)
-    prior = np.concatenate([[np.iinfo(np.int64).min], prior[:-1]])
-    if max_ts_us is not None:
-        prior = np.maximum(prior, max_ts_us)
-    late = ts <= prior
-    in_order = ~late
-    prices = rows["price"].to_numpy(dtype=np.float64)
-    first_prev = last_price
-    if first_prev is None:
-        seed = rows["_seed"].iloc[0]
-        first_prev = None if pd.isna(seed) else float(seed)
-    ordered_prices = prices[in_order]
-    prev_in_order = np.concatenate([[np.nan if first_prev is None else first_prev], ordered_prices[:-1]])
-    prev = np.full(len(rows), np.nan)
-    prev[in_order] = prev_in_order[: in_order.sum()]
-    out = pd.DataFrame(
-        {
-            "partition": rows["partition"].astype("int32"),
-            "offset": rows["offset"].astype("int64"),
-            "symbol": rows["symbol"],
-            "price": prices,
-            "_ts_us": ts,
-            "prev_price": prev,
-            "late": late,
-        }
-    )
-    if in_order.any():
-        last_price = float(ordered_prices[-1])
-        max_ts_us = int(ts[in_order].max()) if max_ts_us is None else max(int(ts[in_order].max()), max_ts_us)
-    return out, last_price, max_ts_us
-
-
-def _state_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    last_price, max_ts_us = (None, None)
-    if state.exists:
-        last_price, max_ts_us = state.get
-        last_price = None if last_price is None or pd.isna(last_price) else float(last_price)
-        max_ts_us = None if max_ts_us is None or pd.isna(max_ts_us) else int(max_ts_us)
-    out, last_price, max_ts_us = step_ticks(rows, last_price, max_ts_us)
-    state.update((last_price, max_ts_us))
-    out["prev_price"] = out["prev_price"].astype(object).where(out["prev_price"].notna(), None)
-    yield out
-
-
-def stream_tick_changes(ticks: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Tick-to-tick change on a stream of valid ticks, state carried per symbol.
-
-    ``ticks`` are valid ticks (with broker_time); ``watchlist`` is static and joined
-    for the seed price. Late ticks get null prev_price, change and percent_change.
+
+def step_changes(ticks: DataFrame, carried: DataFrame) -> DataFrame:
+    """Changes of one micro-batch's ticks, given one carried row per symbol.
+
+    A tick is late when an earlier-arrived tick of its symbol had a later or equal tick
+    time; it gets no previous price and never becomes one. Every other tick is measured
+    against the last in-order price.
     """
-    seeds = watchlist.select(F.col("symbol").alias("_seed_symbol"), F.col("seed_price").alias("_seed"))
-    prepared = ticks.join(seeds, F.col("symbol") == F.col("_seed_symbol"), "left").select(
-        "partition",
-        "offset",
-        "symbol",
-        "price",
-        "_seed",
-        utc_micros(F.col("timestamp")).alias("_ts_us"),
-        F.unix_micros("broker_time").alias("_arr_us"),
-    )
-    stepped = prepared.groupBy("symbol").applyInPandasWithState(
-        _state_step, _STEP_OUTPUT, _STEP_STATE, "append", GroupStateTimeout.NoTimeout
+    # Ticks without an arrival time come last.
+    arrived = F.coalesce("broker_time", utc_instant_literal("9999-12-30 00:00:00"))
+    rows = ticks.select("symbol", "timestamp", "price", "partition", "offset", arrived.alias("broker_time")).unionByName(
+        carried.withColumn("broker_time", utc_instant_literal("0001-01-03 00:00:00")), allowMissingColumns=True
     )
-    change, pct = cents_change(F.col("price"), F.col("prev_price"))
+    seen = prior_maximum(rows, ["symbol"], ARRIVAL_ORDER, "timestamp", "_newest")
+    marked = seen.withColumn("late", F.coalesce(F.col("timestamp") <= F.col("_newest"), F.lit(False)))
+    stepped = previous_values(marked, ["symbol", "late"], ARRIVAL_ORDER, ["price"]).where(F.col("offset").isNotNull())
+    prev = F.when(~F.col("late"), F.col("prev_price"))
+    change, pct = cents_change(F.col("price"), prev)
     return stepped.select(
         "partition",
         "offset",
         "symbol",
         "price",
-        wall_from_micros(F.col("_ts_us")).alias("timestamp"),
-        "prev_price",
+        "timestamp",
+        prev.alias("prev_price"),
         change.alias("change"),
         pct.alias("percent_change"),
         "late",
     )
+
+
+class TickChangeStep:
+    """The ``foreachBatch`` function of a stream of valid ticks (with broker_time).
+
+    ``watchlist`` has the seed price that a symbol's first tick is measured against.
+    ``folder`` belongs to the stream's checkpoint: use a new one with a new checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, watchlist: DataFrame):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.seeds = watchlist.select(
+            "symbol", F.lit(None).cast("timestamp_ntz").alias("timestamp"), F.col("seed_price").alias("price")
+        )
+
+    def _complete(self) -> dict[int, str]:
+        """The folder name of every complete micro-batch."""
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/carried/*/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getParent().getName() for f in fs.globStatus(pattern) or []]
+        return {int(name.split("-")[0]): name for name in names}
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        complete = self._complete()
+        if batch_id in complete:
+            return
+        carried = self.spark.createDataFrame([], _CARRIED)
+        if complete:
+            carried = self.spark.read.schema(_CARRIED).parquet(f"{self.folder}/carried/{complete[max(complete)]}")
+        name = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        ticks = batch.select("symbol", "timestamp", "price", *ARRIVAL_ORDER).persist()  # the steps read them several times
+        try:
+            step_changes(ticks, _newest(carried.unionByName(self.seeds))).write.parquet(f"{self.folder}/changes/{name}")
+        finally:
+            ticks.unpersist()
+        changes = self.spark.read.schema(_CHANGES).parquet(f"{self.folder}/changes/{name}")
+        # In-order ticks only ever get newer, so the newest is also the last.
+        in_order = changes.where(~F.col("late")).select("symbol", "timestamp", "price")
+        _newest(carried.unionByName(in_order)).write.parquet(f"{self.folder}/carried/{name}")
+
+    def result(self) -> DataFrame:
+        """The changes of all complete micro-batches."""
+        folders = [f"{self.folder}/changes/{name}" for name in self._complete().values()]
+        if not folders:
+            return self.spark.createDataFrame([], _CHANGES)
+        return self.spark.read.schema(_CHANGES).parquet(*folders)

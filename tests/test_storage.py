@@ -21,7 +21,7 @@ from quotelake.sinks.lake import read_landed_bars, read_landed_ticks
 from quotelake.sources.topics import Topic, as_messages, publish, read_topic_stream
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
 from quotelake.streaming.minute_bars import MinuteBarStep
-from quotelake.streaming.state import stream_tick_changes
+from quotelake.streaming.state import TickChangeStep
 
 
 @pytest.fixture
@@ -136,13 +136,11 @@ def test_ticks_of_any_year_get_a_row(spark, folder):
 
     publish(feed(spark, values), Topic("t", f"{folder}/t"))
     watchlist = spark.createDataFrame([("A", 8.0)], S.WATCHLIST)
-    stream = stream_tick_changes(TK.valid_ticks(read_topic_stream(spark, Topic("t", f"{folder}/t"))), watchlist)
-    query = (
-        stream.writeStream.format("parquet").option("path", f"{folder}/o").option("checkpointLocation", f"{folder}/c")
-        .trigger(availableNow=True).start()
-    )
+    step = TickChangeStep(spark, f"{folder}/o", watchlist)
+    stream = TK.valid_ticks(read_topic_stream(spark, Topic("t", f"{folder}/t")))
+    query = stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{folder}/c").trigger(availableNow=True).start()
     query.awaitTermination()
-    rows = {r.offset: r for r in spark.read.parquet(f"{folder}/o").collect()}
+    rows = {r.offset: r for r in step.result().collect()}
     assert [(rows[i].prev_price, rows[i].late) for i in range(3)] == [(8.0, False), (10.0, False), (None, True)]
     assert rows[1].timestamp == far
 

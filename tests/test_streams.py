@@ -24,7 +24,7 @@ from quotelake.sources.topics import Topic, as_messages, publish, read_topic_str
 from quotelake.streaming import tables as LT
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
 from quotelake.streaming.minute_bars import MinuteBarStep
-from quotelake.streaming.state import stream_tick_changes
+from quotelake.streaming.state import TickChangeStep
 
 
 def _split_topic(spark, feed, folder, parts=4):
@@ -88,19 +88,15 @@ def test_stream_tick_changes_survive_batching_and_restart(spark, sf0001):
 
     def run_once():
         stream = TK.valid_ticks(read_topic_stream(spark, Topic("t", topic_dir), max_files_per_trigger=1))
-        q = (
-            stream_tick_changes(stream, watch)
-            .writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
-            .trigger(availableNow=True).start()
-        )
-        _run(q)
+        step = TickChangeStep(spark, out, watch)
+        _run(stream.writeStream.foreachBatch(step).option("checkpointLocation", ck).trigger(availableNow=True).start())
+        return step.result()
 
     _release(base, names, 2)
     run_once()
     _release(base, names, len(names))
     run_once()
-    run_once()
-    got = spark.read.parquet(out).toPandas()
+    got = run_once().toPandas()
     valid = TK.valid_ticks(feed).toPandas()
     assert len(got) == len(valid)
     seeds = {r.symbol: r.seed_price for r in watch.collect() if r.seed_price is not None}
@@ -119,6 +115,30 @@ def test_stream_tick_changes_survive_batching_and_restart(spark, sf0001):
         assert (pd.isna(r.change) and pd.isna(b.change)) or r.change == b.change
 
 
+def test_ticks_of_one_symbol_are_stepped_in_many_tasks(spark):
+    ticks = spark.range(6000).select(
+        F.lit("HOT").alias("symbol"),
+        F.expr("timestamp_ntz'2025-12-01 14:30:00' + make_dt_interval(0, 0, 0, id)").alias("timestamp"),
+        F.col("id").cast("double").alias("price"),
+        F.lit(0).alias("partition"),
+        F.col("id").alias("offset"),
+        F.timestamp_seconds(F.col("id") + 1_764_599_400).alias("broker_time"),
+    )
+    step = TickChangeStep(spark, tempfile.mkdtemp(prefix="hot-"), spark.createDataFrame([("HOT", -1.0)], S.WATCHLIST))
+    # So few rows would be put together in one task again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for upto, batch_id in ((5000, 0), (5000, 0), (6000, 1)):  # 0 is replayed
+            step(ticks.where(f"id between {5000 * batch_id} and {upto - 1}"), batch_id)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    got = step.result()
+    assert got.count() == 6000 and got.where("prev_price = price - 1 and not late").count() == 6000
+    # Each task writes a file of its own.
+    per_file = [r["count"] for r in got.groupBy(F.input_file_name()).count().collect()]
+    assert max(per_file) < 3000
+
+
 def test_keyed_stream_tables_equal_batch(spark, sf0001):
     feed = read_table(spark, sf0001, "tick_feed")
     bars = read_table(spark, sf0001, "bar_feed")
