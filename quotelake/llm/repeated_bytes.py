@@ -32,6 +32,8 @@ from quotelake.session import saved, ship_library
 GRAM = 36
 # The low bits of a q-gram's rank hold its place in the chunk, so the first of equals wins.
 PLACE_BITS = np.uint64(32)
+# Up to so many ids that several texts share are sent to every executor at once.
+BROADCAST_IDS = 1_000_000
 
 
 class _Chunk:
@@ -79,15 +81,18 @@ class _Chunk:
 def _settle(key: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
     """Rows of a batch as (row number, doc, code), in text order.
 
-    A row whose key came before in the batch is repeated. Repeated rows that adjoin are
+    ``doc`` has a row of one or two numbers that name the document. Rows that name the same
+    place come from equal documents and count once. A row whose key came before in the batch is repeated. Repeated rows that adjoin are
     joined to one. The code packs the first string's place, the number of strings after
     it and whether they are repeated.
     """
-    order = np.lexsort((first, doc))
+    order = np.lexsort((first, *doc.T[::-1]))
+    same = (doc[order[1:]] == doc[order[:-1]]).all(1)
+    order = order[np.append(True, ~(same & (first[order[1:]] == first[order[:-1]])))[: len(order)]]
     key, doc, first, last = key[order], doc[order], first[order], last[order]
     repeated = np.ones(len(key), bool)
     repeated[np.unique(key, return_index=True)[1]] = False
-    joins = repeated[1:] & repeated[:-1] & (doc[1:] == doc[:-1]) & (first[1:] == last[:-1] + 1)
+    joins = repeated[1:] & repeated[:-1] & (doc[1:] == doc[:-1]).all(1) & (first[1:] == last[:-1] + 1)
     begins = np.flatnonzero(np.append(True, ~joins)) if len(key) else np.empty(0, np.int64)
     last = last[np.append(begins[1:], len(key)) - 1] if len(key) else last
     return order[begins], doc[begins], (first[begins] << 32) | ((last - first[begins]) << 1) | repeated[begins]
@@ -95,24 +100,25 @@ def _settle(key: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarra
 
 def _apart(bucket: np.ndarray, doc: np.ndarray, code: np.ndarray) -> np.ndarray:
     """The buckets as numbers; repeated rows get one of their own, so they never gather."""
-    own = _mix(doc.astype(np.uint64) * _BASE ^ code.astype(np.uint64))
+    own = code.astype(np.uint64)
+    for part in doc.T:
+        own = _mix(part.astype(np.uint64) * _BASE ^ own)
     return np.where(code & 1, own, bucket).view(np.int64)
 
 
-def _places(length: int):
+def _places(length: int, names: list[str]):
     def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             parts = []
             for start, texts in chunks(frame["text"].tolist()):
                 text, gram, around, first, last = _Chunk(texts).elected(length)
-                doc = frame["doc"].to_numpy()[start + text]
+                doc = frame[names].to_numpy()[start + text]
                 parts.append((gram, around, doc, first, last))
             if parts:
                 gram, around, doc, first, last = map(np.concatenate, zip(*parts))
                 rows, doc, code = _settle(around, doc, first, last)
-                yield pd.DataFrame(
-                    {"gram": _apart(gram[rows], doc, code), "around": around[rows].view(np.int64), "doc": doc, "code": code}
-                )
+                buckets = {"gram": _apart(gram[rows], doc, code), "around": around[rows].view(np.int64)}
+                yield pd.DataFrame({**buckets, **dict(zip(names, doc.T)), "code": code})
 
     return places
 
@@ -128,20 +134,20 @@ def _unpack(codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes >> 32, (codes >> 32) + (codes >> 1 & 0x7FFFFFFF), (codes & 1).astype(bool)
 
 
-def _strings(length: int):
+def _strings(length: int, names: list[str]):
     def strings(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             parts = []
-            for doc, text, codes in frame[["doc", "text", "places"]].itertuples(index=False, name=None):
+            for *doc, text, codes in frame[[*names, "text", "places"]].itertuples(index=False, name=None):
                 first, last, repeated = _unpack(codes)
                 at = _ranges(first[~repeated], last[~repeated])
                 if len(at):
                     hashes = _Chunk([text.encode("utf-8", "replace")]).hashes(at, at + length)
-                    parts.append((hashes, np.full(len(at), doc, np.int64), at))
+                    parts.append((hashes, np.full((len(at), len(doc)), doc, np.int64), at))
             if parts:
                 string, doc, at = map(np.concatenate, zip(*parts))
                 rows, doc, code = _settle(string, doc, at, at)
-                yield pd.DataFrame({"string": _apart(string[rows], doc, code), "doc": doc, "code": code})
+                yield pd.DataFrame({"string": _apart(string[rows], doc, code), **dict(zip(names, doc.T)), "code": code})
 
     return strings
 
@@ -164,50 +170,66 @@ def _remove(length: int):
     return remove
 
 
+def _told_apart(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The documents and the columns that name one: doc, and part if texts share an id."""
+    own = F.xxhash64("text")
+    several = F.min(own) != F.max(own)
+    shared = saved(docs.groupBy("doc").agg(several.alias("shared")).where("shared"))
+    n = shared.count()
+    if not n:
+        return docs, ["doc"]
+    marked = docs.join(F.broadcast(shared) if n <= BROADCAST_IDS else shared, "doc", "left")
+    part = F.when(F.col("shared"), own).otherwise(0)
+    return marked.select("doc", part.alias("part"), "text"), ["doc", "part"]
+
+
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """One row per document: doc_id, n_removed, n_spans and kept, the remaining bytes.
 
     A byte goes if a string of ``length`` bytes around it also starts earlier: in a
     document with a smaller id, or before it in the same one. Strings are judged on the
     input, not on what is left, may overlap and never cross documents. ``n_spans`` counts
-    the gaps left behind. A null text is empty. Ids must be whole numbers. Rows that
-    share an id must share the text too; they are then judged as one document. A null
-    id comes before all others.
+    the gaps left behind. A null text is empty. Ids must be whole numbers. A null id comes
+    before all others. Rows with the same id and text are judged as one document, so all
+    keep the same bytes. Different texts with the same id are documents of their own, in an
+    order that a hash of the text decides.
     """
     ship_library(docs.sparkSession)
     # Without null ids the joins below need no filter, and all read one shuffle of the texts.
     no_id = F.lit(-(1 << 63)).cast("bigint")
-    named = docs.select(
-        F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("doc"), F.coalesce(text, F.lit("")).alias("text")
+    named, names = _told_apart(
+        docs.select(F.coalesce(F.col(doc_id).cast("bigint"), no_id).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     )
+    name_types = ", ".join(f"{name} bigint" for name in names)
 
     def again(*bucket: str) -> Column:
-        """The code with its last bit set if the same bucket has an earlier place."""
-        earlier = F.row_number().over(Window.partitionBy(*bucket).orderBy("doc", "code")) > 1
+        """The code with its last bit set if the same bucket has an earlier place. Equal
+        documents have the same places, and those share a rank."""
+        earlier = F.rank().over(Window.partitionBy(*bucket).orderBy(*names, "code")) > 1
         return F.col("code").bitwiseOR(earlier.cast("bigint"))
 
     gram = Window.partitionBy("gram")
     places = saved(
-        named.mapInPandas(_places(length), "gram bigint, around bigint, doc bigint, code bigint")
+        named.mapInPandas(_places(length, names), f"gram bigint, around bigint, {name_types}, code bigint")
         .withColumn("code", again("gram", "around"))
         .withColumn("several", F.min("around").over(gram) != F.max("around").over(gram))
         .where("code % 2 = 1 or several")
-        .groupBy("doc")
-        .agg(F.collect_list("code").alias("places"))
+        .groupBy(*names)
+        .agg(F.collect_set("code").alias("places"))
     )
-    suspects = named.join(places, "doc")
+    suspects = named.join(places, names)
     strings = (
-        suspects.mapInPandas(_strings(length), "string bigint, doc bigint, code bigint")
+        suspects.mapInPandas(_strings(length, names), f"string bigint, {name_types}, code bigint")
         .withColumn("code", again("string"))
         .where("code % 2 = 1")
-        .groupBy("doc")
-        .agg(F.collect_list("code").alias("strings"))
+        .groupBy(*names)
+        .agg(F.collect_set("code").alias("strings"))
     )
-    cut = suspects.join(strings, "doc", "left").mapInPandas(
+    cut = suspects.join(strings, names, "left").mapInPandas(
         _remove(length), "doc bigint, n_removed bigint, n_spans bigint, kept binary"
     )
     none = F.lit(0).cast("bigint")
-    untouched = named.join(places, "doc", "left_anti").select(
+    untouched = named.join(places, names, "left_anti").select(
         "doc", none.alias("n_removed"), none.alias("n_spans"), F.col("text").cast("binary").alias("kept")
     )
     return cut.unionByName(untouched).select(F.nullif("doc", no_id).alias(doc_id), "n_removed", "n_spans", "kept")

@@ -158,6 +158,22 @@ def test_strings_that_occur_earlier_are_removed(table):
     assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in got} == expected
 
 
+def test_repeated_and_null_ids_keep_their_own_texts(table):
+    rng = np.random.default_rng(5)
+    a, b, c, d = ("".join(rng.choice(list("abcdé "), 300)) for _ in range(4))
+    docs = [(1, a), (1, a), (1, a), (2, a[:150] + b), (None, c), (None, d + c[100:250]), (None, "short"), (3, b), (3, "x" + b[:120])]
+    spread = table(docs, "doc_id bigint, text string")
+    for parts in (1, 9):  # equal rows in one batch, and each in its own
+        got = repeated_bytes.remove_repeats(spread.repartition(parts)).collect()
+        kept = sorted((r["doc_id"] or 0, bytes(r["kept"]).decode("utf-8", "replace")) for r in got)
+        assert [k for k in kept if k[0] == 1] == [(1, a)] * 3
+        assert [k for k in kept if k[0] == 2] == [(2, b)]
+        assert [k for k in kept if k[0] == 3] == [(3, ""), (3, "x")]
+        nulls = [k[1] for k in kept if k[0] == 0]
+        # The passage that both have stays in one of them.
+        assert sorted(nulls) in (sorted([c, d, "short"]), sorted([c[:100] + c[250:], d + c[100:250], "short"]))
+
+
 def test_shards_are_even_and_growing_moves_few_rows(table):
     rows = table([(i if i % 50 else None, "x") for i in range(2000)], "id bigint, note string")
     placed = {}
