@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm import decontamination, jaccard_join, packing, pii, quality
-from quotelake.session import run_folder
+from quotelake.session import run_folder, written
 from quotelake.sources.tables import table_path
 
 # A document goes only if the classifier takes it for junk with this certainty or more.
 REJECT_BELOW = 0.5
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The rows with a number of their own, ``_row``, since ids can be null or repeated.
+    They are written, so that a row has the same number whenever it is read."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject. It learns from the labels;
     labelled documents are judged by their text like all others."""
@@ -25,16 +31,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    first = jaccard_join.similar_documents(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document, that with the smallest id, of each group of near duplicates. One
+    without an id stays only if no document of its group has any."""
+    rows = _numbered(docs)
+    groups = jaccard_join.similar_documents(rows, doc_id="_row").select("_row", "class_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(smallest).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words that a benchmark item also has."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    hit = decontamination.contamination(docs, items).where("n_hit > 0").select(F.col("doc").alias("doc_id"))
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    hit = decontamination.contamination(rows, items, doc_id="_row").where("n_hit > 0").select(F.col("doc").alias("_row"))
+    return rows.join(hit, "_row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

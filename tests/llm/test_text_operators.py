@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quotelake.llm import (
     decontamination,
     jaccard_join,
@@ -207,3 +208,14 @@ def test_personal_data_is_found_checked_and_redacted(table):
     assert not any(got[i] for i in got if i != 9)
     clean = {r["doc_id"]: r["text"] for r in pii.redact(docs).collect()}
     assert "[EMAIL] or call [LOCAL_PHONE]; card [CARD]," in clean[9] and clean[1] is None and clean[4] == ODD[3][1]
+
+
+def test_documents_with_null_or_repeated_ids_are_judged_one_by_one(spark, table, tmp_path):
+    clean = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcde"]
+    table([(1, FOX)], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = table([(7, clean[0]), (7, clean[1]), (None, clean[2]), (None, clean[3]), (9, clean[4]), (8, clean[4]), (None, clean[4])], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert {tuple(r) for r in kept} == {(7, clean[0]), (7, clean[1]), (None, clean[2]), (None, clean[3]), (8, clean[4])} and len(kept) == 5
+    docs = table([(7, clean[0]), (7, FOX), (None, clean[1]), (None, FOX)], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(r["text"] for r in kept) == clean[:2]
