@@ -97,18 +97,18 @@ def identify_language(
     """The rows of ``docs`` with lang_pred and score (0 to 1), judged by whole text.
 
     The model learns from the rows of ``known`` that have a text and a label. A null text,
-    or one without a letter, is ``und`` with score 0. With no row to learn from, a
-    ``ValueError`` says so. Columns named lang_pred and score are replaced.
+    or one without a letter, is ``und`` with score 0, and so is every text when there is no
+    row to learn from. Columns named lang_pred and score are replaced.
     """
     ship_library(docs.sparkSession)
     rows, labels = N.collect_sample(known.dropna(subset=[text, label]), label, text, per_language, text_features)
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     if not rows:
-        raise ValueError("texts with a known language are needed")
+        return docs.select(*kept, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     model = LanguageModel(rows, labels)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
     return docs.withColumn("_found", predict(text)).select(*kept, "_found.lang_pred", "_found.score")

@@ -20,6 +20,12 @@ from quotelake.session import ship_library
 # Labelled rows of each class that the model is fitted on.
 ROWS_PER_CLASS = 3000
 KEEP_SCORE = 0.7
+# The score of every text when there are no labels to learn from.
+NEUTRAL_SCORE = 0.5
+
+
+class NothingToLearn(ValueError):
+    """The labels are of one class only, or there are none."""
 
 
 def text_features(text: str | None) -> np.ndarray:
@@ -55,12 +61,12 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
     """Fit on rows with label 1 (good) or 0; rows with a null label are left out.
 
     Null texts count as empty. Without rows of both classes there is nothing to learn
-    and a ``ValueError`` says so.
+    and ``NothingToLearn`` says so.
     """
     rows, labels = N.collect_sample(labelled.where(F.col(label).isin(0, 1)), label, text, per_class, text_features)
     y = np.where(np.array(labels, dtype=int) == 1, 1, -1)
     if len(set(y)) < 2:
-        raise ValueError("quality labels of both classes are needed")
+        raise NothingToLearn("quality labels of both classes are needed")
     order = np.random.default_rng(3).permutation(len(y))
     rows, y = [rows[i] for i in order], y[order]
     ratio = np.zeros(N.BUCKETS)
@@ -91,6 +97,11 @@ def quality_score(model: QualityModel, text: Column | str) -> Column:
 
 def score_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "quality") -> DataFrame:
     """The rows of ``docs`` with ``score`` (replaced if it exists), after fitting on
-    ``labelled``. Each row is scored by its whole text alone."""
+    ``labelled``. Each row is scored by its whole text alone. Without labels of both
+    classes every row gets the neutral score."""
     ship_library(docs.sparkSession)
-    return docs.withColumn("score", quality_score(fit_quality(labelled, text, label), text))
+    try:
+        model = fit_quality(labelled, text, label)
+    except NothingToLearn:
+        return docs.withColumn("score", F.lit(NEUTRAL_SCORE))
+    return docs.withColumn("score", quality_score(model, text))

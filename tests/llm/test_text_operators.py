@@ -219,3 +219,17 @@ def test_documents_with_null_or_repeated_ids_are_judged_one_by_one(spark, table,
     docs = table([(7, clean[0]), (7, FOX), (None, clean[1]), (None, FOX)], "doc_id bigint, text string")
     kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert sorted(r["text"] for r in kept) == clean[:2]
+
+
+def test_without_labels_or_documents_there_is_still_a_result(spark, table, tmp_path):
+    docs = table([(1, FOX, 1), (2, None, 1)], "doc_id int, text string, quality int")
+    assert [r["score"] for r in quality.score_quality(docs, docs).collect()] == [quality.NEUTRAL_SCORE] * 2
+    found = language_id.identify_language(docs, table([], "text string, lang string")).collect()
+    assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0)] * 2
+    for name, columns in {
+        "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+        "labels": "doc_id bigint, quality int",
+        "benchmark": "item_id bigint, text string",
+    }.items():
+        table([], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
