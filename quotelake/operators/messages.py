@@ -43,12 +43,14 @@ def _parsed(df: DataFrame, kind: str) -> DataFrame:
     text = F.col("value").cast("string")
     raw = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in _names(kind)]))
     strict = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    return df.withColumns(
-        {
-            _PARSED: F.from_json(text, schema, _JSON_OPTIONS),
-            _AS_WRITTEN: F.from_json(F.concat(F.lit("["), text, F.lit("]")), raw, strict),
-        }
+    # The parsed columns leave a generator of one row. Spark moves filters and projections
+    # below plain columns, and would then parse the text again for every field they name; it
+    # never moves them below a generator's output.
+    once = F.struct(
+        F.from_json(text, schema, _JSON_OPTIONS).alias(_PARSED),
+        F.from_json(F.concat(F.lit("["), text, F.lit("]")), raw, strict).alias(_AS_WRITTEN),
     )
+    return df.select("*", F.inline_outer(F.array(once)))
 
 
 def _names(kind: str) -> list[str]:

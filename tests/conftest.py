@@ -3,14 +3,10 @@ import tempfile
 
 import pytest
 
+from helpers import data_dir
 from quotelake.session import build_session
 
 
-def data_dir() -> str:
-    """Folder holding the sf0.001, sf0.01 and sf0.1 table sets."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

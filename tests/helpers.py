@@ -11,6 +11,11 @@ import pandas as pd
 TABLES = ["watchlist", "vendor_history", "bar_feed", "tick_feed", "landed_bars", "quote_responses"]
 
 
+def data_dir() -> str:
+    """Folder holding the sf0.001, sf0.01, sf0.1 and odd table sets."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

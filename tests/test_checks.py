@@ -7,8 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
-from helpers import assert_same_rows, duckdb_result
+from helpers import assert_same_rows, data_dir, duckdb_result
 from quotelake import schemas as S
 from quotelake.functions.text import normalize_symbol
 from quotelake.jobs import checks as JC

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from helpers import data_dir
 from quotelake.jobs import bars as JB
 from quotelake.jobs import runs as JRN
 from quotelake.jobs import ticks as JT
@@ -90,3 +90,12 @@ def test_command_line_runs_a_job(tmp_path):
     )
     assert proc.returncode == 0, proc.stderr[-2000:]
     assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+@pytest.mark.parametrize(
+    "job", [JT.align_tick_schema, JT.tick_partition_keys, JT.ingest_report, JB.decode_bar_messages, JB.bar_partition_keys]
+)
+def test_each_message_is_parsed_once(spark, job):
+    plan = _plan(job(spark, _root()))
+    # The typed fields and the values as written, for each scan of a topic.
+    assert 0 < plan.count("from_json(") <= 2 * plan.count("_feed.parquet")

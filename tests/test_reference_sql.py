@@ -5,8 +5,7 @@ import os
 
 import pytest
 
-from helpers import assert_same_rows, duckdb_result
-from conftest import data_dir
+from helpers import assert_same_rows, data_dir, duckdb_result
 from quotelake.jobs import bars as JB
 from quotelake.jobs import returns as JR
 from quotelake.jobs import runs as JRN

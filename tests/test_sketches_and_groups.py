@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pandas as pd
 
-from conftest import data_dir
+from helpers import data_dir
 from quotelake.jobs import returns as JR
 from quotelake.jobs import ticks as JT
 from quotelake.operators import ticks as TK
