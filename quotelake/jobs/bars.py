@@ -15,7 +15,7 @@ from quotelake.operators import upsert as U
 from quotelake.jobs.verdict_sql import verdict_ctes
 from quotelake.operators.messages import decode_bars
 from quotelake.session import run_folder, written
-from quotelake.sinks.keyed_table import create_bar_table, merge_bar_run
+from quotelake.sinks.keyed_table import create_bar_table, merge_bar_runs
 from quotelake.sources import raw_zone
 from quotelake.sources.tables import read_table, spread
 from quotelake.sources.tables import scan_history as _scan
@@ -216,23 +216,25 @@ def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
 def latest_bar_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Keyed bar table: latest record per symbol and trading day over all runs.
 
-    Each run (batch_id) is reduced to its candidates, and the runs are merged one after
-    the other into a stored table. Only the runs' names and dates reach the driver.
+    Each run (batch_id) is reduced to its candidates and merged into a stored table by a
+    merge of its own. Only the runs' names and dates reach the driver.
     """
     bars = decode_bars(spread(read_table(spark, root, "bar_feed")))
     keyed = bars.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-    runs = keyed.groupBy("batch_id", *U.BAR_KEY).agg(
+    runs = keyed.groupBy(F.col("batch_id").alias("run"), *U.BAR_KEY).agg(
         F.max_by(F.struct(*U.BAR_VALUES), U.bar_rank()).alias("_win"),
         F.max(U.bar_rank()).alias("_rank"),
         F.count(F.lit(1)).alias("versions"),
     )
-    runs = written(runs, "bar_runs")
-    table = f"{run_folder(spark, 'latest_bars')}/bars"
-    merged = create_bar_table(spark, table, runs.drop("batch_id").schema)
-    for run in runs.groupBy("batch_id").agg(F.collect_set("date").alias("dates")).orderBy("batch_id").collect():
-        same_run = F.col("batch_id").eqNullSafe(F.lit(run.batch_id))
-        merge_bar_run(table, runs.where(same_run).drop("batch_id"), run.dates)
-    return U.finish_bar_table(spark.read.schema(merged.schema).parquet(table))
+    base = run_folder(spark, "latest_bars")
+    runs.write.partitionBy("run").parquet(f"{base}/runs")  # so that a merge reads its own run only
+    runs = spark.read.schema(runs.schema).parquet(f"{base}/runs")
+    candidates = runs.drop("run")
+    create_bar_table(spark, f"{base}/bars", candidates.schema)
+    named = runs.groupBy("run").agg(F.collect_set("date").alias("dates")).orderBy("run").collect()
+    merges = [(runs.where(F.col("run").eqNullSafe(F.lit(r.run))).drop("run"), r.dates) for r in named]
+    merge_bar_runs(f"{base}/bars", merges)
+    return U.finish_bar_table(spark.read.schema(candidates.schema).parquet(f"{base}/bars"))
 
 
 def latest_bars(spark: SparkSession, root: str) -> DataFrame:
