@@ -17,6 +17,7 @@ from quotelake.operators.quote_checks import quote_staleness as _quote_staleness
 from quotelake.operators.quotes import parse_quotes
 from quotelake.operators.ticks import ticks_daily_bars, valid_ticks
 from quotelake.session import run_folder, written
+from quotelake.sinks.lake import read_repaired_zone, write_repaired_zone
 from quotelake.sources.raw_zone import read_raw_bars
 from quotelake.sources.tables import read_table, spread
 
@@ -41,15 +42,11 @@ def master_daily_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_zone_repair(spark: SparkSession, root: str) -> DataFrame:
-    """The raw bar zone with every bar once, written by ingest day and read back.
-
-    Each run writes a whole new zone to a folder of its own and leaves the old zone as it
-    is, so a later run takes the place of an earlier one and never adds to it.
-    """
-    repaired = H.repair_raw_bars(read_raw_bars(_feed(spark, root, "landed_bars")))
+    """The raw bar zone with every bar once, written by ingest day and read back."""
+    raw = read_raw_bars(_feed(spark, root, "landed_bars"))
     zone = f"{run_folder(spark, 'repaired_bars')}/zone"
-    repaired.repartition("ingest_date").write.partitionBy("ingest_date").parquet(zone)
-    return spark.read.schema(repaired.schema).parquet(zone).select(repaired.columns)
+    write_repaired_zone(H.repair_raw_bars(raw), zone)
+    return read_repaired_zone(spark, zone)
 
 
 def quote_staleness(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from quotelake.sinks.lake import read_landed_bars, read_landed_ticks
 from quotelake.sources.tables import read_table, table_path
 from quotelake.sources.topics import Topic, read_topic_stream
 from quotelake.streaming import tables as LT
+from quotelake.streaming.flush import FlushStep
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
 from quotelake.streaming.minute_bars import MinuteBarStep
 from quotelake.streaming.replay import replay_report, replay_topic
@@ -86,6 +87,22 @@ def stream_tick_changes(spark: SparkSession, root: str) -> DataFrame:
     return step.result()
 
 
+def micro_batch_flush(spark: SparkSession, root: str) -> DataFrame:
+    """Land the tick topic in batches of more than 100 rows or 60 seconds, whichever comes
+    first in each topic partition; returns what each batch holds."""
+    base = run_folder(spark, "micro_batch_flush")
+    step = FlushStep(spark, f"{base}/landed")
+    query = (
+        read_topic_stream(spark, _topic(root, "tick_feed"))
+        .writeStream.foreachBatch(step)
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _await(query)
+    return step.batches()
+
+
 def stream_tick_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """The tick stream with producer retries removed: first copy of each message."""
     base = run_folder(spark, "stream_tick_dedupe")

@@ -167,6 +167,25 @@ def decode_ticks(feed: DataFrame) -> DataFrame:
     )
 
 
+def judged_ticks(feed: DataFrame) -> DataFrame:
+    """Every tick record with its verdict and the columns of ``align_ticks``. Rejected ones
+    also keep their key and value as stored."""
+    rejected = F.col("status") == REJECTED
+    return (
+        classify(feed, TICK)
+        .select(
+            *POSITION,
+            *_tick_fields(),
+            F.col("timestamp").alias("broker_time"),
+            "status",
+            "reason",
+            *[F.when(rejected, F.col(c)).alias(c) for c in ("key", "value")],
+        )
+        .withColumn("volume", F.coalesce("volume", "volumes"))
+        .drop("volumes")
+    )
+
+
 def align_ticks(feed: DataFrame) -> DataFrame:
     """Accepted tick records in one fixed column set; ``volumes`` folds into ``volume``.
 

@@ -25,7 +25,6 @@ from quotelake.streaming.landing import Landing, land_bars
 log = logging.getLogger(__name__)
 
 BAR_TOPIC = "mkt.bars.daily"
-TOPIC_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -66,12 +65,11 @@ def publish_history_bars(
     start: dt.date | str = B.DEFAULT_TRADING_DAY,
     end: dt.date | str | None = None,
     run_time: dt.datetime | str = B.DEFAULT_RUN_TIME,
-    partitions: int = TOPIC_PARTITIONS,
 ) -> None:
     """Publish one message per selected vendor row (date range, watchlist) to the bar
     topic, keyed by symbol and stamped with the run."""
     selected = B.select_run_bars(history, watchlist, start, end, run_time)
-    messages = as_messages(bar_messages(selected), topic.name, partitions, _as_datetime(run_time))
+    messages = as_messages(bar_messages(selected), topic.name, _as_datetime(run_time))
     publish(messages, topic)
 
 

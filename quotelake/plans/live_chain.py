@@ -15,7 +15,6 @@ from quotelake.sources.topics import Topic, as_messages, publish, read_topic
 from quotelake.streaming.landing import DEFAULT_ROWS_PER_FILE, Landing, land_ticks
 
 TICK_TOPIC = "mkt.ticks.v1"
-TOPIC_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -39,11 +38,10 @@ class ChainFolders:
 def publish_quote_ticks(
     responses: DataFrame,
     topic: Topic,
-    partitions: int = TOPIC_PARTITIONS,
     append_time: dt.datetime | None = None,
 ) -> None:
     """Parse stored responses and publish one tick message per parsed quote."""
-    messages = as_messages(encode_quote_ticks(parse_quotes(responses)), topic.name, partitions, append_time)
+    messages = as_messages(encode_quote_ticks(parse_quotes(responses)), topic.name, append_time)
     publish(messages, topic)
 
 

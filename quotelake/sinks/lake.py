@@ -28,6 +28,16 @@ LANDED_BAR_SCHEMA = T.StructType(S.STAMPED_BAR.fields + [T.StructField(c, T.Stri
 LANDED_TICK_SCHEMA = T.StructType(S.TICK.fields + [T.StructField(c, T.StringType()) for c in TICK_FOLDERS])
 
 
+REPAIRED_BAR_SCHEMA = T.StructType(
+    [
+        T.StructField("ingest_date", T.DateType()),
+        *S.STAMPED_BAR.fields,
+        T.StructField("copies", T.LongType()),
+        T.StructField("files", T.LongType()),
+    ]
+)
+
+
 def read_landed_bars(spark: SparkSession, zone: str) -> DataFrame:
     """A landed bar zone with its fixed typed schema; folder values stay padded text.
 
@@ -94,3 +104,29 @@ def read_daily_metrics(spark: SparkSession, processed: str) -> DataFrame:
     schema = T.StructType([*DAILY_METRICS_SCHEMA.fields, T.StructField("run_date", T.DateType())])
     days = spark.read.schema(schema).option("basePath", processed).parquet(processed)
     return days.withColumn("symbol", F.coalesce("symbol", F.lit("")))
+
+
+def _zone_versions(spark: SparkSession, zone: str, name: str = "") -> list[int]:
+    """Numbers of the zone's versions that hold a file ``name``, or of all of them."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{zone}/version=*/{name}".rstrip("/"))
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    paths = [f.getPath().getParent() if name else f.getPath() for f in found]
+    return [int(path.getName().removeprefix("version=")) for path in paths]
+
+
+def write_repaired_zone(repaired: DataFrame, zone: str) -> None:
+    """Replace the repaired bar zone at ``zone`` by these bars, by ingest day.
+
+    Each repair is a version of its own, and readers take the newest complete one: they
+    never see half a zone, and a repair can be taken back. A busy ingest day is written by
+    several tasks.
+    """
+    version = max(_zone_versions(repaired.sparkSession, zone), default=0) + 1
+    part = F.pmod(F.xxhash64("symbol", "date"), F.lit(8))
+    repaired.repartition("ingest_date", part).write.partitionBy("ingest_date").parquet(f"{zone}/version={version:06d}")
+
+
+def read_repaired_zone(spark: SparkSession, zone: str) -> DataFrame:
+    """The bars of the newest repair."""
+    newest = max(_zone_versions(spark, zone, "_SUCCESS"))
+    return spark.read.schema(REPAIRED_BAR_SCHEMA).parquet(f"{zone}/version={newest:06d}").select(REPAIRED_BAR_SCHEMA.names)

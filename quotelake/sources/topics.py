@@ -11,12 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake import schemas as S
 from quotelake.functions.times import utc_instant_literal
-from quotelake.session import written
 
 
 @dataclass(frozen=True)
@@ -60,6 +59,30 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return spark.read.schema(S.MESSAGE).parquet(topic.path)
 
 
+def kafka_stream_options(
+    topic: Topic,
+    tasks: int,
+    max_records_per_trigger: int | None = None,
+    starting: str = "earliest",
+    skip_lost_records: bool = False,
+    flush_records: int | None = None,
+    flush_after: str = "60s",
+) -> dict[str, str]:
+    """The Kafka reader's options for ``read_topic_stream``. Topic partitions are split into
+    at least ``tasks`` tasks. Options of the topic itself come last and win."""
+    options = {
+        "subscribe": topic.name,
+        "startingOffsets": starting,
+        "failOnDataLoss": str(not skip_lost_records).lower(),
+        "minPartitions": str(tasks),
+    }
+    if flush_records:
+        options |= {"minOffsetsPerTrigger": str(flush_records), "maxTriggerDelay": flush_after}
+    if max_records_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_records_per_trigger)
+    return options | topic.options
+
+
 def read_topic_stream(
     spark: SparkSession,
     topic: Topic,
@@ -79,20 +102,10 @@ def read_topic_stream(
     whichever comes first. On files, ``max_files_per_trigger`` bounds a micro-batch.
     """
     if topic.kind == "kafka":
-        reader = (
-            spark.readStream.format("kafka")
-            .options(**topic.options)
-            .option("subscribe", topic.name)
-            .option("startingOffsets", starting)
-            .option("failOnDataLoss", str(not skip_lost_records).lower())
+        options = kafka_stream_options(
+            topic, spark.sparkContext.defaultParallelism, max_records_per_trigger, starting, skip_lost_records, flush_records, flush_after
         )
-        if flush_records:
-            reader = reader.option("minOffsetsPerTrigger", str(flush_records)).option("maxTriggerDelay", flush_after)
-        if max_records_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
-        # Split topic partitions into at least one task per core.
-        reader = reader.option("minPartitions", str(spark.sparkContext.defaultParallelism))
-        return reader.load().select(*S.MESSAGE.fieldNames())
+        return spark.readStream.format("kafka").options(**options).load().select(*S.MESSAGE.fieldNames())
     reader = spark.readStream.schema(S.MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -103,48 +116,19 @@ def read_topic_stream(
     return stream
 
 
-def as_messages(
-    rows: DataFrame,
-    topic_name: str,
-    partitions: int = 1,
-    append_time: dt.datetime | None = None,
-) -> DataFrame:
-    """Key/value rows as broker records of a fresh topic, the way a keyed producer
-    appends them.
+def as_messages(rows: DataFrame, topic_name: str, append_time: dt.datetime | None = None) -> DataFrame:
+    """Key/value rows as broker records of a fresh topic with one partition.
 
-    A record goes to partition ``hash(key) mod partitions``, so all messages of a key
-    share a partition, as with Kafka's default partitioner. Offsets count from 0 in
-    append order within each partition; the append time is ``append_time`` (UTC), or
-    the current time.
+    Offsets rise in the order of the rows, with gaps. The append time is ``append_time``
+    (UTC), or the current time. A Kafka broker assigns all of these itself.
     """
-    stamp = utc_instant_literal(append_time) if append_time else F.current_timestamp()
-    # Records are numbered within the task that produced them, then moved up by the counts
-    # of earlier tasks, so a partition's records need not pass through one task. They are
-    # written first, because both steps must see the same tasks.
-    keyed = written(
-        rows.select(
-            "key",
-            "value",
-            F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
-            F.spark_partition_id().alias("_task"),
-            F.monotonically_increasing_id().alias("_seq"),
-        ),
-        "messages",
-    )
-    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        keyed.groupBy("partition", "_task")
-        .count()
-        .select("partition", "_task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
-    )
-    within = F.row_number().over(Window.partitionBy("partition", "_task").orderBy("_seq"))
-    return keyed.withColumn("_n", within).join(starts, ["partition", "_task"]).select(
+    return rows.select(
         "key",
         "value",
         F.lit(topic_name).alias("topic"),
-        "partition",
-        (F.col("_start") + F.col("_n") - 1).cast("long").alias("offset"),
-        stamp.alias("timestamp"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        (utc_instant_literal(append_time) if append_time else F.current_timestamp()).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
 

@@ -26,6 +26,8 @@ from quotelake.sources.topics import Topic, read_topic_stream
 # at most ``max_rows_per_file`` rows.
 DEFAULT_TICK_TRIGGER = "60 seconds"
 DEFAULT_ROWS_PER_FILE = 100
+# A CSV file with line breaks in its texts is read by one task, so bar files are bounded too.
+BAR_ROWS_PER_FILE = 200_000
 
 
 @dataclass(frozen=True)
@@ -71,17 +73,22 @@ def land_bars(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     max_records_per_trigger: int | None = None,
+    starting: str = "earliest",
+    max_rows_per_file: int = BAR_ROWS_PER_FILE,
 ) -> list[StreamingQuery]:
-    """Consume the bar topic from the earliest offset and land each accepted stamped bar
-    once as header CSV under year=/month=/day= of its ingest day (batch_date).
+    """Consume the bar topic and land each accepted stamped bar once as header CSV under
+    year=/month=/day= of its ingest day (batch_date), no file holding more than
+    ``max_rows_per_file`` rows. On Kafka a new landing begins at ``starting``, for example
+    ``latest``.
 
     With ``available_now`` the queries stop once caught up and this call waits for them.
     """
-    stream = read_topic_stream(spark, topic, max_records_per_trigger, max_files_per_trigger)
+    stream = read_topic_stream(spark, topic, max_records_per_trigger, max_files_per_trigger, starting)
     bars = bar_partition_keys(decode_bars(stream)).select(*S.STAMPED_BAR_COLUMNS, *BAR_FOLDERS)
     writer = (
         bars.writeStream.format("csv")
         .options(**CSV_OPTIONS)
+        .option("maxRecordsPerFile", str(max_rows_per_file))
         .option("path", landing.zone)
         .option("checkpointLocation", f"{landing.checkpoint}/zone")
         .partitionBy(*BAR_FOLDERS)
@@ -97,7 +104,9 @@ def tick_landing_rows(stream: DataFrame, landing_time: str = "broker") -> DataFr
     The landing time is the broker append time in UTC (``broker``) or the clock of
     the run (``clock``).
     """
-    ticks = align_ticks(stream)
+    # Ticks that arrived together are written together, so that few files are less than full.
+    arrived = F.floor(F.col("offset") / (20 * DEFAULT_ROWS_PER_FILE))
+    ticks = align_ticks(stream).repartition("topic", "partition", arrived)
     when = utc_wall_clock(F.col("broker_time")) if landing_time == "broker" else utc_wall_clock(F.current_timestamp())
     return ticks.select(
         *S.TICK_COLUMNS,
@@ -118,11 +127,12 @@ def land_ticks(
     landing_time: str = "broker",
     max_files_per_trigger: int | None = None,
     max_records_per_trigger: int | None = None,
+    starting: str = "earliest",
 ) -> list[StreamingQuery]:
-    """Consume the tick topic from the earliest offset and land every accepted tick once
-    as CSV with one fixed header under year=/month=/day=/hour= of its landing time,
-    no file holding more than ``max_rows_per_file`` rows."""
-    stream = read_topic_stream(spark, topic, max_records_per_trigger, max_files_per_trigger)
+    """Consume the tick topic and land every accepted tick once as CSV with one fixed
+    header under year=/month=/day=/hour= of its landing time, no file holding more than
+    ``max_rows_per_file`` rows. On Kafka a new landing begins at ``starting``."""
+    stream = read_topic_stream(spark, topic, max_records_per_trigger, max_files_per_trigger, starting)
     rows = tick_landing_rows(stream, landing_time)
     writer = (
         rows.writeStream.format("csv")

@@ -11,9 +11,13 @@ from helpers import assert_same_rows, data_dir, duckdb_result
 from quotelake import schemas as S
 from quotelake.functions.text import normalize_symbol
 from quotelake.jobs import checks as JC
+from quotelake.operators.bar_history import repair_raw_bars
 from quotelake.operators.indicators import technical_indicators
 from quotelake.operators.messages import TICK
 from quotelake.operators.quote_checks import quote_staleness
+from quotelake.sinks.lake import read_repaired_zone, write_repaired_zone
+from quotelake.sources.raw_zone import read_raw_bars
+from quotelake.sources.tables import read_table
 from quotelake.sources.topics import Topic, publish
 from quotelake.streaming.replay import replay_topic
 
@@ -106,3 +110,13 @@ def test_replay_starts_where_asked_and_goes_on_after_a_restart(spark):
     append((0, 3, 20), (1, 1, 20), (2, 0, 20))
     assert replayed("latest", "none") == [(0, 3), (1, 1), (2, 0)]
     assert replayed(since, "some") == [(0, 1), (0, 2), (0, 3), (1, 1), (2, 0)]
+
+
+def test_a_second_repair_replaces_the_zone(spark):
+    raw = read_raw_bars(read_table(spark, os.path.join(data_dir(), "odd"), "landed_bars"))
+    repaired, zone = repair_raw_bars(raw), os.path.join(tempfile.mkdtemp(prefix="repair-"), "zone")
+    write_repaired_zone(repaired.where("symbol is null"), zone)
+    write_repaired_zone(repaired, zone)
+    first = sorted(map(str, read_repaired_zone(spark, zone).collect()))
+    write_repaired_zone(repaired, zone)
+    assert sorted(map(str, read_repaired_zone(spark, zone).collect())) == first == sorted(map(str, repaired.collect()))

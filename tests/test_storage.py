@@ -18,7 +18,7 @@ from quotelake.plans.live_chain import published_ticks
 from quotelake.session import ship_library
 from quotelake.sinks.keyed_table import create_bar_table, merge_bar_run, read_keyed_table, upsert_writer
 from quotelake.sinks.lake import read_landed_bars, read_landed_ticks
-from quotelake.sources.topics import Topic, as_messages, publish, read_topic_stream
+from quotelake.sources.topics import Topic, as_messages, kafka_stream_options, publish, read_topic_stream
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
 from quotelake.streaming.minute_bars import MinuteBarStep
 from quotelake.streaming.state import TickChangeStep
@@ -79,10 +79,9 @@ def test_published_messages_are_all_found_and_numbered(spark, folder):
         [(s.encode(), tick(s, float(i), "2025-12-01T14:59:00").encode()) for i, s in enumerate(names)],
         "key binary, value binary",
     )
-    publish(as_messages(rows.repartition(6), "t", 3), topic)
+    publish(as_messages(rows.repartition(6), "t"), topic)
     assert sorted(r.symbol for r in published_ticks(spark, topic).collect()) == sorted(names)
-    for r in spark.read.parquet(topic.path).groupBy("partition").agg(F.collect_list("offset").alias("o")).collect():
-        assert sorted(r.o) == list(range(len(r.o)))
+    assert spark.read.parquet(topic.path).select("partition", "offset").distinct().count() == len(names)
 
 
 def test_runs_merge_in_any_order_and_again(spark, folder):
@@ -155,3 +154,17 @@ def test_minutes_appear_once_when_a_flushed_stream_goes_on(spark, folder):
     step(more, 1)
     step.flush()
     assert sorted((r.minute.minute, r.close, r.ticks) for r in step.result().collect()) == [(30, 1.0, 1), (31, 3.0, 2)]
+
+
+def test_kafka_reader_gets_its_options():
+    topic = Topic("ticks", kind="kafka", options={"kafka.bootstrap.servers": "broker:9092"})
+    plain = kafka_stream_options(topic, tasks=12)
+    assert plain == {
+        "subscribe": "ticks", "startingOffsets": "earliest", "failOnDataLoss": "true", "minPartitions": "12",
+        "kafka.bootstrap.servers": "broker:9092",
+    }
+    busy = kafka_stream_options(topic, 12, 5000, starting="latest", skip_lost_records=True, flush_records=100, flush_after="30s")
+    assert busy == plain | {
+        "startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "5000",
+        "minOffsetsPerTrigger": "100", "maxTriggerDelay": "30s",
+    }

@@ -240,12 +240,9 @@ def test_published_bars_decode_back(spark, sf0001):
     selected = select_run_bars(history, watch, "2025-11-03", "2026-01-01", "2026-01-02 06:00:00")
     folder = tempfile.mkdtemp(prefix="bars-topic-")
     topic = Topic("bars", os.path.join(folder, "t"))
-    publish(as_messages(bar_messages(selected), "bars", 4, dt.datetime(2026, 1, 2, 6)), topic)
+    publish(as_messages(bar_messages(selected), "bars", dt.datetime(2026, 1, 2, 6)), topic)
     back = MSG.decode_bars(spark.read.parquet(topic.path)).select(*S.STAMPED_BAR_COLUMNS)
     assert _rows(back.collect()) == _rows(selected.collect())
-    offsets = spark.read.parquet(topic.path).groupBy("partition").agg(F.min("offset"), F.max("offset"), F.count("*")).collect()
-    for r in offsets:
-        assert r[1] == 0 and r[2] == r[3] - 1
 
 
 def brute_minute_bars(valid: pd.DataFrame, allowance=pd.Timedelta(minutes=10)) -> pd.DataFrame:
