@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import decontamination, jaccard_join, language_id, packing, pii, quality, repeated_bytes, shard_ring, topk_search, url_rules
+from quotelake.llm import best_fit, decontamination, jaccard_join, language_id, packing, pii, quality, repeated_bytes, shard_ring, topk_search, url_rules
 from quotelake.sources.tables import table_path
 
 # Host, path and verdict of the URL rules.
@@ -113,6 +113,13 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def best_fit_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in as few sequences of at most 4096 ids as best fit finds, with a checksum
+    of each piece's ids."""
+    pieces = best_fit.pack_best_fit(_table(spark, root, "documents", "doc_id", "text"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others, after
     rounding components to steps of 1/256. Vectors with a null, NaN or infinite
