@@ -47,7 +47,7 @@ def _digest(grams: np.ndarray) -> int:
 
 
 def _sketch(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """Columns doc, digest (equal for copies) and bands (a hash for each band)."""
+    """Columns doc, row, digest (equal for copies) and bands (a hash for each band)."""
     factors = np.random.default_rng(11).integers(0, 1 << 63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
 
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -68,13 +68,14 @@ def _sketch(docs: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
                 yield pd.DataFrame(
                     {
                         "doc": frame["doc"].iloc[first : first + len(texts)].to_numpy(),
+                        "row": frame["row"].iloc[first : first + len(texts)].to_numpy(),
                         "digest": [_digest(g) for g in grams],
                         "bands": [row if len(g) else row[:0] for row, g in zip(mixed.view(np.int64), grams)],
                     }
                 )
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return docs.mapInPandas(sketch, f"doc {kind}, digest bigint, bands array<bigint>")
+    return docs.mapInPandas(sketch, f"doc {kind}, row bigint, digest bigint, bands array<bigint>")
 
 
 def _similar(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -105,7 +106,7 @@ def _verify(n: int, similarity: float):
         found = {}
         for first, texts in chunks([r[5] for r in rows]):
             for row, grams in zip(rows[first:], word_ngrams(texts, n)):
-                if _digest(grams) == row[3]:  # a row that repeats the id with another text is not meant
+                if _digest(grams) == row[3]:
                     found[row[3]] = (row[2], row[4], np.unique(grams))
         names = list(found)
         if len(names) < 2:
@@ -152,13 +153,16 @@ def similar_documents(
     ``class_id`` is the smallest id among all that links connect. ``n_copies`` counts the
     documents with the same words, itself included. Texts without words, null ones
     included, are copies of each other. Every row of a repeated id is a document of its
-    own. A pair at the very threshold is missed with the probability ``1 - recall``.
+    own, and so is every row without an id. Other columns of ``docs`` take no part, whatever
+    their names. A pair at the very threshold is missed with the probability ``1 - recall``.
+    ``docs`` is read twice and must give its rows in the same order, as a stored table does.
     """
     ship_library(docs.sparkSession)
     bands, rows = banding(similarity, recall)
-    named = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
+    # Ids can be null or repeated, so a text is found again by its row's number.
+    named = docs.select(F.col(doc_id).alias("doc"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
     sketches = saved(_sketch(named, n, bands, rows))
-    copies = sketches.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
+    copies = sketches.groupBy("digest").agg(F.min("doc").alias("first"), F.min("row").alias("row"), F.count("*").alias("copies"))
     banded = sketches.select("digest", "bands").dropDuplicates(["digest"]).select("digest", F.explode("bands").alias("band"))
     least = banded.groupBy("band").agg(F.min("digest").alias("a"), F.max("digest").alias("last")).where("a != last")
     groups = connected_components(banded.join(least, "band").select("a", F.col("digest").alias("b")))
@@ -168,10 +172,10 @@ def similar_documents(
     members = (
         groups.join(blocks, "root")
         .join(copies, F.col("node") == F.col("digest"))
-        .select("first", "digest", "copies", "root", "blocks", F.pmod(F.hash("digest"), "blocks").alias("block"))
+        .select("row", "digest", "copies", "root", "blocks", F.pmod(F.hash("digest"), "blocks").alias("block"))
     )
     pairs = (
-        members.join(named, F.col("first") == F.col("doc"))
+        members.join(named, "row")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             F.concat_ws(":", "root", F.least("block", "other"), F.greatest("block", "other")).alias("unit"),

@@ -70,7 +70,7 @@ CONTEXT_CHARS = 40
 
 # Pieces of the text in turn outside and inside a match, to the matches' positions.
 _POSITIONS = """
-aggregate(pieces, named_struct('at', 0, 'inside', false, 'found', cast(array() as array<struct<start:int,end:int>>)),
+aggregate(_pii_pieces, named_struct('at', 0, 'inside', false, 'found', cast(array() as array<struct<start:int,end:int>>)),
   (s, p) -> named_struct('at', s.at + length(p), 'inside', not s.inside, 'found',
     if(s.inside, concat(s.found, array(named_struct('start', s.at, 'end', s.at + length(p)))), s.found)),
   s -> s.found)
@@ -78,48 +78,48 @@ aggregate(pieces, named_struct('at', 0, 'inside', false, 'found', cast(array() a
 
 
 def _spans(frame: DataFrame, kind: str, rank: int) -> DataFrame:
-    """Adds column ``_<kind>``: the kind's confirmed spans, in order, with their scores."""
+    """Adds column ``_pii_<kind>``: the kind's confirmed spans, in order, with their scores."""
     pattern, always, check, base, words = KINDS[kind]
     mark = "\x01"
-    marked = F.regexp_replace("_text", F.lit(pattern), F.lit(f"{mark}$0{mark}"))
+    marked = F.regexp_replace("_pii_text", F.lit(pattern), F.lit(f"{mark}$0{mark}"))
     if always:
-        marked = F.when(F.contains("_text", F.lit(always)), marked)
+        marked = F.when(F.contains("_pii_text", F.lit(always)), marked)
     near = (
-        f"lower(concat(right(pieces[2 * i], {CONTEXT_CHARS}), ' ', left(pieces[2 * i + 2], {CONTEXT_CHARS})))"
+        f"lower(concat(right(_pii_pieces[2 * i], {CONTEXT_CHARS}), ' ', left(_pii_pieces[2 * i + 2], {CONTEXT_CHARS})))"
         f" rlike '\\\\b({words})'"
     )
     scored = (
-        f"transform(found, (m, i) -> named_struct('start', m.start, 'rank', {rank}, 'kind', '{kind}', 'end', m.end,"
-        f" 'score', round({base}D + if({near}, {CONTEXT_BONUS}D, 0D), 2), 'v', pieces[2 * i + 1]))"
+        f"transform(_pii_found, (m, i) -> named_struct('start', m.start, 'rank', {rank}, 'kind', '{kind}', 'end', m.end,"
+        f" 'score', round({base}D + if({near}, {CONTEXT_BONUS}D, 0D), 2), 'v', _pii_pieces[2 * i + 1]))"
     )
     confirmed = f"filter({scored}, m -> m.score >= {MIN_SCORE} and {check})"
     return (
-        frame.withColumn("pieces", F.when(F.contains(marked, F.lit(mark)), F.split(marked, mark)))
-        .withColumn("found", F.expr(_POSITIONS))
+        frame.withColumn("_pii_pieces", F.when(F.contains(marked, F.lit(mark)), F.split(marked, mark)))
+        .withColumn("_pii_found", F.expr(_POSITIONS))
         .withColumn(
-            f"_{kind}",
+            f"_pii_{kind}",
             F.expr(
                 f"coalesce(transform({confirmed}, m -> named_struct('start', m.start, 'rank', m.rank, 'kind', m.kind,"
                 " 'end', m.end, 'score', m.score)), array())"
             ),
         )
-        .drop("pieces", "found")
+        .drop("_pii_pieces", "_pii_found")
     )
 
 
-def find_pii(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The rows with ``spans``: an array of (start, rank, kind, end, score) in text order.
+def find_pii(docs: DataFrame, text: str = "text", out: str = "spans") -> DataFrame:
+    """The rows with ``out``: an array of (start, rank, kind, end, score) in text order.
 
     ``end`` is exclusive. Spans of one kind never overlap; spans of two kinds may. A null
     or empty text has no spans. Repeated rows are judged one by one. A column named
-    spans is replaced.
+    like ``out`` is replaced; names that begin with ``_pii_`` are kept for this module.
     """
     # U+0001 marks matches below, so it must not occur in the text itself.
-    out = docs.withColumn("_text", F.coalesce(F.replace(text, F.lit("\x01"), F.lit("\x02")), F.lit("")))
+    found = docs.withColumn("_pii_text", F.coalesce(F.replace(text, F.lit("\x01"), F.lit("\x02")), F.lit("")))
     for rank, kind in enumerate(KINDS):
-        out = _spans(out, kind, rank)
-    spans = F.array_sort(F.concat(*[F.col(f"_{kind}") for kind in KINDS]))
-    return out.withColumn("spans", spans).drop("_text", *[f"_{kind}" for kind in KINDS])
+        found = _spans(found, kind, rank)
+    spans = F.array_sort(F.concat(*[F.col(f"_pii_{kind}") for kind in KINDS]))
+    return found.withColumn(out, spans).drop("_pii_text", *[f"_pii_{kind}" for kind in KINDS])
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -129,13 +129,13 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     Rows without personal data keep their text, null texts included.
     """
     cut = f"""
-    aggregate(spans, named_struct('at', 0, 'out', ''),
+    aggregate(_pii_spans, named_struct('at', 0, 'out', ''),
       (s, m) -> named_struct('at', greatest(s.at, m.end), 'out', concat(s.out,
         substr(`{text}`, s.at + 1, greatest(m.start - s.at, 0)), '[', upper(m.kind), ']')),
       s -> concat(s.out, substr(`{text}`, s.at + 1)))
     """
-    found = find_pii(docs, text)
-    return found.withColumn(text, F.when(F.size("spans") > 0, F.expr(cut)).otherwise(F.col(text))).select(*docs.columns)
+    found = find_pii(docs, text, "_pii_spans")
+    return found.withColumn(text, F.when(F.size("_pii_spans") > 0, F.expr(cut)).otherwise(F.col(text))).select(*docs.columns)
 
 
 def span_list(spans: Column) -> Column:

@@ -95,13 +95,15 @@ def quality_score(model: QualityModel, text: Column | str) -> Column:
     return score(text)
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "quality") -> DataFrame:
-    """The rows of ``docs`` with ``score`` (replaced if it exists), after fitting on
+def score_quality(
+    docs: DataFrame, labelled: DataFrame, text: str = "text", label: str = "quality", out: str = "score"
+) -> DataFrame:
+    """The rows of ``docs`` with ``out`` (replaced if it exists), after fitting on
     ``labelled``. Each row is scored by its whole text alone. Without labels of both
     classes every row gets the neutral score."""
     ship_library(docs.sparkSession)
     try:
         model = fit_quality(labelled, text, label)
     except NothingToLearn:
-        return docs.withColumn("score", F.lit(NEUTRAL_SCORE))
-    return docs.withColumn("score", quality_score(model, text))
+        return docs.withColumn(out, F.lit(NEUTRAL_SCORE))
+    return docs.withColumn(out, quality_score(model, text))

@@ -84,12 +84,16 @@ def assign_shards(
     With ``slack`` 0 the row counts of two shards differ by one at most. A positive slack
     lets a shard hold that share more than the mean, and moves fewer rows as keys come
     and go. Rows that repeat a key are rows of their own on one spot of the ring; a null
-    key has a spot too. An empty table gives no rows. ``rows`` must not have columns
-    named shard, slot or starting with ``_ring``.
+    key has a spot too. An empty table gives no rows. Columns named shard or slot are
+    replaced.
     """
     spark = rows.sparkSession
+    kept = [c for c in rows.columns if c not in ("shard", "slot")]
+    # The caller's columns travel as one, so that their names cannot clash with those below.
+    packed = F.struct(*[F.col(f"`{c}`") for c in sorted(kept)]) if kept else F.lit(None)
+    rows = rows.select(F.col(key).alias("_ring_key"), packed.alias("_ring_row"))
     ring = _ring(spark, shards, replicas, cells)
-    spot = F.pmod(F.xxhash64(F.col(key)), F.lit(cells)).cast("int")
+    spot = F.pmod(F.xxhash64("_ring_key"), F.lit(cells)).cast("int")
     counts = rows.groupBy(spot.alias("cell")).agg(F.count("*").alias("n"))
     filled = ring.join(F.broadcast(counts), "cell", "left").fillna(0, ["n"])
 
@@ -129,7 +133,7 @@ def assign_shards(
         F.col("arc").alias("_ring_arc"),
         F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_ring_before"),
     )
-    in_cell = Window.partitionBy("_ring_cell").orderBy(F.xxhash64(key), *sorted(rows.columns))
+    in_cell = Window.partitionBy("_ring_cell").orderBy(F.xxhash64("_ring_key"), "_ring_row")
     ranked = (
         rows.withColumn("_ring_cell", spot)
         .withColumn("_ring_rank", F.row_number().over(in_cell) - 1)
@@ -138,5 +142,5 @@ def assign_shards(
     )
     placed = ranked.join(F.broadcast(places), "_ring_arc").where(F.col("_ring_rank").between(F.col("first"), F.col("last")))
     return placed.select(
-        *rows.columns, "shard", (F.col("_ring_slot") + F.col("_ring_rank") - F.col("first")).alias("slot")
+        *[F.col("_ring_row")[c].alias(c) for c in kept], "shard", (F.col("_ring_slot") + F.col("_ring_rank") - F.col("first")).alias("slot")
     )

@@ -7,6 +7,7 @@ import string
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quotelake.llm import (
@@ -233,3 +234,39 @@ def test_without_labels_or_documents_there_is_still_a_result(spark, table, tmp_p
     }.items():
         table([], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_ids_are_those_of_the_published_tokenizer():
+    folder = os.environ["TOKENIZER_DIR"]
+    published = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = [FOX, "<|endoftext|>", "a <|endoftext|>b  c<|endoftext|>", "<|end", " é\n\n x ", "", "don't  stop"]
+    got = encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))(texts)
+    assert [g.tolist() for g in got] == [e.ids for e in published.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_near_duplicates_without_ids_are_linked(table):
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join(words[:-1] + ["other"])
+    docs = table([(None, " ".join(words), "x"), (None, near, "x"), (None, "something else", "x"), (4, near, "x")], "doc_id bigint, text string, row string")
+    got = jaccard_join.similar_documents(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_links"], r["n_copies"]) for r in got) == [(0, 0, 1), (0, 2, 1), (0, 2, 2), (4, 2, 2)]
+
+
+def test_columns_with_names_of_the_outputs_do_not_clash(spark, table, tmp_path):
+    rows = table([(i, "x", 7, 8, 9) for i in range(50)], "id bigint, first string, shard int, slot int, cell int")
+    got = shard_ring.assign_shards(rows, "id", 5)
+    assert got.columns == ["id", "first", "cell", "shard", "slot"] and {r["cell"] for r in got.collect()} == {9}
+    by_shard = table([(i % 3,) for i in range(50)], "shard int")
+    assert shard_ring.assign_shards(by_shard, "shard", 5).groupBy("shard").count().count() == 5
+
+    names = ("found", "pieces", "spans", "score", "_row", "_text", "class_id", "row", "n_hit")
+    docs = table([(1, f"write to a@b.example.com {FOX}", *names)], "doc_id bigint, text string, " + ", ".join(f"{n} string" for n in names))
+    assert [len(r["spans"]) for r in pii.find_pii(docs).collect()] == [1]
+    table([(2, "nothing")], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    table([(1, 1)], "doc_id int, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = docs.withColumn("n_chars", F.length("text"))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, str(tmp_path))
+        kept = docs.collect()
+        assert [tuple(r[n] for n in names) for r in kept] == [names]
+    assert kept[0]["text"].startswith("write to [EMAIL] the")
