@@ -17,35 +17,45 @@ from quotelake.sources.tables import table_path
 REJECT_BELOW = 0.5
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """The rows with a number of their own, ``_row``, since ids can be null or repeated.
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of the caller has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number of their own, since ids can be null or repeated, and its name.
     They are written, so that a row has the same number whenever it is read."""
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    row = _free_name(docs, "_row")
+    return written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject. It learns from the labels;
     labelled documents are judged by their text like all others."""
     labelled = quality.training_rows(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return quality.score_quality(docs, labelled).where(F.col("score") >= REJECT_BELOW).select(docs.columns)
+    score = _free_name(docs, "_score")
+    return quality.score_quality(docs, labelled, out=score).where(F.col(score) >= REJECT_BELOW).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near duplicates. One
     without an id stays only if no document of its group has any."""
-    rows = _numbered(docs)
-    groups = jaccard_join.similar_documents(rows, doc_id="_row").select("_row", "class_id")
+    rows, row = _numbered(docs)
+    ids = rows.select("doc_id", F.col(row).alias("_row"))
+    groups = jaccard_join.similar_documents(rows, doc_id=row).select(F.col(row).alias("_row"), "class_id")
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("class_id").agg(smallest).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(docs.columns)
+    first = groups.join(ids, "_row").groupBy("class_id").agg(smallest).select(F.col("first._row").alias(row))
+    return rows.join(first, row, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of ten words that a benchmark item also has."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    rows = _numbered(docs)
-    hit = decontamination.contamination(rows, items, doc_id="_row").where("n_hit > 0").select(F.col("doc").alias("_row"))
-    return rows.join(hit, "_row", "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    hit = decontamination.contamination(rows, items, doc_id=row).where("n_hit > 0").select(F.col("doc").alias(row))
+    return rows.join(hit, row, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
