@@ -4,8 +4,10 @@ Two words one edit apart share most of their bigrams. Bigrams are ordered from r
 common, and the first three of a word are its prefix. Of these, two that do not overlap are
 its pivots; one edit destroys one of them at most. So of two near words, the one whose prefix
 ends earlier in that order has a pivot that also lies in the other's prefix, at the same
-place or one further. That makes candidates by an equality join on rare bigrams, places and
-word lengths; each pair is then verified.
+place or one beside it. An edit after the first pivot leaves all letters up to its end as
+they are, and any other edit leaves all letters from the second pivot on. Of the rest of the
+word, one half stays too. So candidates come from an equality join on word length, place and
+those letters; each pair is then verified.
 """
 
 from __future__ import annotations
@@ -17,9 +19,8 @@ from quotelake.llm.words import fold_case
 from quotelake.session import written
 
 LETTERS = "[A-Za-z\\u00C0-\\u00FF]+"
-# Word length and place of a shared bigram, against those in the word with the pivot: another
-# letter, a letter more and a letter less, each after or before the bigram.
-_SHIFTS = [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)]
+# How much longer the other word is, for another letter, a letter more and a letter less.
+_EDITS = (0, 1, -1)
 
 
 def count_words(docs: DataFrame, text: str = "text", least_letters: int = 5, least_count: int = 3) -> DataFrame:
@@ -63,16 +64,31 @@ def near_words(words: DataFrame) -> DataFrame:
     grams = written(_grams(words).select("word", F.length("word").alias("letters"), "grams", third.alias("last")), "grams")
     # A bigram that occurs again after the third place counts as in the prefix.
     in_prefix = F.filter("grams", lambda g: F.struct(g["common"].alias("common"), g["gram"].alias("gram")) <= F.col("last"))
-    index = grams.select(F.col("word").alias("other"), "letters", F.col("last").alias("other_last"), F.explode(in_prefix).alias("g"))
-    index = index.select("other", "letters", "other_last", "g.gram", "g.at")
-    pivots = grams.select("word", "letters", "last", F.explode(_pivots(F.slice("grams", 1, 3))).alias("g"))
-    shifts = F.explode(F.array(*[F.struct(F.lit(a).alias("letters"), F.lit(b).alias("at")) for a, b in _SHIFTS]))
-    probes = pivots.select("word", "letters", "last", "g", shifts.alias("s")).select(
-        "word", "last", "g.gram", (F.col("letters") + F.col("s.letters")).alias("letters"), (F.col("g.at") + F.col("s.at")).alias("at")
+
+    def keys(g: Column, before: bool, longer: int) -> list[Column]:
+        """Keys of a bigram after which (``before``) or ahead of which the edit lies. They are
+        made of the letters that stay, and of the other word's length and its bigram's place."""
+        letters, at = F.col("letters") + longer, g["at"] + (0 if before else longer)
+        rest = letters - at - 2 if before else at
+        half = F.greatest(F.floor((rest - 1) / 2).cast("int"), F.lit(0))
+        if before:
+            stays, halves = F.substring("word", F.lit(1), at + 2), (F.substring("word", at + 3, half), F.right(F.col("word"), half))
+        else:
+            stays = F.substring("word", g["at"] + 1, F.col("letters"))
+            halves = (F.substring("word", F.lit(1), half), F.substring("word", g["at"] + 1 - half, half))
+        return [F.xxhash64(letters, at, F.lit(before), F.lit(i), stays, part) for i, part in enumerate(halves)]
+
+    g = F.col("g")
+    index = grams.select("word", "letters", F.explode(in_prefix).alias("g")).select(
+        F.col("word").alias("other"), F.explode(F.array(*keys(g, True, 0), *keys(g, False, 0))).alias("key")
+    )
+    pivots = grams.select("word", "letters", _pivots(F.slice("grams", 1, 3)).alias("g"))
+    probes = pivots.select(
+        "word", F.explode(F.array(*[k for i, before in enumerate((True, False)) for n in _EDITS for k in keys(g[i], before, n)])).alias("key")
     )
     found = (
-        probes.join(index, ["gram", "letters", "at"])
-        .where((F.col("last") <= F.col("other_last")) & (F.levenshtein("word", "other", 1) == 1))
+        probes.join(index, "key")
+        .where((F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1))
         .select(F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other"))
         .distinct()
     )
