@@ -24,7 +24,7 @@ from quotelake.sources.topics import Topic, read_topic_stream
 from quotelake.streaming import tables as LT
 from quotelake.streaming.flush import FlushStep
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
-from quotelake.streaming.minute_bars import MinuteBarStep
+from quotelake.streaming.minute_bars import MinuteBarStream
 from quotelake.streaming.replay import replay_report, replay_topic
 from quotelake.streaming.state import TickChangeStep
 
@@ -170,7 +170,7 @@ def stream_heavy_symbols(spark: SparkSession, root: str, min_share: float = 0.01
 def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """One-minute bars from the tick stream with a ten-minute allowance for late ticks."""
     base = run_folder(spark, "stream_minute_bars")
-    step = MinuteBarStep(spark, f"{base}/bars")
+    step = MinuteBarStream(spark, f"{base}/bars")
     stream = valid_ticks(read_topic_stream(spark, _topic(root, "tick_feed")))
     query = (
         stream.writeStream.foreachBatch(step)
@@ -179,7 +179,7 @@ def stream_minute_bars(spark: SparkSession, root: str) -> DataFrame:
         .start()
     )
     _await(query)
-    step.flush()
+    step.close_minutes()
     return step.result()
 
 

@@ -91,6 +91,11 @@ def _ohlcv(group: list[Column | str], with_ticks: bool = True) -> tuple[list[Col
     return group, aggs
 
 
+def ohlcv_aggregates() -> list[Column]:
+    """Open, high, low, close, volume and number of ticks, in tick order."""
+    return _ohlcv([])[1]
+
+
 def ticks_daily_bars(ticks: DataFrame) -> DataFrame:
     """One OHLCV bar per symbol and tick date; open/close follow tick order."""
     group, aggs = _ohlcv(["symbol", F.to_date("timestamp").alias("date")])

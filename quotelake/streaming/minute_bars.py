@@ -1,154 +1,86 @@
 """One-minute bars from the live tick stream with a ten-minute lateness allowance.
 
-A valid tick counts unless its time is more than ``allowance`` before the newest tick
-time of any symbol that arrived before it. Spark's own watermark advances only
-between micro-batches, so its drops depend on batch sizes; this step applies the rule
-per record in arrival order instead, inside ``foreachBatch``:
-
-* the newest time seen so far is carried between micro-batches in a one-row state
-  table, and inside a batch the prior maximum comes from a running maximum over
-  arrival order bucketed by second (``operators.sequence``), never a single-partition
-  scan of the batch;
-* minutes still open are carried as partial bars (with their order keys) in a state
-  table; a minute is emitted once, when it ended more than ``allowance`` before the
-  newest time seen, or when the input ends.
-
-State and output of batch ``n`` are written under ``batch=n`` and read from batch
-``n - 1``, so a replayed micro-batch rewrites the same files: exactly once. The minutes
-emitted at the end of input are kept apart under the batch they followed. If the stream
-goes on later, they no longer count, and each minute still appears once.
+A valid tick counts unless its time is more than ``allowance`` before the newest tick time
+of any symbol that arrived before it. Spark's watermark moves only between micro-batches,
+so with it alone the dropped ticks would depend on batch sizes. Therefore two streams run:
+
+* the first applies the rule to every tick in arrival order and writes the ticks that count.
+  It carries one value, the newest time so far;
+* the second reads those ticks into Spark's own windowed aggregation. No tick that counts is
+  behind its watermark, so it drops none and emits each minute once, when it has closed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quotelake.functions.times import truncate_wall_clock, utc_micros
+from quotelake.functions.times import ntz_to_instant, utc_micros, utc_wall_clock
 from quotelake.operators.sequence import prior_maximum
-from quotelake.operators.ticks import TICK_ORDER
+from quotelake.operators.ticks import ARRIVAL_ORDER, minute_bars, ohlcv_aggregates
+from quotelake.session import exists
+from quotelake.sinks.keyed_table import read_keyed_table, upsert_writer
 
-_PARTIAL = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("minute", T.TimestampNTZType()),
-        T.StructField("_open", T.StructType([T.StructField("k", T.StructType([T.StructField(c, t) for c, t in (("timestamp", T.TimestampNTZType()), ("partition", T.IntegerType()), ("offset", T.LongType()))])), T.StructField("price", T.DoubleType())])),
-        T.StructField("_close", T.StructType([T.StructField("k", T.StructType([T.StructField(c, t) for c, t in (("timestamp", T.TimestampNTZType()), ("partition", T.IntegerType()), ("offset", T.LongType()))])), T.StructField("price", T.DoubleType())])),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("volume", T.LongType()),
-        T.StructField("ticks", T.LongType()),
-    ]
+_TICKS = "symbol string, timestamp timestamp_ntz, partition int, offset bigint, price double, volume bigint"
+_BARS = (
+    "symbol string, minute timestamp_ntz, open double, high double, low double, close double, volume bigint, ticks bigint"
 )
-BAR_COLUMNS = ["symbol", "minute", "open", "high", "low", "close", "volume", "ticks"]
-
-
-def _partials(ticks: DataFrame) -> DataFrame:
-    key = F.struct(*[F.col(c) for c in TICK_ORDER])
-    return ticks.groupBy("symbol", truncate_wall_clock(F.col("timestamp"), "minute").alias("minute")).agg(
-        F.min(F.struct(key.alias("k"), F.col("price"))).alias("_open"),
-        F.max(F.struct(key.alias("k"), F.col("price"))).alias("_close"),
-        F.max("price").alias("high"),
-        F.min("price").alias("low"),
-        F.sum("volume").alias("volume"),
-        F.count(F.lit(1)).alias("ticks"),
-    )
 
 
-def _merge(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("symbol", "minute").agg(
-        F.min("_open").alias("_open"),
-        F.max("_close").alias("_close"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("volume").alias("volume"),
-        F.sum("ticks").alias("ticks"),
-    )
+class MinuteBarStream:
+    """Minute bars under ``folder``, which belongs to the checkpoint of the tick stream.
 
-
-def _finish(partials: DataFrame) -> DataFrame:
-    return partials.select(
-        "symbol", "minute", F.col("_open.price").alias("open"), "high", "low", F.col("_close.price").alias("close"),
-        F.col("volume").cast("bigint"), F.col("ticks").cast("bigint"),
-    )
-
-
-class MinuteBarStep:
-    """The ``foreachBatch`` function of the stream and its ``state`` and ``out`` folders."""
+    An instance is the ``foreachBatch`` function of a stream of valid ticks. ``close_minutes``
+    then brings the bars up to date.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, allowance_minutes: int = 10):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.allowance_us = allowance_minutes * 60 * 1_000_000
-
-    def _fs_ids(self, sub: str) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{sub}")
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(path)]
-        return sorted(int(n.split("=")[1]) for n in names if n.startswith("batch=") and n.split("=")[1].isdigit())
-
-    def _state_before(self, batch_id: int) -> tuple[int | None, DataFrame]:
-        earlier = [b for b in self._fs_ids("state") if b < batch_id]
-        if not earlier:
-            return None, self.spark.createDataFrame([], _PARTIAL)
-        path = f"{self.folder}/state/batch={earlier[-1]:012d}"
-        mark = self.spark.read.parquet(f"{path}/mark").first()["max_ts_us"]
-        return mark, self.spark.read.schema(_PARTIAL).parquet(f"{path}/open")
+        self.spark, self.folder, self.allowance = spark, folder.rstrip("/"), allowance_minutes
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()  # read by three actions below; the messages are parsed once
+        """Write the ticks that count, once for each micro-batch."""
+        if exists(self.spark, f"{self.folder}/ticks/batch={batch_id:012d}/_SUCCESS"):
+            return
+        newest = None
+        if batch_id:
+            newest = read_keyed_table(self.spark, f"{self.folder}/newest", ["market"], before=batch_id).first()["us"]
+        ticks = batch.withColumns({"_us": utc_micros(F.col("timestamp")), "market": F.lit(0)}).persist()
         try:
-            self._step(batch, batch_id)
+            # The whole market is one sequence; it is cut by second of arrival, so that one
+            # task sees a row for each second at most.
+            prior = F.greatest("_prior", F.lit(newest).cast("bigint"))
+            on_time = prior_maximum(ticks, ["market"], ARRIVAL_ORDER, "_us", "_prior", bucket_unit="second").where(
+                prior.isNull() | (F.col("_us") >= prior - self.allowance * 60_000_000)
+            )
+            latest = ticks.agg(F.greatest(F.max("_us"), F.lit(newest).cast("bigint")).alias("us"))
+            upsert_writer(f"{self.folder}/newest")(latest.withColumn("market", F.lit(0)), batch_id)
+            upsert_writer(f"{self.folder}/ticks")(on_time.select("symbol", "timestamp", *ARRIVAL_ORDER[1:], "price", "volume"), batch_id)
         finally:
-            batch.unpersist()
-
-    def _step(self, batch: DataFrame, batch_id: int) -> None:
-        carried, open_ = self._state_before(batch_id)
-        ticks = batch.withColumns({"_ts_us": utc_micros(F.col("timestamp")), "_g": F.lit(0)})
-        # One key for the whole market: bucket by arrival second so no task holds more
-        # than one second of a micro-batch; the per-second maxima are tiny.
-        with_prior = prior_maximum(
-            ticks, ["_g"], ["broker_time", "partition", "offset"], "_ts_us", "_prior", bucket_unit="second"
+            ticks.unpersist()
+
+    def close_minutes(self) -> None:
+        """Emit every minute that has closed since the last call, and stop when caught up."""
+        ticks = self.spark.readStream.schema(_TICKS).parquet(f"{self.folder}/ticks")
+        timed = ticks.withColumn("at", ntz_to_instant(F.col("timestamp"))).withWatermark("at", f"{self.allowance} minutes")
+        bars = timed.groupBy("symbol", F.window("at", "1 minute")).agg(*ohlcv_aggregates())
+        query = (
+            bars.withColumn("minute", utc_wall_clock(F.col("window.start")))
+            .drop("window")
+            .writeStream.format("parquet")
+            .option("path", f"{self.folder}/closed")
+            .option("checkpointLocation", f"{self.folder}/closing")
+            .trigger(availableNow=True)
+            .start()
         )
-        prior = F.greatest(F.col("_prior"), F.lit(carried)) if carried is not None else F.col("_prior")
-        counted = with_prior.where(prior.isNull() | (F.col("_ts_us") >= prior - F.lit(self.allowance_us)))
-        merged = _merge(open_.unionByName(_partials(counted)))
-        batch_max = batch.select(F.max(utc_micros(F.col("timestamp")))).first()[0]
-        seen = [x for x in (carried, batch_max) if x is not None]
-        newest = max(seen) if seen else None
-        state = f"{self.folder}/state/batch={batch_id:012d}"
-        if newest is not None:
-            closed = utc_micros(F.col("minute")) + F.lit(60_000_000) < F.lit(newest - self.allowance_us)
-            merged.where(closed).transform(_finish).write.mode("overwrite").parquet(
-                f"{self.folder}/out/batch={batch_id:012d}"
-            )
-            merged.where(~closed).write.mode("overwrite").parquet(f"{state}/open")
-        else:
-            merged.write.mode("overwrite").parquet(f"{state}/open")
-        self.spark.createDataFrame([(newest,)], "max_ts_us bigint").write.mode("overwrite").parquet(f"{state}/mark")
-
-    def flush(self) -> None:
-        """End of input: emit every minute still open."""
-        ids = self._fs_ids("state")
-        if not ids:
-            return
-        _, open_ = self._state_before(ids[-1] + 1)
-        open_.transform(_finish).write.mode("overwrite").parquet(f"{self.folder}/final/batch={ids[-1]:012d}")
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
 
     def result(self) -> DataFrame:
-        """Every emitted minute bar, each minute once."""
-        folders = [f"{self.folder}/out/batch={b:012d}" for b in self._fs_ids("out")]
-        last = self._fs_ids("state")[-1:]
-        folders += [f"{self.folder}/final/batch={b:012d}" for b in self._fs_ids("final") if b in last]
-        if not folders:
-            return self.spark.createDataFrame([], _BAR_SCHEMA)
-        return self.spark.read.schema(_BAR_SCHEMA).parquet(*folders)
-
-
-_BAR_SCHEMA = (
-    "symbol string, minute timestamp_ntz, open double, high double, low double, close double, volume bigint, ticks bigint"
-)
+        """The bars of all closed minutes and, as the input ends here, of those still open."""
+        closed = self.spark.read.schema(_BARS).parquet(f"{self.folder}/closed")
+        last = closed.agg(F.max(utc_micros(F.col("minute")))).first()[0]
+        ticks = self.spark.read.schema(_TICKS).parquet(f"{self.folder}/ticks")
+        # Minutes close in order, for all symbols at once.
+        still_open = ticks if last is None else ticks.where(utc_micros(F.col("timestamp")) >= last + 60_000_000)
+        return closed.unionByName(minute_bars(still_open))

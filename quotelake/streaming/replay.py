@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas as S
 from quotelake.functions.times import ntz_to_instant, truncate_wall_clock, utc_instant_literal, utc_wall_clock
 from quotelake.operators.messages import classify
+from quotelake.session import exists
 from quotelake.sources.topics import Topic, read_topic, read_topic_stream
 
 POSITION = ["topic", "partition"]
@@ -40,8 +41,10 @@ def _stream_from(spark: SparkSession, topic: Topic, start: str | dt.datetime, fo
         at = {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": "latest"}
         return read_topic_stream(spark, replace(topic, options=topic.options | at))
     # Kept beside the checkpoint, so that a restart goes on from the same start.
+    # A broken first attempt has no success marker and is written again.
     starts = f"{folder}/starts"
-    first_offsets(read_topic(spark, topic), start).coalesce(1).write.mode("ignore").parquet(starts)
+    if not exists(spark, f"{starts}/_SUCCESS"):
+        first_offsets(read_topic(spark, topic), start).coalesce(1).write.mode("overwrite").parquet(starts)
     stream = read_topic_stream(spark, topic).join(spark.read.parquet(starts), POSITION, "left")
     return stream.where(F.col("offset") >= F.coalesce("first", F.lit(0)))
 

@@ -20,7 +20,7 @@ from quotelake.sinks.keyed_table import create_bar_table, merge_bar_run, read_ke
 from quotelake.sinks.lake import read_landed_bars, read_landed_ticks
 from quotelake.sources.topics import Topic, as_messages, kafka_stream_options, publish, read_topic_stream
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
-from quotelake.streaming.minute_bars import MinuteBarStep
+from quotelake.streaming.minute_bars import MinuteBarStream
 from quotelake.streaming.state import TickChangeStep
 
 
@@ -145,14 +145,14 @@ def test_ticks_of_any_year_get_a_row(spark, folder):
 
 
 def test_minutes_appear_once_when_a_flushed_stream_goes_on(spark, folder):
-    step = MinuteBarStep(spark, folder)
+    step = MinuteBarStream(spark, folder)
     first = TK.valid_ticks(feed(spark, [tick("A", 1.0, "2025-12-01T14:30:00"), tick("A", 2.0, "2025-12-01T14:31:00")]))
     more = TK.valid_ticks(feed(spark, [tick("A", 3.0, "2025-12-01T14:31:30")], first_offset=2))
     step(first, 0)
-    step.flush()
+    step.close_minutes()
     assert sorted((r.minute.minute, r.close) for r in step.result().collect()) == [(30, 1.0), (31, 2.0)]
     step(more, 1)
-    step.flush()
+    step.close_minutes()
     assert sorted((r.minute.minute, r.close, r.ticks) for r in step.result().collect()) == [(30, 1.0, 1), (31, 3.0, 2)]
 
 

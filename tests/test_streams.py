@@ -23,7 +23,7 @@ from quotelake.sources.tables import read_table
 from quotelake.sources.topics import Topic, as_messages, publish, read_topic_stream
 from quotelake.streaming import tables as LT
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
-from quotelake.streaming.minute_bars import MinuteBarStep
+from quotelake.streaming.minute_bars import MinuteBarStream
 from quotelake.streaming.state import TickChangeStep
 
 
@@ -261,7 +261,7 @@ def brute_minute_bars(valid: pd.DataFrame, allowance=pd.Timedelta(minutes=10)) -
 def test_stream_minute_bars_match_brute_force(spark, sf0001):
     feed = read_table(spark, sf0001, "tick_feed")
     base, topic_dir, names, _ = _staged_topic(spark, feed, parts=4)
-    step = MinuteBarStep(spark, os.path.join(base, "bars"))
+    step = MinuteBarStream(spark, os.path.join(base, "bars"))
 
     def run_once():
         stream = TK.valid_ticks(read_topic_stream(spark, Topic("t", topic_dir), max_files_per_trigger=1))
@@ -271,7 +271,7 @@ def test_stream_minute_bars_match_brute_force(spark, sf0001):
     run_once()
     _release(base, names, len(names))
     run_once()
-    step.flush()
+    step.close_minutes()
     got = step.result().toPandas().set_index(["symbol", "minute"]).sort_index()
     expected = brute_minute_bars(TK.valid_ticks(feed).toPandas()).sort_index()
     assert len(got) == len(expected)
