@@ -3,10 +3,13 @@ raw zone without repeats, checks of the quote vendor, and indicators on clean cl
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.jobs import bars as bar_jobs
+from quotelake.jobs import returns as return_jobs
 from quotelake.jobs import ticks as tick_jobs
 from quotelake.operators import bar_history as H
 from quotelake.operators import indicators as I
@@ -15,11 +18,15 @@ from quotelake.operators.messages import decode_bars
 from quotelake.operators.quote_checks import check_quotes
 from quotelake.operators.quote_checks import quote_staleness as _quote_staleness
 from quotelake.operators.quotes import parse_quotes
+from quotelake.operators.returns import split_audit as _split_audit
 from quotelake.operators.ticks import ticks_daily_bars, valid_ticks
+from quotelake.operators.upsert import bar_candidates
+from quotelake.plans.daily_run import BAR_TOPIC, heal_bar_table
 from quotelake.session import run_folder, written
 from quotelake.sinks.lake import read_repaired_zone, write_repaired_zone
 from quotelake.sources.raw_zone import read_raw_bars
 from quotelake.sources.tables import read_table, spread
+from quotelake.sources.topics import Topic
 
 
 def _feed(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,6 +56,29 @@ def raw_zone_repair(spark: SparkSession, root: str) -> DataFrame:
     return read_repaired_zone(spark, zone)
 
 
+def missed_bar_backfill(
+    spark: SparkSession, root: str, run_time: dt.datetime = dt.datetime(2026, 1, 2, 6)
+) -> DataFrame:
+    """Daily bars that never reached the feed, published from the vendor history and merged
+    into the keyed bar table. Returns the published bars."""
+    base = run_folder(spark, "missed_bars")
+    candidates = bar_candidates(decode_bars(_feed(spark, root, "bar_feed")))
+    candidates.write.partitionBy("date").parquet(f"{base}/bars")
+    return heal_bar_table(
+        f"{base}/bars",
+        spark.read.schema(candidates.schema).parquet(f"{base}/bars"),
+        normalize_bars(_feed(spark, root, "vendor_history")),
+        read_table(spark, root, "watchlist"),
+        Topic(BAR_TOPIC, f"{base}/topic"),
+        run_time,
+    )
+
+
+def split_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded splits without the price jump they should cause, and jumps without a split."""
+    return _split_audit(_feed(spark, root, "vendor_history"))
+
+
 def quote_staleness(spark: SparkSession, root: str) -> DataFrame:
     """How old each symbol's newest quote response is at the end of every session hour."""
     return _quote_staleness(_feed(spark, root, "quote_responses"))
@@ -184,3 +214,41 @@ SELECT f.name AS symbol, any_value(f.days) AS days, any_value(f.growth) AS growt
 FROM falls f JOIN topped t ON t.name IS NOT DISTINCT FROM f.name LEFT JOIN troughs r ON r.name IS NOT DISTINCT FROM f.name
 GROUP BY f.name
 """
+
+
+_SOUND = "low > 0 AND open BETWEEN low AND high AND close BETWEEN low AND high"
+
+MISSED_BARS_SQL = f"""
+WITH feed AS ({bar_jobs.LATEST_BARS_SQL}), vendor AS (
+  SELECT symbol, date, {{'open': open, 'high': high, 'low': low, 'close': close, 'volume': volume}} AS bar
+  FROM ({bar_jobs.NORMALIZED_BARS_SQL}) WHERE {_SOUND} AND symbol IN (SELECT symbol FROM watchlist)
+), days AS (
+  SELECT symbol, date, any_value(bar) AS bar FROM vendor
+  WHERE date BETWEEN (SELECT min(date) FROM feed) AND (SELECT max(date) FROM feed)
+  GROUP BY symbol, date HAVING count(DISTINCT bar) = 1
+)
+SELECT date, symbol, bar.open AS open, bar.high AS high, bar.low AS low, bar.close AS close, bar.volume AS volume,
+  TIMESTAMP '2026-01-02 06:00:00' AS ingestion_time2, '20260102060000' AS batch_id, DATE '2026-01-02' AS batch_date
+FROM days WHERE (symbol, date) NOT IN (SELECT (upper(trim(symbol)), date) FROM feed WHERE {_SOUND})
+"""
+
+SPLIT_AUDIT_SQL = f"""
+WITH closes AS (SELECT symbol, date, close FROM ({return_jobs.DAILY_RETURNS_SQL})), splits AS (
+  SELECT upper(trim(symbol)) AS symbol, CAST(timezone('America/New_York', Date) AS DATE) AS date, max(Stock_Splits) AS split
+  FROM vendor_history WHERE Date IS NOT NULL AND Stock_Splits > 0 AND NOT isnan(Stock_Splits) GROUP BY ALL
+), pairs AS (
+  SELECT symbol, lag(date) OVER w AS prev_date, date, lag(close) OVER w AS prev_close, close
+  FROM closes WHERE close > 0 WINDOW w AS (PARTITION BY symbol ORDER BY date)
+), checked AS (
+  SELECT p.*, prev_close / close AS price_ratio, coalesce((
+    SELECT product(split) FROM splits s WHERE s.symbol = p.symbol AND s.date > p.prev_date AND s.date <= p.date), 1.0) AS recorded
+  FROM pairs p WHERE prev_date IS NOT NULL
+), far AS (
+  SELECT *, greatest(price_ratio, recorded) / least(price_ratio, recorded) AS off, greatest(price_ratio, 1) / least(price_ratio, 1) AS moved
+  FROM checked
+)
+SELECT symbol, prev_date, date, prev_close, close, price_ratio, recorded,
+  CASE WHEN recorded = 1 THEN 'unrecorded' WHEN off > 1.25 AND moved > 1.25 THEN 'mismatch'
+    WHEN off <= moved THEN 'confirmed' ELSE 'no_jump' END AS finding
+FROM far WHERE recorded <> 1 OR moved >= 1.75
+"""

@@ -85,6 +85,21 @@ def master_bars(feed: DataFrame, vendor: DataFrame, ticks: DataFrame) -> DataFra
     return best.select("symbol", "date", "best.source", *[f"best.bar.{c}" for c in BAR], "usable_sources")
 
 
+def missed_bars(latest: DataFrame, vendor: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Usable vendor bars of watchlist symbols for days on which the feed has no usable bar.
+
+    ``latest`` is the keyed bar table of the feed, ``vendor`` are normalised vendor bars. Only
+    days within the feed's span count, and none on which usable vendor bars differ.
+    """
+    first, last = latest.agg(F.min("date"), F.max("date")).first()
+    here = latest.where(_usable()).select(F.upper(F.trim("symbol")).alias("symbol"), "date").distinct()
+    listed = vendor.where(F.col("date").between(F.lit(first), F.lit(last)) & _usable()).join(watchlist.select("symbol"), "symbol", "left_semi")
+    bar = F.struct(*BAR)
+    days = listed.groupBy("symbol", "date").agg(F.min(bar).alias("bar"), F.max(bar).alias("other"))
+    agreed = days.where(F.col("bar").eqNullSafe(F.col("other")))
+    return agreed.join(here, ["symbol", "date"], "left_anti").select("date", "symbol", "bar.*")
+
+
 def repair_raw_bars(raw: DataFrame) -> DataFrame:
     """Every bar of the raw zone once, with the number of its landed rows and files.
 

@@ -10,7 +10,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,47 @@ def daily_returns(history: DataFrame) -> DataFrame:
     )
 
 
+def _distance(a: Column | str, b: Column | str) -> Column:
+    """How many times larger the larger of two ratios is."""
+    return F.greatest(a, b) / F.least(a, b)
+
+
+def split_audit(history: DataFrame, jump: float = 1.75, tolerance: float = 1.25) -> DataFrame:
+    """Recorded splits and large price jumps, each checked against the other.
+
+    Closes of neighbouring days with a price are compared; splits recorded on days without
+    one count for the next day that has one. ``finding`` is ``confirmed`` (the price moved as
+    recorded), ``no_jump`` (the prices were adjusted already), ``mismatch`` (it moved in
+    another way) or ``unrecorded`` (it moved by ``jump`` times or more without a split).
+    """
+    bars = normalize_bars(history, keep_splits=True).where(F.col("date").isNotNull())
+    split = F.when((F.col("Stock_Splits") > 0) & ~F.isnan("Stock_Splits"), F.col("Stock_Splits"))
+    days = bars.groupBy("symbol", "date").agg(
+        F.when(F.min("close") == F.max("close"), F.max("close")).alias("close"), F.max(split).alias("split")
+    )
+    in_time = Window.partitionBy("symbol").orderBy("date")
+    priced = F.coalesce(F.col("close") > 0, F.lit(False))
+    spans = days.withColumn("span", F.count_if(priced).over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
+    recorded = F.coalesce(F.product("split").over(Window.partitionBy("symbol", "span")), F.lit(1.0))
+    pairs = (
+        spans.withColumn("recorded", recorded)
+        .where(priced)
+        .withColumns({"prev_date": F.lag("date").over(in_time), "prev_close": F.lag("close").over(in_time)})
+        .where(F.col("prev_date").isNotNull())
+        .withColumn("price_ratio", F.col("prev_close") / F.col("close"))
+    )
+    from_split, from_none = _distance("price_ratio", "recorded"), _distance("price_ratio", F.lit(1.0))
+    finding = (
+        F.when(F.col("recorded") == 1, "unrecorded")
+        .when((from_split > tolerance) & (from_none > tolerance), "mismatch")
+        .when(from_split <= from_none, "confirmed")
+        .otherwise("no_jump")
+    )
+    return pairs.where((F.col("recorded") != 1) | (from_none >= jump)).select(
+        "symbol", "prev_date", "date", "prev_close", "close", "price_ratio", "recorded", finding.alias("finding")
+    )
+
+
 def split_adjusted_history(history: DataFrame) -> DataFrame:
     """Every bar restated in today's share terms: prices divided and volume multiplied
     by the product of the symbol's later splits."""

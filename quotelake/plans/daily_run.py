@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from quotelake import schemas as S
 from quotelake.operators import bars as B
 from quotelake.operators import metrics as M
-from quotelake.operators.messages import BAR, encode, published
+from quotelake.functions.times import wall_clock_literal
+from quotelake.operators.bar_history import missed_bars
+from quotelake.operators.messages import BAR, decode_bars, encode, published
+from quotelake.operators.upsert import bar_candidates, finish_bar_table
+from quotelake.session import written
 from quotelake.sinks import lake
+from quotelake.sinks.keyed_table import merge_bar_run
 from quotelake.sources import raw_zone
 from quotelake.sources.topics import Topic, as_messages, publish, read_topic
 from quotelake.streaming.landing import Landing, land_bars
@@ -136,3 +141,20 @@ def run_day(
     if not daily_metrics_for_day(zone_rows, folders.processed, ingest_day):
         return empty_metrics(spark)
     return read_run_metrics(spark, folders.processed, ingest_day)
+
+
+def heal_bar_table(
+    table: str, stored: DataFrame, vendor: DataFrame, watchlist: DataFrame, topic: Topic, run_time: dt.datetime
+) -> DataFrame:
+    """Publish the vendor bars that the stored bar table lacks, merge them into it and return them.
+
+    ``stored`` are the table's candidates at ``table``. If ``run_time`` is later than every
+    stamp in the table, a second run finds nothing to publish.
+    """
+    missed = B.stamp_batch(missed_bars(finish_bar_table(stored), vendor, watchlist), run_time)
+    missed = written(missed.select(*S.STAMPED_BAR_COLUMNS), "missed")
+    publish(as_messages(bar_messages(missed), topic.name, run_time), topic)
+    if days := [r["date"] for r in missed.select("date").distinct().collect()]:
+        run = decode_bars(read_topic(missed.sparkSession, topic)).where(F.col("ingestion_time2") == wall_clock_literal(run_time))
+        merge_bar_run(table, bar_candidates(run), days)
+    return missed

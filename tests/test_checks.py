@@ -12,9 +12,12 @@ from quotelake import schemas as S
 from quotelake.functions.text import normalize_symbol
 from quotelake.jobs import checks as JC
 from quotelake.operators.bar_history import repair_raw_bars
+from quotelake.operators.bars import normalize_bars
 from quotelake.operators.indicators import technical_indicators
-from quotelake.operators.messages import TICK
+from quotelake.operators.messages import TICK, decode_bars
 from quotelake.operators.quote_checks import quote_staleness
+from quotelake.operators.upsert import bar_candidates
+from quotelake.plans.daily_run import heal_bar_table
 from quotelake.sinks.lake import read_repaired_zone, write_repaired_zone
 from quotelake.sources.raw_zone import read_raw_bars
 from quotelake.sources.tables import read_table
@@ -25,6 +28,8 @@ CASES = {
     "bar_versions": (JC.bar_version_history, JC.BAR_VERSIONS_SQL),
     "master_bars": (JC.master_daily_bars, JC.MASTER_BARS_SQL),
     "repaired_bars": (JC.raw_zone_repair, JC.REPAIRED_BARS_SQL),
+    "missed_bars": (JC.missed_bar_backfill, JC.MISSED_BARS_SQL),
+    "split_audit": (JC.split_audit, JC.SPLIT_AUDIT_SQL),
     "quote_tick_check": (JC.quote_tick_check, JC.QUOTE_TICK_CHECK_SQL),
     "drawdowns": (JC.drawdown_report, JC.DRAWDOWNS_SQL),
 }
@@ -120,3 +125,16 @@ def test_a_second_repair_replaces_the_zone(spark):
     first = sorted(map(str, read_repaired_zone(spark, zone).collect()))
     write_repaired_zone(repaired, zone)
     assert sorted(map(str, read_repaired_zone(spark, zone).collect())) == first == sorted(map(str, repaired.collect()))
+
+
+def test_a_healed_table_misses_nothing(spark):
+    root, base = os.path.join(data_dir(), "sf0.01"), tempfile.mkdtemp(prefix="heal-")
+    candidates = bar_candidates(decode_bars(read_table(spark, root, "bar_feed")))
+    candidates.write.partitionBy("date").parquet(f"{base}/bars")
+    vendor, watchlist = normalize_bars(read_table(spark, root, "vendor_history")), read_table(spark, root, "watchlist")
+    found = []
+    for run in range(2):
+        stored = spark.read.schema(candidates.schema).parquet(f"{base}/bars")
+        time = dt.datetime(2026, 1, 2 + run, 6)
+        found.append(heal_bar_table(f"{base}/bars", stored, vendor, watchlist, Topic("bars", f"{base}/topic"), time).count())
+    assert found[0] > 0 and found[1] == 0
