@@ -64,7 +64,7 @@ def missed_bar_backfill(
     base = run_folder(spark, "missed_bars")
     candidates = bar_candidates(decode_bars(_feed(spark, root, "bar_feed")))
     candidates.write.partitionBy("date").parquet(f"{base}/bars")
-    return heal_bar_table(
+    healed = heal_bar_table(
         f"{base}/bars",
         spark.read.schema(candidates.schema).parquet(f"{base}/bars"),
         normalize_bars(_feed(spark, root, "vendor_history")),
@@ -72,6 +72,7 @@ def missed_bar_backfill(
         Topic(BAR_TOPIC, f"{base}/topic"),
         run_time,
     )
+    return healed.select("symbol", "date", *healed.columns[2:])
 
 
 def split_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +228,7 @@ WITH feed AS ({bar_jobs.LATEST_BARS_SQL}), vendor AS (
   WHERE date BETWEEN (SELECT min(date) FROM feed) AND (SELECT max(date) FROM feed)
   GROUP BY symbol, date HAVING count(DISTINCT bar) = 1
 )
-SELECT date, symbol, bar.open AS open, bar.high AS high, bar.low AS low, bar.close AS close, bar.volume AS volume,
+SELECT symbol, date, bar.open AS open, bar.high AS high, bar.low AS low, bar.close AS close, bar.volume AS volume,
   TIMESTAMP '2026-01-02 06:00:00' AS ingestion_time2, '20260102060000' AS batch_id, DATE '2026-01-02' AS batch_date
 FROM days WHERE (symbol, date) NOT IN (SELECT (upper(trim(symbol)), date) FROM feed WHERE {_SOUND})
 """
