@@ -1,10 +1,10 @@
 """Find passages of a benchmark inside a corpus with a positional inverted index.
 
-A phrase is a run of ``length`` consecutive words of a benchmark item. Of each phrase,
-the term that is rarest in the whole corpus is looked up first. The index stays with the
-documents: a posting of a rare term is a place in the document's own word list, so the
-lists of the phrase's other terms, shifted by their offsets, are intersected right there.
-Neither texts nor postings are shuffled; only the matches are.
+The index is a stored table of postings: for each corpus word that a benchmark item has
+too, the term, the document's row and the place there. A phrase is a run of ``length``
+consecutive words of a benchmark item. The postings of its rarest term give the places
+where it may stand. There the lists of its other terms are intersected: shifted by their
+offsets for exact matches, or within a distance for near ones.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.words import fold_case, word_count, word_list
-from quotelake.session import saved
+from quotelake.session import saved, written
 
 # Rows of a lookup table that are sent to every executor at once (some 100 bytes each).
 BLOCK_ROWS = 200_000
@@ -46,14 +46,20 @@ def benchmark_phrases(items: DataFrame, item_id: str, text: str, length: int) ->
     )
 
 
-def _postings(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row per word: doc, the document's words, the word's place, the term."""
-    words = docs.select(F.col(doc_id).alias("doc"), word_list(F.col(text)).alias("words"))
+def _index(docs: DataFrame, doc_id: str, text: str, terms: DataFrame) -> DataFrame:
+    """The stored postings: doc, row, at and term, for the words among ``terms``."""
+    lists = docs.select(
+        F.col(doc_id).alias("doc"), F.monotonically_increasing_id().alias("row"), word_list(F.col(text)).alias("words")
+    )
     # The outer form keeps the planner from computing the word list a second time to
     # filter out documents without words; those meet no term below.
-    return words.select("doc", "words", F.posexplode_outer("words").alias("at", "word")).select(
-        "doc", "words", "at", F.lower("word").alias("term")
-    )
+    words = lists.select("doc", "row", F.posexplode_outer("words").alias("at", "written"))
+    # Lower-casing all letters is fast but can join more words than lower-casing A-Z, so
+    # words that meet a term that way are compared again.
+    words = words.withColumn("key", F.lower("written"))
+    keyed = terms.withColumn("key", F.lower("word"))
+    met = _union([words.join(part, "key").where(fold_case(F.col("written")) == F.col("word")) for part in _blocks(keyed, "key")])
+    return written(met.select("doc", "row", "at", "term"), "postings")
 
 
 def phrase_matches(
@@ -70,51 +76,63 @@ def phrase_matches(
     items (the ids of the items that hold the phrase) and exact.
 
     ``exact`` is false where the words stand near each other, in any order, at most
-    ``length + slack`` words from the phrase's rarest term. Null texts and texts without
+    ``length + slack`` words from the phrase's rarest term, each as often as the phrase has
+    it. Null texts and texts without
     words match nothing; a repeated item counts once. Documents that share an id are
     matched one by one and their matches carry the same id.
     """
-    phrases = saved(benchmark_phrases(items, item_id, item_text, length))
-    terms = saved(phrases.select(F.explode("phrase").alias("word")).distinct())
-    # Lower-casing all letters can join more terms than lower-casing A-Z. It serves to
-    # find places only; the phrase itself is compared with A-Z lower-cased.
-    keys = terms.select(F.lower("word").alias("term")).distinct()
-    postings = _postings(docs, doc_id, doc_text)
-    counts = [postings.select("term").join(part, "term").groupBy("term").count() for part in _blocks(keys, "term")]
-    if not counts:
+    phrases = saved(benchmark_phrases(items, item_id, item_text, length).withColumn("id", F.monotonically_increasing_id()))
+    words = phrases.select("id", F.posexplode("phrase").alias("offset", "word"))
+    terms = saved(words.select("word").distinct().withColumn("term", F.monotonically_increasing_id()))
+    if terms.isEmpty():
         return _no_matches(docs, items, doc_id, item_id)
-    frequency = _union(counts)
-    rarest = (
-        phrases.select("phrase", "items", F.posexplode("phrase").alias("offset", "word"))
-        .withColumn("term", F.lower("word"))
-        .join(frequency, "term", "left")
-        .groupBy("phrase")
+    index = _index(docs, doc_id, doc_text, terms)
+    offsets = words.join(terms, "word").join(index.groupBy("term").count(), "term", "left")
+    rarest = saved(
+        offsets.groupBy("id")
         .agg(
             F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")).alias("rare"),
-            F.first("items").alias("items"),
+            F.array_sort(F.collect_list(F.struct("offset", "term"))).alias("terms"),
         )
         .where("rare.count > 0")
-        .select("rare.term", "rare.offset", "phrase", F.array_join("phrase", " ").alias("said"), "items")
+        .select("id", "rare.term", "rare.offset", F.col("terms.term").alias("terms"))
     )
-    first = F.col("at") - F.col("offset")
-    size = F.size("phrase")
-    here = fold_case(F.array_join(F.slice("words", F.greatest(first, F.lit(0)) + 1, size), " "))
+    parts = _blocks(rarest, "id")
+    if not parts:
+        return _no_matches(docs, items, doc_id, item_id)
+
+    # Postings meet the places of rare terms by stretches of a document, so neither a long
+    # document nor a common term is a key of its own.
     reach = length + slack
-    near = F.slice("words", F.greatest(F.col("at") - reach, F.lit(0)) + 1, F.lit(2 * reach + 1))
-    found = [
-        postings.join(part, "term")
-        .withColumn("exact", (first >= 0) & (here == F.col("said")))
-        .where(F.col("exact") | _holds_all(near, F.col("phrase")))
-        .select("doc", first.cast("int").alias("first"), (first + size - 1).cast("int").alias("last"), "items", "exact")
-        for part in _blocks(saved(rarest), "phrase")
-    ]
-    return _union(found) if found else _no_matches(docs, items, doc_id, item_id)
-
-
-def _holds_all(words: Column, phrase: Column) -> Column:
-    # Without a lambda, so that join and check are compiled into the scan of the word
-    # list. Otherwise each word's row would carry a copy of the whole list.
-    return F.size(F.array_except(phrase, F.split(fold_case(F.array_join(words, " ")), " "))) == 0
+    stretch = lambda at: F.floor(at / (2 * reach + 1)).cast("int")
+    places = _union([index.join(part, "term").select("id", "doc", "row", "at", "offset", "terms") for part in parts])
+    near = places.withColumn(
+        "stretch", F.explode(F.array_distinct(F.array(stretch(F.col("at") - reach), stretch(F.col("at") + reach))))
+    )
+    others = index.select("row", stretch(F.col("at")).alias("stretch"), F.col("at").alias("there"), F.col("term").alias("other"))
+    first = F.col("at") - F.col("offset")
+    found = (
+        near.join(others, ["row", "stretch"])
+        .where((F.abs(F.col("there") - F.col("at")) <= reach) & F.array_contains("terms", F.col("other")))
+        .groupBy("id", "row", "at")
+        .agg(
+            F.first("doc").alias("doc"),
+            F.first(first).alias("first"),
+            F.first("terms").alias("terms"),
+            F.count_if(F.get("terms", F.col("there") - first) == F.col("other")).alias("in_place"),
+            F.collect_list("other").alias("seen"),
+        )
+        .withColumn("exact", F.col("in_place") == F.size("terms"))
+        .where(F.col("exact") | _holds_all(F.col("seen"), F.col("terms")))
+    )
+    last = F.col("first") + F.size("terms") - 1
+    return found.join(phrases.select("id", "items"), "id").select("doc", "first", last.alias("last"), "items", "exact")
+
+
+def _holds_all(seen: Column, terms: Column) -> Column:
+    """Whether each term was seen as often as the phrase has it."""
+    times = lambda where, term: F.size(F.filter(where, lambda x: x == term))
+    return (F.size(seen) >= F.size(terms)) & F.forall(terms, lambda t: times(seen, t) >= times(terms, t))
 
 
 def _no_matches(docs: DataFrame, items: DataFrame, doc_id: str, item_id: str) -> DataFrame:

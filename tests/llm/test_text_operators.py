@@ -51,6 +51,9 @@ def test_near_matches_take_words_in_another_order(table):
     items = table([(1, "one two three four five")], "item_id int, text string")
     match = decontamination.phrase_matches(docs, items).collect()
     assert [(m["exact"], m["items"]) for m in match] == [(False, [1])]
+    twice = table([(1, "one one two")], "item_id int, text string")
+    assert decontamination.phrase_matches(table([(1, "two one", "")], DOCS), twice).count() == 0
+    assert decontamination.phrase_matches(table([(1, "one two one", "")], DOCS), twice).count() == 1
 
 
 def test_longest_url_rule_wins_on_subdomains_too(table):
