@@ -13,7 +13,8 @@ from quotelake.operators import quotes as QT
 from quotelake.operators import ticks as TK
 from quotelake.operators import upsert as U
 from quotelake.jobs.verdict_sql import verdict_ctes
-from quotelake.session import written
+from quotelake.session import run_folder, written
+from quotelake.sinks.tick_archive import STORED_TICK, archive_rows, archive_ticks, create_tick_archive, read_tick_archive
 from quotelake.sources.tables import read_table, spread
 
 
@@ -136,6 +137,18 @@ def dedupe_tick_messages(spark: SparkSession, root: str) -> DataFrame:
     return U.dedupe_messages(_feed(spark, root))
 
 
+def tick_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Clean ticks by trading day, added by one run for each day on which ticks landed."""
+    base = run_folder(spark, "tick_archive")
+    archive_rows(_feed(spark, root)).write.partitionBy("landed_on").parquet(f"{base}/landed")
+    create_tick_archive(spark, f"{base}/archive")
+    landed = spark.read.schema(STORED_TICK).parquet(f"{base}/landed")
+    runs = landed.groupBy("landed_on").agg(F.collect_set("date").alias("dates")).orderBy("landed_on").collect()
+    for run in runs:
+        archive_ticks(landed.where(F.col("landed_on") == run["landed_on"]), f"{base}/archive", run["dates"])
+    return read_tick_archive(spark, f"{base}/archive")
+
+
 def distinct_symbols_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct ticking symbols per day."""
     return TK.distinct_symbols_approx(_valid(spark, root))
@@ -284,6 +297,16 @@ SELECT first(topic ORDER BY "timestamp", "partition", "offset") AS topic,
 FROM tick_feed GROUP BY key, value
 """
 
+TICK_ARCHIVE_SQL = f"""
+WITH first_ticks AS (
+  SELECT * FROM tick_feed
+  QUALIFY row_number() OVER (PARTITION BY key, value ORDER BY "timestamp", "partition", "offset") = 1
+), {TICK_CTES.replace("tick_feed", "first_ticks")}
+SELECT CAST("timestamp" AS DATE) AS date, {clean_symbol_sql('symbol')} AS symbol, "timestamp", price, change, percent_change,
+  coalesce(volume, volumes) AS volume, broker_time AS landed_at, topic, "partition", "offset"
+FROM tick_decoded WHERE price IS NOT NULL AND "timestamp" IS NOT NULL
+"""
+
 OUT_OF_ORDER_TICKS_SQL = f"""
 WITH {TICK_CTES},
 p AS (

@@ -151,8 +151,9 @@ def _tick_fields() -> list[Column]:
     ]
 
 
-def decode_ticks(feed: DataFrame) -> DataFrame:
-    """Every tick record decoded into the superset of both tick shapes, rejects included.
+def decode_ticks(feed: DataFrame, *keep: str) -> DataFrame:
+    """Every tick record decoded into the superset of both tick shapes, rejects included,
+    with the columns of the feed named in ``keep``.
 
     Fields that are missing, JSON null, of the wrong type or unparseable are null;
     for a value that is not a JSON object all of them are null.
@@ -164,6 +165,7 @@ def decode_ticks(feed: DataFrame) -> DataFrame:
         F.col("timestamp").alias("broker_time"),
         "status",
         "reason",
+        *keep,
     )
 
 
@@ -186,13 +188,14 @@ def judged_ticks(feed: DataFrame) -> DataFrame:
     )
 
 
-def align_ticks(feed: DataFrame) -> DataFrame:
+def align_ticks(feed: DataFrame, *keep: str) -> DataFrame:
     """Accepted tick records in one fixed column set; ``volumes`` folds into ``volume``.
 
     Keeps ``broker_time`` for arrival ordering; callers project it away when unneeded.
+    Columns of the feed named in ``keep`` follow.
     """
     return (
-        decode_ticks(feed)
+        decode_ticks(feed, *keep)
         .where(F.col("status") == ACCEPTED)
         .select(
             *POSITION,
@@ -203,6 +206,7 @@ def align_ticks(feed: DataFrame) -> DataFrame:
             F.coalesce("volume", "volumes").alias("volume"),
             "timestamp",
             "broker_time",
+            *keep,
         )
     )
 

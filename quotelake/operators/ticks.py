@@ -21,14 +21,15 @@ TICK_ORDER = ["timestamp", "partition", "offset"]
 ARRIVAL_ORDER = ["broker_time", "partition", "offset"]
 
 
-def valid_ticks(feed: DataFrame) -> DataFrame:
+def valid_ticks(feed: DataFrame, *keep: str) -> DataFrame:
     """Accepted tick records with a price and a timestamp; symbol normalised.
 
     Retried copies stay separate ticks. Columns: topic, partition, offset, symbol,
-    price, change, percent_change, volume, timestamp, broker_time.
+    price, change, percent_change, volume, timestamp, broker_time, and those of the feed
+    named in ``keep``.
     """
     return (
-        align_ticks(feed)
+        align_ticks(feed, *keep)
         .where(F.col("price").isNotNull() & F.col("timestamp").isNotNull())
         .withColumn("symbol", normalize_symbol(F.col("symbol")))
     )

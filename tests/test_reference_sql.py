@@ -64,6 +64,7 @@ CASES = {
 RUN_CASES = {
     "daily_metrics_job": (JRN.daily_metrics_job, JB.INGEST_DAY_METRICS_SQL),
     "historical_ingest_run": (JRN.historical_ingest_run, JB.HISTORICAL_INGEST_RUN_SQL),
+    "tick_archive": (JT.tick_archive, JT.TICK_ARCHIVE_SQL),
     "history_backfill": (JRN.history_backfill, JB.HISTORY_BACKFILL_SQL),
     "land_bar_stream": (JS.land_bar_stream, JB.LANDED_BAR_STREAM_SQL),
     "land_tick_stream": (JS.land_tick_stream, JT.LANDED_TICK_STREAM_SQL),
