@@ -92,10 +92,11 @@ def phrase_matches(
         offsets.groupBy("id")
         .agg(
             F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "offset", "term")).alias("rare"),
+            F.array_sort(F.collect_set(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term")))["term"].alias("by_count"),
             F.array_sort(F.collect_list(F.struct("offset", "term"))).alias("terms"),
         )
         .where("rare.count > 0")
-        .select("id", "rare.term", "rare.offset", F.col("terms.term").alias("terms"))
+        .select("id", "rare.term", "rare.offset", F.coalesce(F.get("by_count", F.lit(1)), "rare.term").alias("second"), F.col("terms.term").alias("terms"))
     )
     parts = _blocks(rarest, "id")
     if not parts:
@@ -105,11 +106,20 @@ def phrase_matches(
     # document nor a common term is a key of its own.
     reach = length + slack
     stretch = lambda at: F.floor(at / (2 * reach + 1)).cast("int")
-    places = _union([index.join(part, "term").select("id", "doc", "row", "at", "offset", "terms") for part in parts])
-    near = places.withColumn(
-        "stretch", F.explode(F.array_distinct(F.array(stretch(F.col("at") - reach), stretch(F.col("at") + reach))))
-    )
-    others = index.select("row", stretch(F.col("at")).alias("stretch"), F.col("at").alias("there"), F.col("term").alias("other"))
+    beside = F.abs(F.col("there") - F.col("at")) <= reach
+
+    def stretches(places: DataFrame) -> DataFrame:
+        ends = F.array(stretch(F.col("at") - reach), stretch(F.col("at") + reach))
+        return places.withColumn("stretch", F.explode(F.array_distinct(ends)))
+
+    # The second rarest term rules out most places, and its list is short too.
+    others = index.select("doc", "row", stretch(F.col("at")).alias("stretch"), F.col("at").alias("there"), F.col("term").alias("other"))
+    seconds = saved(rarest.select(F.col("second").alias("other")).distinct())
+    short = _union([others.join(part, "other") for part in _blocks(seconds, "other")]).select("row", "stretch", "there", F.col("other").alias("second"))
+    places = _union([index.join(part, "term").select("id", "row", "at", "second") for part in parts])
+    left = stretches(places).join(short, ["row", "stretch", "second"]).where(beside).select("id", "row", "at").distinct()
+    # As a stored table its size is known: few places are broadcast, many are shuffled.
+    near = stretches(written(left.join(rarest.select("id", "offset", "terms"), "id"), "places"))
     first = F.col("at") - F.col("offset")
     found = (
         near.join(others, ["row", "stretch"])
