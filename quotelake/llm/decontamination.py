@@ -113,11 +113,11 @@ def phrase_matches(
         return places.withColumn("stretch", F.explode(F.array_distinct(ends)))
 
     # The second rarest term rules out most places, and its list is short too.
-    others = index.select("doc", "row", stretch(F.col("at")).alias("stretch"), F.col("at").alias("there"), F.col("term").alias("other"))
+    others = index.select("row", stretch(F.col("at")).alias("stretch"), F.col("at").alias("there"), F.col("term").alias("other"))
     seconds = saved(rarest.select(F.col("second").alias("other")).distinct())
     short = _union([others.join(part, "other") for part in _blocks(seconds, "other")]).select("row", "stretch", "there", F.col("other").alias("second"))
-    places = _union([index.join(part, "term").select("id", "row", "at", "second") for part in parts])
-    left = stretches(places).join(short, ["row", "stretch", "second"]).where(beside).select("id", "row", "at").distinct()
+    places = _union([index.join(part, "term").select("id", "doc", "row", "at", "second") for part in parts])
+    left = stretches(places).join(short, ["row", "stretch", "second"]).where(beside).select("id", "doc", "row", "at").distinct()
     # As a stored table its size is known: few places are broadcast, many are shuffled.
     near = stretches(written(left.join(rarest.select("id", "offset", "terms"), "id"), "places"))
     first = F.col("at") - F.col("offset")
