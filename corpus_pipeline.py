@@ -51,11 +51,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of ten words that a benchmark item also has."""
+    """Documents without a passage of ten words that a benchmark item also has. Equal texts
+    are judged alike, so a digest of the text names a document, whatever its id."""
     items = spark.read.parquet(table_path(sf_dir, "benchmark"))
-    rows, row = _numbered(docs)
-    hit = decontamination.contamination(rows, items, doc_id=row).where("n_hit > 0").select(F.col("doc").alias(row))
-    return rows.join(hit, row, "left_anti").select(docs.columns)
+    name = _free_name(docs, "_digest")
+    named = docs.withColumn(name, F.md5("text"))
+    hit = decontamination.contamination(named, items, doc_id=name).where("n_hit > 0").select(F.col("doc").alias(name))
+    return named.join(hit, name, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
