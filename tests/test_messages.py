@@ -1,6 +1,7 @@
 """Classifying, decoding and encoding of topic messages."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from quotelake import schemas as S
 from quotelake.operators import messages as M
 from quotelake.operators.quotes import encode_quote_ticks, parse_quotes
+from quotelake.operators.ticks import valid_ticks
 
 T0 = dt.datetime(2025, 12, 22, 14, 30)
 
@@ -167,3 +169,11 @@ def test_lenient_json_is_rejected_and_wrong_types_are_null(spark):
     assert [got[i]["reason"] for i in range(9)] == ["malformed"] * 7 + [None, None]
     assert got[0]["symbol"] is None and got[1]["symbol"] is None and got[7]["price"] is None
     assert got[8]["volume"] == 9007199254740993
+
+
+@pytest.mark.parametrize("step", [valid_ticks, lambda f: M.quarantine(f, M.TICK)], ids=["valid", "rejected"])
+def test_reading_ticks_is_compiled_by_the_jvm(spark, capsys, step):
+    # A generated method above 8,000 bytes is interpreted, at half the speed.
+    step(feed(spark, [case[0] for case in TICK_CASES])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
