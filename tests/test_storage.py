@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import json
 import tempfile
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake import schemas as S
+from quotelake.jobs.bars import latest_bar_upsert
 from quotelake.operators import ticks as TK
 from quotelake.operators import upsert as U
 from quotelake.plans.daily_run import daily_metrics_for_day, read_run_metrics
@@ -168,3 +170,20 @@ def test_kafka_reader_gets_its_options():
         "startingOffsets": "latest", "failOnDataLoss": "false", "maxOffsetsPerTrigger": "5000",
         "minOffsetsPerTrigger": "100", "maxTriggerDelay": "30s",
     }
+
+
+def test_each_bar_run_is_stored_in_one_file(spark, folder):
+    bars = [
+        json.dumps({"symbol": f"S{i}", "date": "2025-12-22", "close": 1.0, "volume": i, "batch_id": f"b{i % 3}", "batch_date": "2025-12-23"})
+        for i in range(60)
+    ]
+    publish(feed(spark, bars), Topic("bars", f"{folder}/bar_feed.parquet"))
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(glob.glob(f"{root}/latest_bars-*"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as when there is much to store
+    try:
+        assert latest_bar_upsert(spark, folder).count() == 60
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    (base,) = set(glob.glob(f"{root}/latest_bars-*")) - before
+    assert [len(glob.glob(f"{base}/runs/run=b{i}/*.parquet")) for i in range(3)] == [1, 1, 1]
