@@ -95,16 +95,20 @@ def _local_pass(alpha: float):
 
 
 def _carry_pass(alpha: float):
+    """Entry values of buckets that come sorted by symbol and time, batch by batch: of a
+    symbol, only the value at the end of its last bucket is kept in between."""
     decay = 1.0 - alpha
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_b", kind="mergesort")
-        entry = float(pdf["_p0"].iloc[0])
-        out = np.empty(len(pdf))
-        for j, (m, lm) in enumerate(zip(pdf["_m"].to_numpy(), pdf["_lm"].to_numpy())):
-            out[j] = entry
-            entry = decay ** int(m) * entry + float(lm)
-        return pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "_b": pdf["_b"].to_numpy(), "_e": out})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        symbol, entry = None, 0.0
+        for pdf in batches:
+            out = np.empty(len(pdf))
+            for j, (name, m, lm, p0) in enumerate(zip(pdf["symbol"], pdf["_m"], pdf["_lm"], pdf["_p0"])):
+                if name != symbol:
+                    symbol, entry = name, float(p0)
+                out[j] = entry
+                entry = decay ** int(m) * entry + float(lm)
+            yield pd.DataFrame({"symbol": pdf["symbol"].to_numpy(), "_b": pdf["_b"].to_numpy(), "_e": out})
 
     return run
 
@@ -131,9 +135,9 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_unit: str = "minute
     summary = local.groupBy("symbol", "_b").agg(
         F.max("_i").alias("_m"), F.max_by("_l", "_i").alias("_lm"), F.min_by("price", "_i").alias("_p0")
     )
-    # The carry pass sorts a symbol's buckets, so its first bucket's first price is the
-    # symbol's first price: no separate aggregation is needed.
-    carried = summary.groupBy("symbol").applyInPandas(_carry_pass(alpha), _CARRY)
+    # The buckets come in order, so a symbol's first bucket holds its first price: no
+    # separate aggregation is needed.
+    carried = summary.repartition("symbol").sortWithinPartitions("symbol", "_b").mapInPandas(_carry_pass(alpha), _CARRY)
     ewma = F.pow(F.lit(1.0 - alpha), F.col("_i")) * F.col("_e") + F.col("_l")
     return local.join(carried, ["symbol", "_b"]).select(
         "partition", "offset", "symbol", wall_from_micros(F.col("_ts")).alias("timestamp"), "price", ewma.alias("ewma")

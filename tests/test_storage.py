@@ -8,6 +8,7 @@ import glob
 import json
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from quotelake import schemas as S
 from quotelake.jobs.bars import latest_bar_upsert
 from quotelake.operators import ticks as TK
 from quotelake.operators import upsert as U
+from quotelake.operators.smoothing import _carry_pass
 from quotelake.plans.daily_run import daily_metrics_for_day, read_run_metrics
 from quotelake.plans.live_chain import published_ticks
 from quotelake.session import ship_library
@@ -187,3 +189,9 @@ def test_each_bar_run_is_stored_in_one_file(spark, folder):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     (base,) = set(glob.glob(f"{root}/latest_bars-*")) - before
     assert [len(glob.glob(f"{base}/runs/run=b{i}/*.parquet")) for i in range(3)] == [1, 1, 1]
+
+
+def test_averages_are_carried_from_one_batch_of_minutes_to_the_next():
+    minutes = pd.DataFrame({"symbol": ["A", "A", "A", "B"], "_b": [0, 1, 2, 0], "_m": [1, 2, 1, 1], "_lm": [5.0, 9.0, 6.0, 1.0], "_p0": [10.0, 12.0, 12.0, 2.0]})
+    found = pd.concat(_carry_pass(0.5)(iter([minutes[:2], minutes[2:]])))
+    assert found["_e"].tolist() == [10.0, 10.0, 11.5, 2.0]
