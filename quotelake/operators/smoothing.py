@@ -139,6 +139,7 @@ def ewma_prices(ticks: DataFrame, alpha: float = 0.1, bucket_unit: str = "minute
     # separate aggregation is needed.
     carried = summary.repartition("symbol").sortWithinPartitions("symbol", "_b").mapInPandas(_carry_pass(alpha), _CARRY)
     ewma = F.pow(F.lit(1.0 - alpha), F.col("_i")) * F.col("_e") + F.col("_l")
-    return local.join(carried, ["symbol", "_b"]).select(
+    # There is a row for every symbol and minute: too many to broadcast to every task.
+    return local.join(carried.hint("merge"), ["symbol", "_b"]).select(
         "partition", "offset", "symbol", wall_from_micros(F.col("_ts")).alias("timestamp"), "price", ewma.alias("ewma")
     )

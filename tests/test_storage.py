@@ -195,3 +195,10 @@ def test_averages_are_carried_from_one_batch_of_minutes_to_the_next():
     minutes = pd.DataFrame({"symbol": ["A", "A", "A", "B"], "_b": [0, 1, 2, 0], "_m": [1, 2, 1, 1], "_lm": [5.0, 9.0, 6.0, 1.0], "_p0": [10.0, 12.0, 12.0, 2.0]})
     found = pd.concat(_carry_pass(0.5)(iter([minutes[:2], minutes[2:]])))
     assert found["_e"].tolist() == [10.0, 10.0, 11.5, 2.0]
+
+
+def test_carried_averages_are_not_broadcast(spark):
+    ship_library(spark)
+    found = TK.ewma_prices(TK.valid_ticks(feed(spark, [tick("A", 10.0, "2025-12-01T14:30:00"), tick("A", 12.0, "2025-12-01T14:31:00")])), 0.5)
+    assert sorted(r.ewma for r in found.collect()) == [10.0, 11.0]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
