@@ -88,7 +88,7 @@ def prior_maximum(
     df: DataFrame,
     keys: list[str],
     order: list[str],
-    value: str,
+    value: str | Column,
     out: str,
     bucket_unit: str = DEFAULT_BUCKET,
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.times import utc_instant_literal
-from quotelake.operators.sequence import previous_values, prior_maximum
+from quotelake.operators.sequence import prior_maximum
 from quotelake.operators.ticks import ARRIVAL_ORDER, cents_change
 
 _CARRIED = "symbol string, timestamp timestamp_ntz, price double"
@@ -47,12 +47,14 @@ def step_changes(ticks: DataFrame, carried: DataFrame) -> DataFrame:
     rows = ticks.select("symbol", "timestamp", "price", "partition", "offset", arrived.alias("broker_time")).unionByName(
         carried.withColumn("broker_time", utc_instant_literal("0001-01-03 00:00:00")), allowMissingColumns=True
     )
-    seen = prior_maximum(rows, ["symbol"], ARRIVAL_ORDER, "timestamp", "_newest")
-    marked = seen.withColumn("late", F.coalesce(F.col("timestamp") <= F.col("_newest"), F.lit(False)))
-    stepped = previous_values(marked, ["symbol", "late"], ARRIVAL_ORDER, ["price"]).where(F.col("offset").isNotNull())
-    prev = F.when(~F.col("late"), F.col("prev_price"))
+    # The last in-order tick is the one with the newest time so far, and of several with that
+    # time the first to arrive; a seed has no time and gives way to any tick.
+    earliest = [-F.unix_micros("broker_time"), -F.col("partition"), -F.col("offset")]
+    seen = prior_maximum(rows, ["symbol"], ARRIVAL_ORDER, F.struct("timestamp", *earliest, "price"), "_last")
+    marked = seen.withColumn("late", F.coalesce(F.col("timestamp") <= F.col("_last.timestamp"), F.lit(False)))
+    prev = F.when(~F.col("late"), F.col("_last.price"))
     change, pct = cents_change(F.col("price"), prev)
-    return stepped.select(
+    return marked.where(F.col("offset").isNotNull()).select(
         "partition",
         "offset",
         "symbol",
@@ -94,11 +96,12 @@ class TickChangeStep:
         if complete:
             carried = self.spark.read.schema(_CARRIED).parquet(f"{self.folder}/carried/{complete[max(complete)]}")
         name = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-        ticks = batch.select("symbol", "timestamp", "price", *ARRIVAL_ORDER).persist()  # the steps read them several times
-        try:
-            step_changes(ticks, _newest(carried.unionByName(self.seeds))).write.parquet(f"{self.folder}/changes/{name}")
-        finally:
-            ticks.unpersist()
+        # The steps read the ticks several times. Stages that run side by side would each decode
+        # them again for a cache that is not filled yet, so they are stored first.
+        decoded = batch.select("symbol", "timestamp", "price", *ARRIVAL_ORDER)
+        decoded.write.parquet(f"{self.folder}/decoded/{name}")
+        ticks = self.spark.read.schema(decoded.schema).parquet(f"{self.folder}/decoded/{name}")
+        step_changes(ticks, _newest(carried.unionByName(self.seeds))).write.parquet(f"{self.folder}/changes/{name}")
         changes = self.spark.read.schema(_CHANGES).parquet(f"{self.folder}/changes/{name}")
         # In-order ticks only ever get newer, so the newest is also the last.
         in_order = changes.where(~F.col("late")).select("symbol", "timestamp", "price")

@@ -25,7 +25,7 @@ from quotelake.sinks.lake import read_landed_bars, read_landed_ticks
 from quotelake.sources.topics import Topic, as_messages, kafka_stream_options, publish, read_topic_stream
 from quotelake.streaming.landing import Landing, land_bars, land_ticks
 from quotelake.streaming.minute_bars import MinuteBarStream
-from quotelake.streaming.state import TickChangeStep
+from quotelake.streaming.state import TickChangeStep, step_changes
 
 
 @pytest.fixture
@@ -148,6 +148,24 @@ def test_ticks_of_any_year_get_a_row(spark, folder):
     assert rows[1].timestamp == far
 
 
+def test_tick_changes_store_a_batch_and_hold_none_of_it_in_memory(spark, folder, monkeypatch):
+    levels = []
+
+    def watched(ticks, carried):
+        levels.append(ticks.storageLevel)
+        return step_changes(ticks, carried)
+
+    monkeypatch.setattr("quotelake.streaming.state.step_changes", watched)
+    step = TickChangeStep(spark, folder, spark.createDataFrame([("A", 8.0)], S.WATCHLIST))
+    times = ["14:30:00", "14:30:00", "14:31:00", "14:30:30", "14:31:00", "14:32:00"]
+    ticks = [tick("A", 10.0 + i, f"2025-12-01T{time}") for i, time in enumerate(times)]
+    step(TK.valid_ticks(feed(spark, ticks[:5])), 0)
+    step(TK.valid_ticks(feed(spark, ticks[5:], first_offset=5)), 1)
+    assert not any(level.useMemory for level in levels)
+    got = [(r.prev_price, r.late) for r in step.result().orderBy("offset").collect()]
+    assert got == [(8.0, False), (None, True), (10.0, False), (None, True), (None, True), (12.0, False)]
+
+
 def test_minutes_appear_once_when_a_flushed_stream_goes_on(spark, folder):
     step = MinuteBarStream(spark, folder)
     first = TK.valid_ticks(feed(spark, [tick("A", 1.0, "2025-12-01T14:30:00"), tick("A", 2.0, "2025-12-01T14:31:00")]))
