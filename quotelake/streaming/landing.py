@@ -9,6 +9,8 @@ loses nor repeats a record, and readers of the zone root see committed files onl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,31 @@ DEFAULT_ROWS_PER_FILE = 100
 BAR_ROWS_PER_FILE = 200_000
 
 
+# Where Hadoop's native library is missing, its usual class for local and mounted disks starts
+# a ``chmod`` process for every file and another for its ``.crc`` file; each takes longer than
+# writing 100 rows. This class writes no ``.crc`` files. Other storage, such as HDFS or S3, has
+# classes of its own.
+_SMALL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+@contextmanager
+def small_files(spark: SparkSession) -> Iterator[None]:
+    """File sinks that are started inside write many small files to a disk faster. A class
+    that the session names for such disks is kept."""
+    named = spark.conf.get("fs.file.impl", None) or spark.sparkContext._jsc.hadoopConfiguration().get("fs.file.impl")
+    new = {} if named else _SMALL_FILES
+    for name, value in new.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in new:
+            spark.conf.unset(name)
+
+
 @dataclass(frozen=True)
 class Landing:
     """Folders of one landing: CSV zone, quarantine and the checkpoint root."""
@@ -106,7 +133,11 @@ def tick_landing_rows(stream: DataFrame, landing_time: str = "broker") -> DataFr
     """
     # Ticks that arrived together are written together, so that few files are less than full.
     arrived = F.floor(F.col("offset") / (20 * DEFAULT_ROWS_PER_FILE))
-    ticks = align_ticks(stream).repartition("topic", "partition", arrived)
+    # The number of tasks is given, as small files take longer than their bytes suggest: Spark
+    # would merge partitions until a task or two are left for each core.
+    spark = stream.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    ticks = align_ticks(stream).repartition(tasks, "topic", "partition", arrived)
     when = utc_wall_clock(F.col("broker_time")) if landing_time == "broker" else utc_wall_clock(F.current_timestamp())
     return ticks.select(
         *S.TICK_COLUMNS,
@@ -143,5 +174,6 @@ def land_ticks(
         .partitionBy(*TICK_FOLDERS)
         .outputMode("append")
     )
-    zone_q = _trigger(writer, available_now, interval).start()
+    with small_files(spark):
+        zone_q = _trigger(writer, available_now, interval).start()
     return _run([zone_q, _quarantine_query(stream, TICK, landing, available_now, interval)], available_now)

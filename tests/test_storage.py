@@ -61,6 +61,16 @@ def test_landed_text_keeps_its_line_breaks(spark, folder):
     assert sorted((r.symbol, r.close) for r in landed) == sorted((s, 2.5) for s in symbols)
 
 
+def test_landed_ticks_take_one_file_for_100_rows(spark, folder):
+    ticks = [tick(f"S{i}", 1.0 + i, "2025-12-01T14:59:00") for i in range(250)]
+    publish(feed(spark, ticks).coalesce(1), Topic("t", f"{folder}/ticks"))
+    land_ticks(spark, Topic("t", f"{folder}/ticks"), Landing(f"{folder}/tz", f"{folder}/tq", f"{folder}/tc"))
+    files = glob.glob(f"{folder}/tz/year=*/**/*", recursive=True, include_hidden=True)
+    assert len([f for f in files if "part-" in f]) == 3  # no checksum files beside them
+    assert sorted(r.price for r in read_landed_ticks(spark, f"{folder}/tz").collect()) == [1.0 + i for i in range(250)]
+    assert spark.conf.get("fs.file.impl", None) is None
+
+
 def test_metrics_come_back_with_symbols_as_written(spark, folder):
     def raw(symbol, date):
         return (date, symbol, "1", "3", "1", "2", "10", "2025-12-02T06:00:00", "b", "2025-12-02", "2025", "12", "02", "f")
